@@ -120,13 +120,17 @@ def json_records(df: DataFrame) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write the records of :func:`json_records` as JSON lines text, replacing ``path``."""
-    json_records(df).write.mode("overwrite").text(path)
+    """Write the records of :func:`json_records` as JSON lines text to the new folder ``path``."""
+    json_records(df).write.mode("errorifexists").text(path)
 
 
 def csv_export(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header row, replacing the target folder."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as CSV with a header row to the new folder ``path``.
+
+    Exports go to a fresh folder per run (see :func:`new_version_path`) instead of deleting an
+    earlier export in place; consumers read the newest folder.
+    """
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def evolve_schema(*dfs: DataFrame) -> DataFrame:

@@ -41,8 +41,11 @@ def schema_matches(df: DataFrame, expected_ddl: str) -> bool:
 
 
 def quality_report(df: DataFrame, rules: Sequence[tuple[str, str, Column]], key_rule: KeyRule | None = None,
-                   schema_ddl: str | None = None, with_column: bool = True) -> DataFrame:
-    """One row per rule: ``rule``, ``column`` (unless ``with_column`` is false), ``violations``, ``rows``."""
+                   schema_ddl: str | None = None, with_column: bool = True, schema_of: DataFrame | None = None) -> DataFrame:
+    """One row per rule: ``rule``, ``column`` (unless ``with_column`` is false), ``violations``, ``rows``.
+
+    The schema rule checks ``schema_of`` (default ``df``) against ``schema_ddl``.
+    """
     names = [f"_r{i}" for i in range(len(rules))]
     if key_rule is None:
         totals = df.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(n) for c, n in zip(_raw(rules), names)])
@@ -60,7 +63,7 @@ def quality_report(df: DataFrame, rules: Sequence[tuple[str, str, Column]], key_
         entries.append(F.struct(F.lit(key_rule.rule).alias("rule"), F.lit(key_rule.column).alias("column"),
                                 F.coalesce(F.col("_k"), F.lit(0)).cast("bigint").alias("violations")))
     if schema_ddl is not None:
-        bad = 0 if schema_matches(df, schema_ddl) else 1
+        bad = 0 if schema_matches(schema_of if schema_of is not None else df, schema_ddl) else 1
         entries.append(F.struct(F.lit("schema").alias("rule"), F.lit("*").alias("column"), F.lit(bad).cast("bigint").alias("violations")))
     out = totals.select(F.explode(F.array(*entries)).alias("_e"), F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("rows"))
     cols = ["_e.rule"] + (["_e.column"] if with_column else []) + ["_e.violations", "rows"]

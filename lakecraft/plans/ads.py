@@ -17,9 +17,11 @@ from lakecraft.functions.numeric import coerce_numeric, exact_money_sum, safe_ra
 from lakecraft.functions.text import trim_spaces
 from lakecraft.functions.timestamps import parse_mixed_timestamps, utc_date
 from lakecraft.lake.tables import publish_and_read
+from lakecraft.operators.quality import KeyRule, quality_report
+from lakecraft.sources.schemas import RAW_AD_EVENTS
 from lakecraft.operators.cleaning import drop_incomplete, indicator_columns, normalize_text
 from lakecraft.operators.dedup import dedup_by_key
-from lakecraft.plans.sqlref import with_ctes
+from lakecraft.plans.sqlref import schema_check_sql, with_ctes
 from lakecraft.sources.files import raw_table
 
 AD_REQUIRED = ("ad_id", "campaignID", "event_type", "timestamp")
@@ -153,6 +155,53 @@ def ad_car_countries_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.sql("SELECT car_name, country FROM lake.ad_events")
 
 
+# Device types the ad server may report.
+DEVICE_TYPES = ("MOBILE", "DESKTOP", "TABLET")
+
+
+def ad_quality_report(raw: DataFrame) -> DataFrame:
+    """Rule violations of the raw ad events, all rules in one scan.
+
+    The uniqueness rule needs rows grouped by (ad_id, parsed timestamp); the scan is grouped that
+    way once, with every other rule summed per key and then in total.
+    """
+    ts = F.col("timestamp")
+    parsed = parse_mixed_timestamps(ts)
+    complete = F.col("ad_id").isNotNull() & F.col("campaignID").isNotNull() & F.col("event_type").isNotNull() & ts.isNotNull()
+    rules = [("not_null", c, F.col(c).isNull()) for c in AD_REQUIRED]
+    rules += [
+        ("timestamp_format", "timestamp", ts.isNotNull() & parsed.isNull()),
+        ("numeric", "cost", F.col("cost").isNotNull() & F.col("cost").try_cast("float").isNull()),
+        ("allowed_values", "event_type", F.col("event_type").isNotNull() & ~F.upper("event_type").isin(*AD_FLAGS.values())),
+        ("allowed_values", "device_type", F.col("device_type").isNotNull() & ~F.upper("device_type").isin(*DEVICE_TYPES)),
+    ]
+    keyed = raw.withColumns({"_ts": parsed, "_complete": complete})
+    unique = KeyRule("unique", "ad_id,timestamp", ("ad_id", "_ts"), F.col("_complete"), mode="extra")
+    return quality_report(keyed, rules, unique, schema_ddl=RAW_AD_EVENTS, schema_of=raw)
+
+
+def quarantine_ad_events(raw: DataFrame) -> DataFrame:
+    """Raw ad rows that cleaning drops or damages, with the first reason that applies."""
+    missing = ~(F.col("ad_id").isNotNull() & F.col("campaignID").isNotNull() & F.col("event_type").isNotNull()
+                & F.col("timestamp").isNotNull())
+    reason = (F.when(missing, F.lit("missing_required"))
+              .when(parse_mixed_timestamps("timestamp").isNull(), F.lit("bad_timestamp"))
+              .when(F.col("cost").try_cast("float").isNull(), F.lit("bad_cost"))
+              .when(~F.upper("event_type").isin(*AD_FLAGS.values()), F.lit("unknown_event_type")))
+    return (raw.select("ad_id", "campaignID", "event_type", "timestamp", "cost", "source_file", "source_row",
+                       reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
+def quality_report_ad_events_job(spark: SparkSession, tables: str) -> DataFrame:
+    return ad_quality_report(raw_table(spark, tables, "ad_campaign_events"))
+
+
+def quarantine_ad_events_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the quarantined rows to ``lake.ad_events_quarantine``; the cleaned table is not touched."""
+    return publish_and_read(quarantine_ad_events(raw_table(spark, tables, "ad_campaign_events")), "lake.ad_events_quarantine")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CLEAN_AD_EVENTS_SQL = r"""
@@ -230,3 +279,47 @@ LEFT JOIN (SELECT campaignID, COUNT(*) AS kept FROM ad_events GROUP BY campaignI
 """, ad_events=CLEAN_AD_EVENTS_SQL)
 
 SQL_AD_CAR_COUNTRIES_SQL = with_ctes("SELECT car_name, country FROM ad_events", ad_events=CLEAN_AD_EVENTS_SQL)
+
+QUARANTINE_AD_EVENTS_SQL = r"""
+SELECT ad_id, campaignID, event_type, timestamp, cost, source_file, source_row, reason FROM (
+  SELECT *, CASE
+      WHEN ad_id IS NULL OR campaignID IS NULL OR event_type IS NULL OR timestamp IS NULL THEN 'missing_required'
+      WHEN (CASE WHEN regexp_full_match(timestamp, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}') THEN try_strptime(timestamp, '%m/%d/%Y %H:%M')
+                 WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z') THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ')
+                 WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S')
+            END) IS NULL THEN 'bad_timestamp'
+      WHEN TRY_CAST(cost AS FLOAT) IS NULL THEN 'bad_cost'
+      WHEN upper(event_type) NOT IN ('IMPRESSION', 'CLICK', 'CONVERSION') THEN 'unknown_event_type'
+    END AS reason
+  FROM ad_campaign_events
+) q WHERE reason IS NOT NULL
+"""
+
+_AD_TS_SQL = r"""CASE WHEN regexp_full_match(timestamp, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}') THEN try_strptime(timestamp, '%m/%d/%Y %H:%M')
+                 WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z') THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ')
+                 WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END"""
+
+QUALITY_REPORT_AD_EVENTS_SQL = f"""
+WITH p AS (
+  SELECT *, {_AD_TS_SQL} AS ts,
+         ad_id IS NOT NULL AND campaignID IS NOT NULL AND event_type IS NOT NULL AND timestamp IS NOT NULL AS complete
+  FROM ad_campaign_events
+)
+SELECT rule, "column", CAST(violations AS BIGINT) AS violations, CAST((SELECT COUNT(*) FROM p) AS BIGINT) AS rows FROM (
+  SELECT 'not_null' AS rule, 'ad_id' AS "column", COUNT(*) FILTER (WHERE ad_id IS NULL) AS violations FROM p
+  UNION ALL SELECT 'not_null', 'campaignID', COUNT(*) FILTER (WHERE campaignID IS NULL) FROM p
+  UNION ALL SELECT 'not_null', 'event_type', COUNT(*) FILTER (WHERE event_type IS NULL) FROM p
+  UNION ALL SELECT 'not_null', 'timestamp', COUNT(*) FILTER (WHERE timestamp IS NULL) FROM p
+  UNION ALL SELECT 'timestamp_format', 'timestamp', COUNT(*) FILTER (WHERE timestamp IS NOT NULL AND ts IS NULL) FROM p
+  UNION ALL SELECT 'numeric', 'cost', COUNT(*) FILTER (WHERE cost IS NOT NULL AND TRY_CAST(cost AS FLOAT) IS NULL) FROM p
+  UNION ALL SELECT 'allowed_values', 'event_type',
+         COUNT(*) FILTER (WHERE event_type IS NOT NULL AND upper(event_type) NOT IN ('IMPRESSION', 'CLICK', 'CONVERSION')) FROM p
+  UNION ALL SELECT 'allowed_values', 'device_type',
+         COUNT(*) FILTER (WHERE device_type IS NOT NULL AND upper(device_type) NOT IN ('MOBILE', 'DESKTOP', 'TABLET')) FROM p
+  UNION ALL SELECT 'unique', 'ad_id,timestamp',
+         (SELECT COUNT(*) FROM p WHERE complete) - (SELECT COUNT(*) FROM (SELECT DISTINCT ad_id, ts FROM p WHERE complete) d)
+  UNION ALL SELECT 'schema', '*', {schema_check_sql('ad_campaign_events',
+      'ad_id VARCHAR, campaignID VARCHAR, event_type VARCHAR, timestamp VARCHAR, cost VARCHAR, device_type VARCHAR, '
+      'car_name VARCHAR, country VARCHAR, source_file VARCHAR, source_row BIGINT')}
+) r
+"""

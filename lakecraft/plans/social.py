@@ -377,3 +377,25 @@ SELECT counter, cap, missing, over_cap, negative, max_raw FROM (
          MAX(engagement_metrics.shares) FROM social_feed
 ) r
 """
+
+QUALITY_REPORT_SOCIAL_POSTS_SQL = r"""
+WITH p AS (SELECT * FROM social_feed)
+SELECT rule, "column", CAST(violations AS BIGINT) AS violations, CAST((SELECT COUNT(*) FROM p) AS BIGINT) AS rows FROM (
+  SELECT 'timestamp_format' AS rule, 'timestamp' AS "column",
+         COUNT(*) FILTER (WHERE timestamp IS NOT NULL AND NOT (regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,3}')
+             AND try_strptime(substr(timestamp, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL)) AS violations FROM p
+  UNION ALL SELECT 'not_null', 'timestamp', COUNT(*) FILTER (WHERE timestamp IS NULL) FROM p
+  UNION ALL SELECT 'not_null', 'post_content', COUNT(*) FILTER (WHERE post_content IS NULL) FROM p
+  UNION ALL SELECT 'not_null', 'engagement_metrics', COUNT(*) FILTER (WHERE engagement_metrics IS NULL) FROM p
+  UNION ALL SELECT 'allowed_values', 'action', COUNT(*) FILTER (WHERE NOT COALESCE(lower(trim(action, ' ')) IN
+         ('viewed_post', 'liked_post', 'commented_on_post', 'shared_post', 'bookmarked_post'), false)) FROM p
+  UNION ALL SELECT 'over_cap', 'likes', COUNT(*) FILTER (WHERE engagement_metrics.likes > 1000) FROM p
+  UNION ALL SELECT 'over_cap', 'comments', COUNT(*) FILTER (WHERE engagement_metrics.comments > 500) FROM p
+  UNION ALL SELECT 'over_cap', 'shares', COUNT(*) FILTER (WHERE engagement_metrics.shares > 200) FROM p
+  UNION ALL SELECT 'negative', 'likes', COUNT(*) FILTER (WHERE engagement_metrics.likes < 0) FROM p
+  UNION ALL SELECT 'negative', 'comments', COUNT(*) FILTER (WHERE engagement_metrics.comments < 0) FROM p
+  UNION ALL SELECT 'negative', 'shares', COUNT(*) FILTER (WHERE engagement_metrics.shares < 0) FROM p
+  UNION ALL SELECT 'repeated_key', 'post_id',
+         (SELECT COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM p GROUP BY post_id HAVING COUNT(*) > 1) d)
+) r
+"""

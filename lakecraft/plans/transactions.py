@@ -18,7 +18,7 @@ from lakecraft.operators.cleaning import fill_defaults, normalize_text
 from lakecraft.operators.dedup import dedup_by_key
 from lakecraft.operators.median import grouped_upper_median
 from lakecraft.operators.quality import KeyRule, quality_report
-from lakecraft.plans.sqlref import with_ctes
+from lakecraft.plans.sqlref import schema_check_sql, with_ctes
 from lakecraft.sources.files import raw_table
 from lakecraft.sources.schemas import RAW_TRANSACTIONS
 
@@ -361,3 +361,42 @@ SELECT transaction_id, CAST(COUNT(*) AS BIGINT) AS copies,
        CAST(COUNT(DISTINCT source_file) AS BIGINT) AS files, MIN(source_file) AS first_file, MAX(source_file) AS last_file
 FROM car_transactions WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 """
+
+QUALITY_REPORT_TRANSACTIONS_SQL = rf"""
+WITH p AS (SELECT *, CASE WHEN NOT isnan(car_model_year) THEN TRY_CAST(trunc(car_model_year) AS INTEGER) END AS y
+           FROM car_transactions)
+SELECT rule, "column", CAST(violations AS BIGINT) AS violations, CAST((SELECT COUNT(*) FROM p) AS BIGINT) AS rows FROM (
+  SELECT 'not_null' AS rule, 'transaction_id' AS "column", COUNT(*) FILTER (WHERE transaction_id IS NULL) AS violations FROM p
+  UNION ALL SELECT 'not_null', 'amount', COUNT(*) FILTER (WHERE amount IS NULL OR isnan(amount)) FROM p
+  UNION ALL SELECT 'not_null', 'transaction_date', COUNT(*) FILTER (WHERE transaction_date IS NULL) FROM p
+  UNION ALL SELECT 'not_null', 'country', COUNT(*) FILTER (WHERE country IS NULL) FROM p
+  UNION ALL SELECT 'range', 'amount', COUNT(*) FILTER (WHERE amount IS NOT NULL AND NOT isnan(amount) AND NOT (amount BETWEEN 0 AND 1e8)) FROM p
+  UNION ALL SELECT 'range', 'car_model_year',
+         COUNT(*) FILTER (WHERE car_model_year IS NOT NULL AND NOT COALESCE(y BETWEEN 1886 AND 2024, false)) FROM p
+  UNION ALL SELECT 'date_format', 'transaction_date',
+         COUNT(*) FILTER (WHERE transaction_date IS NOT NULL AND NOT (regexp_full_match(transaction_date, '\d{{1,2}}/\d{{1,2}}/\d{{4}}')
+                          AND try_strptime(transaction_date, '%m/%d/%Y') IS NOT NULL)) FROM p
+  UNION ALL SELECT 'pattern', 'zip_code', COUNT(*) FILTER (WHERE zip_code IS NOT NULL AND NOT regexp_full_match(zip_code, '[0-9]{{5}}')) FROM p
+  UNION ALL SELECT 'unique', 'transaction_id',
+         (SELECT COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM p WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING COUNT(*) > 1) d)
+  UNION ALL SELECT 'schema', '*', {schema_check_sql('car_transactions',
+      'transaction_id BIGINT, first_name VARCHAR, last_name VARCHAR, car_name VARCHAR, car_model VARCHAR, country VARCHAR, '
+      'zip_code VARCHAR, payment_method VARCHAR, transaction_status VARCHAR, amount DOUBLE, car_model_year DOUBLE, '
+      'transaction_date VARCHAR, source_file VARCHAR, source_row BIGINT')}
+) r
+"""
+
+QUARANTINE_TRANSACTIONS_SQL = r"""
+SELECT source_file, source_row, transaction_id, reasons FROM (
+  SELECT source_file, source_row, transaction_id, list_filter([
+      CASE WHEN transaction_id IS NULL THEN 'missing_id' END,
+      CASE WHEN amount IS NULL OR isnan(amount) THEN 'missing_amount' END,
+      CASE WHEN amount IS NOT NULL AND NOT isnan(amount) AND NOT (CAST(amount AS FLOAT) BETWEEN 0 AND 1e8) THEN 'amount_out_of_range' END,
+      CASE WHEN NOT COALESCE((CASE WHEN NOT isnan(car_model_year) THEN TRY_CAST(trunc(car_model_year) AS INTEGER) END) BETWEEN 1886 AND 2024, false)
+           THEN 'year_out_of_range' END,
+      CASE WHEN NOT COALESCE(regexp_full_match(transaction_date, '\d{1,2}/\d{1,2}/\d{4}') AND try_strptime(transaction_date, '%m/%d/%Y') IS NOT NULL, false)
+           THEN 'bad_date' END,
+      CASE WHEN country IS NULL THEN 'missing_country' END], lambda x: x IS NOT NULL) AS reasons
+  FROM car_transactions
+) q WHERE len(reasons) > 0
+"""

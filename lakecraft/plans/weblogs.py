@@ -264,7 +264,11 @@ def quarantine_log_lines_job(spark, tables):
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _LINE = LOG_LINE_REGEX.replace("'", "''")
-CLEAN_WEB_LOGS_SQL = rf"""
+
+
+def _clean_web_logs_sql(carry: str = "") -> str:
+    """Parsed requests in SQL; ``carry`` lists raw columns (with a leading comma) kept at the end."""
+    return rf"""
 SELECT ts AS timestamp, ip, upper(action) AS action, endpoint, CAST(status AS INTEGER) AS status, user_agent,
        regexp_extract(user_agent, '^([^ ]+)', 1) AS platform,
        regexp_extract(user_agent, '\(([^)]+)\)', 1) AS os_device,
@@ -274,16 +278,20 @@ SELECT ts AS timestamp, ip, upper(action) AS action, endpoint, CAST(status AS IN
        CASE WHEN ts IS NOT NULL THEN strftime(ts, '%H') END AS hour,
        CASE WHEN CAST(status AS INTEGER) BETWEEN 200 AND 299 THEN 'Success'
             WHEN CAST(status AS INTEGER) BETWEEN 400 AND 499 THEN 'Client Error'
-            WHEN CAST(status AS INTEGER) BETWEEN 500 AND 599 THEN 'Server Error' ELSE 'Other' END AS status_category
+            WHEN CAST(status AS INTEGER) BETWEEN 500 AND 599 THEN 'Server Error' ELSE 'Other' END AS status_category{carry}
 FROM (
   SELECT try_strptime(regexp_extract(value, '{_LINE}', 1), '%Y-%m-%d %H:%M:%S') AS ts,
          regexp_extract(value, '{_LINE}', 2) AS ip, regexp_extract(value, '{_LINE}', 3) AS action,
          regexp_extract(value, '{_LINE}', 4) AS endpoint, regexp_extract(value, '{_LINE}', 5) AS status,
-         regexp_extract(value, '{_LINE}', 6) AS user_agent
+         regexp_extract(value, '{_LINE}', 6) AS user_agent{carry}
   FROM web_log_lines WHERE regexp_matches(value, '{_LINE}')
 ) p
 """
 
+
+CLEAN_WEB_LOGS_SQL = _clean_web_logs_sql()
+CLEAN_WEB_LOGS_WITH_FILE_SQL = _clean_web_logs_sql(", source_file")
+
 PUBLISH_WEB_LOGS_SQL = with_ctes("SELECT * FROM web_logs", web_logs=CLEAN_WEB_LOGS_SQL)
 
 TRAFFIC_HEATMAP_SQL = with_ctes("""
