@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakecraft.session import warehouse_dir
 
@@ -42,10 +43,12 @@ def _quote_ident(name: str) -> str:
 
 
 def register_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
-                   partition_by: Sequence[str] = ()) -> None:
+                   partition_by: Sequence[str] = (), schema: StructType | None = None) -> None:
     """Point catalog entry ``name`` at existing files without copying them.
 
     Any old entry is dropped first; it is an external table, so dropping never deletes files.
+    With ``schema`` the columns are declared (partition columns keep their types); without it
+    they are read from the files.
     """
     ns, table = split_name(name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote_ident(ns)}")
@@ -57,8 +60,12 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
         spark.sql(f"DROP TABLE {_quote_ident(ns + '.' + table)}")
     loc = location.replace("'", "\\'")
     parts = f" PARTITIONED BY ({', '.join(_quote_ident(c) for c in partition_by)})" if partition_by else ""
-    # The schema, including partition columns, is read from the files themselves.
-    spark.sql(f"CREATE TABLE {_quote_ident(ns + '.' + table)} USING {fmt}{parts} LOCATION '{loc}'")
+    cols = ""
+    if schema is not None:
+        # Partition columns come last in a data source table's declared columns.
+        fields = [f for f in schema.fields if f.name not in partition_by] + [schema[c] for c in partition_by]
+        cols = " (" + ", ".join(f"{_quote_ident(f.name)} {f.dataType.simpleString()}" for f in fields) + ")"
+    spark.sql(f"CREATE TABLE {_quote_ident(ns + '.' + table)}{cols} USING {fmt}{parts} LOCATION '{loc}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {_quote_ident(ns + '.' + table)} RECOVER PARTITIONS")
 
@@ -78,7 +85,7 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fm
     writer.save(path)
     rows = int(obs.get["rows"])
     if rows > 0:
-        register_table(spark, name, path, fmt, partition_by)
+        register_table(spark, name, path, fmt, partition_by, df.schema)
     return rows
 
 
@@ -152,3 +159,46 @@ def evolve_schema(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out.select(*seen.keys())
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest ``v-*`` version folder below a table folder, or None when there is none."""
+    names = [p for p in list_dir(spark, table_dir) if p.rsplit("/", 1)[-1].startswith("v-")]
+    return max(names, key=lambda p: p.rsplit("/", 1)[-1]) if names else None
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the entries directly below ``path`` on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath))
+
+
+def attach_warehouse(spark: SparkSession, location: str, namespace: str = DEFAULT_NAMESPACE,
+                     tables: Sequence[str] | None = None) -> list[str]:
+    """Register the newest version of every table under ``<location>/<namespace>.db`` by name.
+
+    Old registrations of those names are dropped (never their files). Returns the names.
+    """
+    base = f"{location.rstrip('/')}/{namespace}.db"
+    done = []
+    for table_dir in list_dir(spark, base):
+        name = table_dir.rstrip("/").rsplit("/", 1)[-1]
+        if tables is not None and name not in tables:
+            continue
+        version = latest_version(spark, table_dir)
+        if version is None:
+            continue
+        partitions = [p.rsplit("/", 1)[-1].split("=", 1)[0] for p in list_dir(spark, version) if "=" in p.rsplit("/", 1)[-1]]
+        register_table(spark, f"{namespace}.{name}", version, partition_by=sorted(set(partitions)))
+        done.append(name)
+    return done
+
+
+def catalog_listing(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> dict[str, DataFrame]:
+    """Catalogs, namespaces and the tables of ``namespace``; the session's current namespace is left alone."""
+    return {"catalogs": spark.sql("SHOW CATALOGS"), "namespaces": spark.sql("SHOW NAMESPACES"),
+            "tables": spark.sql(f"SHOW TABLES IN {_quote_ident(namespace)}")}
