@@ -9,6 +9,7 @@ from lakecraft.functions.timestamps import utc_date
 from lakecraft.lake.tables import (attach_warehouse, catalog_listing, json_records, new_version_path,
                                    publish_and_read, table_scan, write_json_lines)
 from lakecraft.plans import ads, social, transactions, weblogs
+from lakecraft.plans.sqlref import with_ctes
 from lakecraft.session import warehouse_dir
 
 # The tables the dataset publish jobs write, in publishing order.
@@ -67,10 +68,10 @@ def attach_and_count(spark: SparkSession, location: str, namespace: str, names)
 
 WRITE_WEB_LOGS_BY_DATE_SQL = weblogs.PUBLISH_WEB_LOGS_SQL
 
-WRITE_AD_EVENTS_BY_DAY_SQL = ads.with_ctes("SELECT *, CAST(timestamp AS DATE) AS event_date FROM ad_events",
+WRITE_AD_EVENTS_BY_DAY_SQL = with_ctes("SELECT *, CAST(timestamp AS DATE) AS event_date FROM ad_events",
                                            ad_events=ads.CLEAN_AD_EVENTS_SQL)
 
-ATTACH_WAREHOUSE_CATALOG_SQL = ads.with_ctes("""
+ATTACH_WAREHOUSE_CATALOG_SQL = with_ctes("""
 SELECT 'lake' AS namespace, 'ad_events' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ad_events
 UNION ALL SELECT 'lake', 'transactions', COUNT(*) FROM transactions
 UNION ALL SELECT 'lake', 'web_logs', COUNT(*) FROM web_logs

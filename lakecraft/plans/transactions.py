@@ -260,15 +260,18 @@ def quarantine_transactions_job(spark, tables):
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-CLEAN_TRANSACTIONS_SQL = r"""
+def clean_transactions_sql(source: str = "car_transactions", order: str = "source_file DESC, source_row DESC",
+                           carry: str = "") -> str:
+    """Validated sales in SQL: one row per id, the first by ``order``; ``carry`` keeps extra columns."""
+    return rf"""
 SELECT transaction_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
        trim(car_name, ' ') AS car_name, trim(car_model, ' ') AS car_model, trim(country, ' ') AS country,
        zip_code, payment_method, transaction_status, amount, car_model_year,
-       CASE WHEN regexp_full_match(transaction_date, '\d{1,2}/\d{1,2}/\d{4}')
+       CASE WHEN regexp_full_match(transaction_date, '\d{{1,2}}/\d{{1,2}}/\d{{4}}')
             THEN CAST(try_strptime(transaction_date, '%m/%d/%Y') AS DATE) END AS transaction_date,
-       source_file, source_row
+       source_file, source_row{carry}
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY source_file DESC, source_row DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {order}) AS rn
   FROM (
     SELECT transaction_id, first_name, last_name, car_name, car_model,
            COALESCE(country, 'Unknown') AS country, COALESCE(zip_code, '00000') AS zip_code,
@@ -276,17 +279,20 @@ FROM (
            COALESCE(transaction_status, 'unknown') AS transaction_status,
            CASE WHEN a BETWEEN 0 AND 1e8 THEN a END AS amount,
            CASE WHEN y BETWEEN 1886 AND 2024 THEN y END AS car_model_year,
-           transaction_date, source_file, source_row
+           transaction_date, source_file, source_row{carry}
     FROM (
       SELECT *, CAST(CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS FLOAT) AS a,
              CASE WHEN NOT isnan(car_model_year) THEN TRY_CAST(trunc(car_model_year) AS INTEGER) END AS y
-      FROM car_transactions
+      FROM {source}
     ) t
   ) filled
 ) ranked
 WHERE rn = 1
 """
 
+
+CLEAN_TRANSACTIONS_SQL = clean_transactions_sql()
+
 CENTS_SQL = "CAST(ROUND(CAST(amount AS DOUBLE), 2) AS DECIMAL(18,2))"
 REVENUE_SQL = f"CAST(COALESCE(SUM({CENTS_SQL}), 0) AS DOUBLE)"
 
