@@ -204,29 +204,34 @@ def quarantine_ad_events_job(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-CLEAN_AD_EVENTS_SQL = r"""
+def clean_ad_events_sql(source: str = "ad_campaign_events", order: str = "source_file, source_row", carry: str = "") -> str:
+    """Cleaned ad events in SQL: one row per (ad_id, timestamp), the first by ``order``."""
+    return rf"""
 SELECT ad_id, campaignID, upper(event_type) AS event_type, ts AS timestamp, cost, upper(device_type) AS device_type,
        car_name, country, source_file, source_row,
        CAST(CASE WHEN upper(event_type) = 'IMPRESSION' THEN 1 ELSE 0 END AS INTEGER) AS impression,
        CAST(CASE WHEN upper(event_type) = 'CLICK' THEN 1 ELSE 0 END AS INTEGER) AS click,
        CAST(CASE WHEN upper(event_type) = 'CONVERSION' THEN 1 ELSE 0 END AS INTEGER) AS conversion
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY ad_id, ts ORDER BY source_file, source_row) AS rn
+  SELECT *, row_number() OVER (PARTITION BY ad_id, ts ORDER BY {order}) AS rn
   FROM (
     SELECT ad_id, campaignID, event_type,
-           CASE WHEN regexp_full_match(timestamp, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}') THEN try_strptime(timestamp, '%m/%d/%Y %H:%M')
-                WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z') THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ')
-                WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S')
+           CASE WHEN regexp_full_match(timestamp, '\d{{2}}/\d{{2}}/\d{{4}} \d{{2}}:\d{{2}}') THEN try_strptime(timestamp, '%m/%d/%Y %H:%M')
+                WHEN regexp_full_match(timestamp, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}Z') THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ')
+                WHEN regexp_full_match(timestamp, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S')
            END AS ts,
            COALESCE(CAST(TRY_CAST(cost AS FLOAT) AS DOUBLE), 0.0) AS cost,
-           device_type, car_name, country, source_file, source_row
-    FROM ad_campaign_events
+           device_type, car_name, country, source_file, source_row{carry}
+    FROM {source}
     WHERE ad_id IS NOT NULL AND campaignID IS NOT NULL AND event_type IS NOT NULL AND timestamp IS NOT NULL
   ) parsed
 ) ranked
 WHERE rn = 1
 """
 
+
+CLEAN_AD_EVENTS_SQL = clean_ad_events_sql()
+
 # Shared SQL fragments of the KPI columns.
 KPI_SQL = """CAST(SUM(impression) AS BIGINT) AS impressions, CAST(SUM(click) AS BIGINT) AS clicks,
        CAST(SUM(conversion) AS BIGINT) AS conversions,

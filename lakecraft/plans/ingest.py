@@ -22,6 +22,7 @@ from lakecraft.plans.ads import clean_ad_events
 from lakecraft.plans.social import clean_social_posts
 from lakecraft.plans.transactions import clean_transactions
 from lakecraft.plans.weblogs import clean_web_logs
+from lakecraft.sources.files import CSV_OPTIONS
 from lakecraft.sources.schemas import RAW_AD_EVENTS, RAW_PASSENGERS, RAW_SOCIAL_POSTS, RAW_TRANSACTIONS
 from lakecraft.sources.sqlite import sqlite_scan
 
@@ -58,7 +59,7 @@ def extension(name: str) -> str:
 def read_files(spark: SparkSession, paths: list[str], ext: str, schema: str | None, sqlite_table: str) -> DataFrame:
     """Read files of one kind; the result has a ``_file`` column naming each row's file."""
     if ext == ".csv":
-        reader = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
+        reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
         reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
         df = reader.csv(paths)
     elif ext == ".json":

@@ -195,8 +195,8 @@ def merge_post_engagement(spark: SparkSession, incoming: DataFrame, table: str =
     """Merge newly fetched rows into ``table`` by ``post_id``: the latest fetch replaces older ones."""
     if spark.catalog.tableExists(table):
         current = table_scan(spark, table)
+        # The new version is written to its own folder, so reading the current one meanwhile is safe.
         merged = dedup_by_key(current.unionByName(incoming), ["post_id"], ["first_arrival", "source_file", "source_row"], latest=True)
-        merged = merged.checkpoint(eager=True)
     else:
         merged = incoming
     replace_table(merged, table)

@@ -266,8 +266,8 @@ def quarantine_log_lines_job(spark, tables):
 _LINE = LOG_LINE_REGEX.replace("'", "''")
 
 
-def _clean_web_logs_sql(carry: str = "") -> str:
-    """Parsed requests in SQL; ``carry`` lists raw columns (with a leading comma) kept at the end."""
+def clean_web_logs_sql(carry: str = "", source: str = "web_log_lines") -> str:
+    """Parsed requests in SQL over ``source``; ``carry`` lists raw columns (leading comma) kept at the end."""
     return rf"""
 SELECT ts AS timestamp, ip, upper(action) AS action, endpoint, CAST(status AS INTEGER) AS status, user_agent,
        regexp_extract(user_agent, '^([^ ]+)', 1) AS platform,
@@ -284,13 +284,13 @@ FROM (
          regexp_extract(value, '{_LINE}', 2) AS ip, regexp_extract(value, '{_LINE}', 3) AS action,
          regexp_extract(value, '{_LINE}', 4) AS endpoint, regexp_extract(value, '{_LINE}', 5) AS status,
          regexp_extract(value, '{_LINE}', 6) AS user_agent{carry}
-  FROM web_log_lines WHERE regexp_matches(value, '{_LINE}')
+  FROM {source} WHERE regexp_matches(value, '{_LINE}')
 ) p
 """
 
 
-CLEAN_WEB_LOGS_SQL = _clean_web_logs_sql()
-CLEAN_WEB_LOGS_WITH_FILE_SQL = _clean_web_logs_sql(", source_file")
+CLEAN_WEB_LOGS_SQL = clean_web_logs_sql()
+CLEAN_WEB_LOGS_WITH_FILE_SQL = clean_web_logs_sql(", source_file")
 
 PUBLISH_WEB_LOGS_SQL = with_ctes("SELECT * FROM web_logs", web_logs=CLEAN_WEB_LOGS_SQL)
 

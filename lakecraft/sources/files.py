@@ -11,12 +11,17 @@ from pyspark.sql.types import StructType
 
 Schema = StructType | str
 
+# CSV conventions of the feeds: header row, RFC 4180 quoting (a quote inside a value is doubled),
+# an unquoted empty field is NULL and a quoted empty field ("") is the empty string. The NUL
+# character never occurs in the text, so as ``nullValue`` it keeps the empty string distinct.
+CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\u0000", "multiLine": "false"}
+
 from lakecraft.sources.schemas import RAW_SCHEMAS
 
 
 def csv_scan(spark: SparkSession, uri: str, schema: Schema | None = None, null_value: str | None = None) -> DataFrame:
     """Read CSV with a header row; types from ``schema`` or, without one, inferred."""
-    reader = spark.read.option("header", True).option("multiLine", False).option("escape", '"')
+    reader = spark.read.options(**CSV_OPTIONS)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)

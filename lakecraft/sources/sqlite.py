@@ -29,7 +29,7 @@ class SqliteTableReader(DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
         self.path = options["path"]
         self.table = options["table"]
-        self.partitions = int(options.get("partitions", "4"))
+        self.num_partitions = int(options.get("partitions", "4"))
         self.schema = schema
 
     def partitions(self):
@@ -43,7 +43,7 @@ class SqliteTableReader(DataSourceReader):
             con.close()
         if lo is None:
             return [_RowidRange(0, -1)]
-        n = max(1, self.partitions)
+        n = max(1, self.num_partitions)
         step = max(1, (hi - lo + n) // n)
         return [_RowidRange(start, min(hi, start + step - 1)) for start in range(lo, hi + 1, step)]
 

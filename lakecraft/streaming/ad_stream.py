@@ -23,6 +23,7 @@ from lakecraft.operators.cleaning import drop_incomplete
 from lakecraft.operators.dedup import dedup_by_key
 from lakecraft.plans.ads import AD_COLUMNS, AD_KEY, AD_REQUIRED, finish_ad_rows, kpi_aggregates, parse_ad_fields
 from lakecraft.session import maybe_broadcast
+from lakecraft.sources.files import CSV_OPTIONS
 from lakecraft.sources.schemas import RAW_AD_EVENTS
 from lakecraft.streaming.versioned import append_version, path_exists, read_latest
 
@@ -49,7 +50,7 @@ class AdEventStream:
         self.files_per_batch = files_per_batch
 
     def source(self) -> DataFrame:
-        return (self.spark.readStream.format("csv").schema(RAW_AD_EVENTS).option("header", True)
+        return (self.spark.readStream.format("csv").schema(RAW_AD_EVENTS).options(**CSV_OPTIONS)
                 .option("pathGlobFilter", self.file_glob).option("maxFilesPerTrigger", self.files_per_batch)
                 .load(self.paths.landing)
                 .withColumn("_arrival", F.col("_metadata.file_modification_time")))
