@@ -41,19 +41,24 @@ class AdStreamPaths:
 
 
 class AdEventStream:
-    """Appends ad files as they land; ``run_available`` processes every file landed so far."""
+    """Appends ad files as they land; ``run_available`` processes every file landed so far.
 
-    def __init__(self, spark: SparkSession, paths: AdStreamPaths, file_glob: str = "ads-*.csv", files_per_batch: int = 1):
+    ``files_per_batch`` caps the files of one micro-batch (no cap by default). Within a batch the
+    earliest-arrived copy of a key wins, so any cap gives the same table.
+    """
+
+    def __init__(self, spark: SparkSession, paths: AdStreamPaths, file_glob: str = "ads-*.csv", files_per_batch: int | None = None):
         self.spark = spark
         self.paths = paths
         self.file_glob = file_glob
         self.files_per_batch = files_per_batch
 
     def source(self) -> DataFrame:
-        return (self.spark.readStream.format("csv").schema(RAW_AD_EVENTS).options(**CSV_OPTIONS)
-                .option("pathGlobFilter", self.file_glob).option("maxFilesPerTrigger", self.files_per_batch)
-                .load(self.paths.landing)
-                .withColumn("_arrival", F.col("_metadata.file_modification_time")))
+        reader = (self.spark.readStream.format("csv").schema(RAW_AD_EVENTS).options(**CSV_OPTIONS)
+                  .option("pathGlobFilter", self.file_glob))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(self.paths.landing).withColumn("_arrival", F.col("_metadata.file_modification_time"))
 
     def run_available(self, timeout_seconds: int = 3600) -> None:
         query = (self.source().writeStream.foreachBatch(self._process_batch)

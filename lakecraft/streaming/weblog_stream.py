@@ -38,7 +38,7 @@ class WebStreamPaths:
 
 
 class WebLogStream:
-    def __init__(self, spark: SparkSession, paths: WebStreamPaths, file_glob: str = "weblog-*.txt", files_per_batch: int = 1):
+    def __init__(self, spark: SparkSession, paths: WebStreamPaths, file_glob: str = "weblog-*.txt", files_per_batch: int | None = None):
         self.spark = spark
         self.paths = paths
         self.file_glob = file_glob
@@ -46,17 +46,22 @@ class WebLogStream:
 
     def run_requests(self, timeout_seconds: int = 3600) -> None:
         """Parse every newly landed log file once and append its requests."""
-        lines = (self.spark.readStream.format("text").option("pathGlobFilter", self.file_glob)
-                 .option("maxFilesPerTrigger", self.files_per_batch).load(self.paths.landing))
+        reader = self.spark.readStream.format("text").option("pathGlobFilter", self.file_glob)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        lines = reader.load(self.paths.landing)
         parsed = parse_log_lines(lines)
-        query = (parsed.writeStream.format("parquet").option("path", self.paths.requests)
+        query = (parsed.writeStream.format("parquet").option("path", self.paths.requests).partitionBy("date")
                  .option("checkpointLocation", f"{self.paths.checkpoint}/requests")
                  .trigger(availableNow=True).start())
         _finish(query, timeout_seconds)
 
     def run_windows(self, timeout_seconds: int = 3600) -> None:
         """Bring the five-minute windows up to date with the committed requests."""
-        committed = self.spark.readStream.schema(WEB_SCHEMA).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.paths.requests)
+        reader = self.spark.readStream.schema(WEB_SCHEMA)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        committed = reader.parquet(self.paths.requests)
         query = (committed.writeStream.foreachBatch(self._refresh_windows)
                  .option("checkpointLocation", f"{self.paths.checkpoint}/windows")
                  .trigger(availableNow=True).start())
