@@ -127,10 +127,17 @@ def top_campaigns_by_ctr_job(spark: SparkSession, tables: str) -> DataFrame:
     return top_campaigns_by_ctr(campaign_kpis(ad_events_from(spark, tables)))
 
 
+def approx_distinct_ads(ad_events: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Rows and an HLL++ estimate of distinct ``ad_id`` per campaign.
+
+    ``rsd`` 0.005 keeps 2^16 registers per campaign (64 KB of state), a standard error of 0.5%.
+    """
+    return ad_events.groupBy("campaignID").agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("ad_id", rsd).cast("bigint").alias("distinct_ads"))
+
+
 def approx_distinct_ads_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows and an HLL++ estimate of distinct ``ad_id`` per campaign (relative error about 1%)."""
-    return ad_events_from(spark, tables).groupBy("campaignID").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("ad_id", 0.01).cast("bigint").alias("distinct_ads"))
+    return approx_distinct_ads(ad_events_from(spark, tables))
 
 
 def collapsed_ad_events(raw: DataFrame) -> DataFrame:

@@ -134,8 +134,8 @@ def heavy_ip_report(web: DataFrame, k: int = 10) -> DataFrame:
                          "client_errors")
 
 
-def approx_distinct_ips_daily(web: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and an HLL++ estimate of distinct client addresses per day."""
+def approx_distinct_ips_daily(web: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Exact requests and an HLL++ estimate of distinct client addresses per day (standard error 0.5%)."""
     return (web.filter(F.col("date").isNotNull()).groupBy(F.to_date("date").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("ip", rsd).cast("bigint").alias("visitors")))
 
