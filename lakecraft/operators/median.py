@@ -37,6 +37,8 @@ def grouped_upper_median(df: DataFrame, value: str, by: Sequence[str] = (), accu
     """One row per group of ``by``: ``present`` (non-NULL, non-NaN count) and ``median``.
 
     ``median`` keeps the value column's type. Groups without any present value are absent.
+    Runs two passes over ``df`` (a third only for groups whose bracket missed, never expected);
+    the small per-group results between passes are cached.
     """
     dtype = dict(df.dtypes)[value]
     by = list(by)
@@ -44,37 +46,38 @@ def grouped_upper_median(df: DataFrame, value: str, by: Sequence[str] = (), accu
     if not grouped:
         by = ["_all"]
         df = df.withColumn("_all", F.lit(0))
-    # Group keys may be NULL; a NULL-safe surrogate makes them usable as join keys.
     keyed = df.select(*by, F.col(value).alias("_v")).filter(_present("_v", dtype))
     margin = 3.0 / accuracy
+    # Pass 1: per group, the count and a bracket around the median from the sketch.
     stats = keyed.groupBy(*by).agg(
         F.count("_v").alias("present"),
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
     ).select(*by, "present", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")).cache()
-    # One stats row per group: broadcast when the group count is proven small, else shuffle-join
-    # (adaptive execution splits a skewed group's partition in that case).
+    # Pass 2: one aggregation keyed by (group, value if inside the bracket else NULL). The NULL
+    # slot of a group carries its count of values below the bracket.
     joined = _join_on_keys(keyed, maybe_broadcast(stats), by)
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    slots = (joined.groupBy(*by, F.when(inside, F.col("_v")).alias("_slot"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+                  F.first("present").alias("present"))
+             .cache())
+    below = slots.groupBy(*by).agg(F.sum("_below").alias("_below"))
+    bracket = _join_on_keys(slots.filter(F.col("_slot").isNotNull()).drop("_below"), below, by)
     target = F.floor(F.col("present") / 2)  # zero-based rank of the upper median
-    below = joined.groupBy(*by).agg(
-        F.first("present").alias("present"),
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto_hi"),
-    )
-    inside = (joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = _join_on_keys(inside, below, by)
-    hit = (cand.withColumn("_cum", F.col("_below") + F.sum("_n").over(w))
-           .filter((F.col("_below") <= target) & (F.col("_upto_hi") > target) & (F.col("_cum") > target)))
-    exact = hit.groupBy(*by).agg(F.first("present").alias("present"), F.min("_v").alias("median"))
-    # Groups whose bracket missed the rank (not expected from the sketch's guarantee) are
-    # resolved by ranking all of their distinct values, so the result stays exact.
-    missed = below.filter((F.col("_below") > target) | (F.col("_upto_hi") <= target)).select(*by, "present")
-    full = _join_on_keys(keyed, missed, by).groupBy(*by, "_v").agg(
-        F.first("present").alias("present"), F.count(F.lit(1)).alias("_n"))
-    fallback = (full.withColumn("_cum", F.sum("_n").over(w)).filter(F.col("_cum") > target)
-                .groupBy(*by).agg(F.first("present").alias("present"), F.min("_v").alias("median")))
-    out = exact.unionByName(fallback).select(*by, "present", F.col("median").cast(dtype).alias("median"))
+    w = Window.partitionBy(*by).orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = bracket.withColumn("_cum", F.col("_below") + F.sum("_n").over(w))
+    exact = (ranked.filter((F.col("_below") <= target) & (F.col("_cum") > target))
+             .groupBy(*by).agg(F.first("present").alias("present"), F.min("_slot").alias("median")))
+    missed = _anti_join_on_keys(stats.select(*by, "present"), exact.select(*by), by)
+    out = exact
+    if missed.limit(1).count() > 0:
+        full = _join_on_keys(keyed, missed, by).groupBy(*by, "_v").agg(
+            F.first("present").alias("present"), F.count(F.lit(1)).alias("_n"))
+        wf = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        fallback = (full.withColumn("_cum", F.sum("_n").over(wf)).filter(F.col("_cum") > target)
+                    .groupBy(*by).agg(F.first("present").alias("present"), F.min("_v").alias("median")))
+        out = exact.unionByName(fallback)
+    out = out.select(*by, "present", F.col("median").cast(dtype).alias("median"))
     return out if grouped else out.drop("_all")
 
 
@@ -122,3 +125,13 @@ def impute_median(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_AC
         m = medians.get(c)
         fills[c] = col if m is None else F.coalesce(col, F.lit(m).cast(dtypes[c]))
     return df.withColumns(fills)
+
+
+def _anti_join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose ``keys`` (NULL equal to NULL) are absent from ``right``."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = eq if cond is None else cond & eq
+    return left.join(r, on=cond, how="left_anti")

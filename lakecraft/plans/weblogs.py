@@ -150,9 +150,10 @@ def user_agent_catalog(web: DataFrame) -> DataFrame:
 
 def sessions(web: DataFrame, with_entry: bool = False) -> DataFrame:
     """Sessions per client address; optionally with the entry path of each session."""
-    extra = {"_first": F.min(F.struct(F.col("timestamp"), url_path("endpoint").alias("path")))} if with_entry else None
-    out = sessionize(web, "ip", "timestamp", SESSION_GAP_MINUTES, extra)
-    return out.withColumn("entry_path", F.col("_first.path")).drop("_first") if with_entry else out
+    if not with_entry:
+        return sessionize(web, "ip", "timestamp", SESSION_GAP_MINUTES)
+    out = sessionize(web, "ip", "timestamp", SESSION_GAP_MINUTES, first_of=url_path("endpoint"))
+    return out.withColumnRenamed("first_value", "entry_path")
 
 
 def daily_session_stats(web: DataFrame) -> DataFrame:

@@ -192,3 +192,39 @@ def test_tokens_and_hashtags(spark):
     assert words == {"norvik": 4, "love": 2, "x2": 1}
     tags = {r["tag"]: (r["posts"], r["uses"]) for r in hashtag_counts(posts).collect()}
     assert tags == {"norvik": (2, 3)}
+
+
+def test_median_fallback_when_the_bracket_misses(spark, monkeypatch):
+    import lakecraft.operators.median as median
+
+    real = median.F
+
+    class WrongBracket:
+        """Functions module whose percentile_approx brackets only the minimum, forcing a miss."""
+
+        def __getattr__(self, name):
+            return getattr(real, name)
+
+        @staticmethod
+        def percentile_approx(col, _percentages, _accuracy):
+            return real.array(real.min(col), real.min(col))
+
+    monkeypatch.setattr(median, "F", WrongBracket())
+    rows = [("a", float(v)) for v in (5, 1, 4, 2, 3, 9)] + [("b", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["present"], r["median"]) for r in median.grouped_upper_median(df, "v", ["g"]).collect()}
+    assert got == {"a": (6, 4.0), "b": (1, 7.0)}
+
+
+def test_sessions_cross_bucket_boundaries(spark):
+    # Requests every 20 minutes for three hours form one session across hour buckets; a hot
+    # address with many rows at one instant still counts each request.
+    base = dt.datetime(2024, 3, 5, 23, 50, 0)
+    times = [base + dt.timedelta(minutes=20 * i) for i in range(10)] + [base] * 50
+    web = spark.createDataFrame([("9.9.9.9", t, f"/p{i % 3}") for i, t in enumerate(times)],
+                                "ip string, timestamp timestamp, endpoint string")
+    out = sessions(web, with_entry=True).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["session_start"], r["session_end"], r["requests"], r["duration_seconds"]) == (base, times[9], 60, 3 * 3600)
+    assert r["entry_path"] == "/p0"
