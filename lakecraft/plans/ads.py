@@ -35,21 +35,37 @@ AD_COLUMNS = ("ad_id", "campaignID", "event_type", "timestamp", "cost", "device_
 
 def parse_ad_fields(raw: DataFrame) -> DataFrame:
     """Parse ``timestamp`` (three whole-text layouts, UTC) and ``cost`` (float, 0.0 when unreadable)."""
-    return raw.withColumns({"timestamp": parse_mixed_timestamps("timestamp"), "cost": coerce_numeric("cost")})
+    cols = {"timestamp": parse_mixed_timestamps("timestamp")}
+    if "cost" in raw.columns:
+        cols["cost"] = coerce_numeric("cost")
+    return raw.withColumns(cols)
 
 
 def finish_ad_rows(df: DataFrame) -> DataFrame:
     """Upper-case device and event types (not trimmed) and add the 0/1 event flags."""
-    out = normalize_text(df, upper=("device_type", "event_type"))
-    return indicator_columns(out, "event_type", AD_FLAGS).select(*AD_COLUMNS)
+    out = normalize_text(df, upper=[c for c in ("device_type", "event_type") if c in df.columns])
+    return indicator_columns(out, "event_type", AD_FLAGS).select(*[c for c in AD_COLUMNS if c in out.columns or c in AD_FLAGS])
 
 
-def clean_ad_events(raw: DataFrame) -> DataFrame:
-    """One flagged row per ad and instant from raw ad-server rows."""
+def clean_ad_events(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One flagged row per ad and instant from raw ad-server rows.
+
+    ``columns`` names the optional columns a caller needs (``cost``, ``device_type``,
+    ``car_name``, ``country``); the others are dropped before the deduplication shuffle. Key,
+    ordering and required columns are always kept, so the surviving row is the same.
+    """
+    if columns is not None:
+        raw = raw.select(*keep_columns(raw, (*AD_REQUIRED, *AD_ORDER, *columns)))
     parsed = parse_ad_fields(drop_incomplete(raw, AD_REQUIRED))
     return finish_ad_rows(dedup_by_key(parsed, AD_KEY, AD_ORDER))
 
 
+def keep_columns(df: DataFrame, wanted) -> list[str]:
+    """``df``'s columns that are in ``wanted``, in ``df``'s order."""
+    wanted = set(wanted)
+    return [c for c in df.columns if c in wanted]
+
+
 def kpi_aggregates(with_rows: bool = False) -> list[Column]:
     """Event counts and exact spend over cleaned ad rows."""
     aggs = [
@@ -80,8 +96,8 @@ def campaign_kpis(ad_events: DataFrame, by: Sequence[str | Column] = ("campaignI
 
 # ---------------------------------------------------------------- jobs on the raw feed folder
 
-def ad_events_from(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_ad_events(raw_table(spark, tables, "ad_campaign_events"))
+def ad_events_from(spark: SparkSession, tables: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return clean_ad_events(raw_table(spark, tables, "ad_campaign_events"), columns)
 
 
 def publish_ad_events_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,26 +106,26 @@ def publish_ad_events_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def campaign_kpis_job(spark: SparkSession, tables: str) -> DataFrame:
-    return campaign_kpis(ad_events_from(spark, tables)).select(
+    return campaign_kpis(ad_events_from(spark, tables, ("cost",))).select(
         "campaignID", F.col("rows").cast("bigint").alias("rows"), "impressions", "clicks", "conversions", "spend", "ctr", "conversion_rate")
 
 
 def campaign_daily_kpis_job(spark: SparkSession, tables: str) -> DataFrame:
-    ads = ad_events_from(spark, tables).filter(F.col("timestamp").isNotNull()).withColumn("day", utc_date("timestamp"))
+    ads = ad_events_from(spark, tables, ("cost",)).filter(F.col("timestamp").isNotNull()).withColumn("day", utc_date("timestamp"))
     return campaign_kpis(ads, ("campaignID", "day"), with_rows=False)
 
 
 def campaign_device_kpis_job(spark: SparkSession, tables: str) -> DataFrame:
-    return campaign_kpis(ad_events_from(spark, tables), ("campaignID", "device_type"), with_rows=False)
+    return campaign_kpis(ad_events_from(spark, tables, ("cost", "device_type")), ("campaignID", "device_type"), with_rows=False)
 
 
 def car_ad_kpis_job(spark: SparkSession, tables: str) -> DataFrame:
-    ads = ad_events_from(spark, tables).withColumn("car", trim_spaces("car_name"))
+    ads = ad_events_from(spark, tables, ("cost", "car_name")).withColumn("car", trim_spaces("car_name"))
     return campaign_kpis(ads, ("car",), with_rows=False)
 
 
 def country_ad_kpis_job(spark: SparkSession, tables: str) -> DataFrame:
-    ads = ad_events_from(spark, tables).withColumn("country", trim_spaces("country"))
+    ads = ad_events_from(spark, tables, ("cost", "country")).withColumn("country", trim_spaces("country"))
     return campaign_kpis(ads, ("country",), with_rows=False)
 
 
@@ -124,7 +140,7 @@ def top_campaigns_by_ctr(kpis: DataFrame, min_impressions: int = 100, k: int = 5
 
 
 def top_campaigns_by_ctr_job(spark: SparkSession, tables: str) -> DataFrame:
-    return top_campaigns_by_ctr(campaign_kpis(ad_events_from(spark, tables)))
+    return top_campaigns_by_ctr(campaign_kpis(ad_events_from(spark, tables, ("cost",))))
 
 
 def approx_distinct_ads(ad_events: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -137,12 +153,12 @@ def approx_distinct_ads(ad_events: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 
 def approx_distinct_ads_job(spark: SparkSession, tables: str) -> DataFrame:
-    return approx_distinct_ads(ad_events_from(spark, tables))
+    return approx_distinct_ads(ad_events_from(spark, tables, ()))
 
 
 def collapsed_ad_events(raw: DataFrame) -> DataFrame:
     """Per raw campaign: raw rows, rows dropped as incomplete, rows collapsed by the key, rows kept."""
-    kept = clean_ad_events(raw).groupBy("campaignID").agg(F.count(F.lit(1)).alias("kept"))
+    kept = clean_ad_events(raw, ()).groupBy("campaignID").agg(F.count(F.lit(1)).alias("kept"))
     raw_counts = raw.filter(F.col("campaignID").isNotNull()).groupBy("campaignID").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(F.col("ad_id").isNull() | F.col("event_type").isNull() | F.col("timestamp").isNull()).alias("incomplete"))

@@ -91,24 +91,25 @@ def late_arrivals_report(ad_events: DataFrame, web_logs: DataFrame) -> DataFrame
 # ---------------------------------------------------------------- jobs on the raw feed folder
 
 def brand_monthly_overview_job(spark, tables):
-    scored = social_plan.sentiment_scores(social_plan.current_posts(social_plan.posts_from(spark, tables)),
-                                          raw_table(spark, tables, "sentiment_lexicon"))
-    return brand_monthly_overview(ads_plan.ad_events_from(spark, tables), tx_plan.transactions_from(spark, tables), scored)
+    scored = social_plan.scored_posts(spark, tables, ("post_content", "car_make", "timestamp"))
+    return brand_monthly_overview(ads_plan.ad_events_from(spark, tables, ("cost", "car_name")),
+                                  tx_plan.transactions_from(spark, tables, ("car_name", "amount", "transaction_date")), scored)
 
 
 def country_monthly_overview_job(spark, tables):
-    return country_monthly_overview(ads_plan.ad_events_from(spark, tables), tx_plan.transactions_from(spark, tables))
+    return country_monthly_overview(ads_plan.ad_events_from(spark, tables, ("cost", "country")),
+                                    tx_plan.transactions_from(spark, tables, ("country", "amount", "transaction_date")))
 
 
 def checkout_vs_sales_daily_job(spark, tables):
     # Only lines mentioning the checkout path can be checkout requests; the cheap substring test
     # spares the request regex on all other lines.
     lines = raw_table(spark, tables, "web_log_lines").filter(F.col("value").contains("/checkout"))
-    return checkout_vs_sales_daily(web_plan.parse_log_lines(lines), tx_plan.transactions_from(spark, tables))
+    return checkout_vs_sales_daily(web_plan.parse_log_lines(lines), tx_plan.transactions_from(spark, tables, ("transaction_date",)))
 
 
 def late_arrivals_report_job(spark, tables):
-    return late_arrivals_report(ads_plan.ad_events_from(spark, tables),
+    return late_arrivals_report(ads_plan.ad_events_from(spark, tables, ()),
                                 web_plan.web_logs_from(spark, tables, keep=("source_file",)))
 
 

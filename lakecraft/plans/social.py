@@ -33,17 +33,33 @@ SOCIAL_COLUMNS = ("post_id", "timestamp", "action", "age_group", "gender", "loca
                   "post_content", "source_file", "source_row", "likes", "comments", "shares")
 
 
-def clean_social_posts(raw: DataFrame) -> DataFrame:
-    """Flattened, validated posts, one per input row; no shuffle."""
-    flat = flatten_struct(raw, "engagement_metrics", COUNTERS)
-    filled = fill_defaults(flat, {**{f: "unknown" for f in PROFILE_FIELDS}, **{c: 0 for c in COUNTERS}})
-    timed = filled.withColumn("timestamp", parse_post_timestamp("timestamp"))
-    trimmed = normalize_text(timed, trim=PROFILE_FIELDS + ("post_content",))
-    out = trimmed.withColumns({
-        "action": restrict_vocabulary("action", ALLOWED_ACTIONS, "unknown"),
-        **{c: null_above_threshold(c, cap) for c, cap in COUNTER_CAPS.items()},
-    })
-    return out.select(*SOCIAL_COLUMNS)
+def clean_social_posts(raw: DataFrame, columns=None) -> DataFrame:
+    """Flattened, validated posts, one per input row; no shuffle.
+
+    ``columns`` names the output fields a caller needs (``post_id``, ``source_file`` and
+    ``source_row`` are always kept); the others are never read, which keeps long post texts out
+    of later shuffles when a report does not use them.
+    """
+    if columns is not None:
+        wanted = {"post_id", "source_file", "source_row", *columns}
+        if wanted & set(COUNTERS):
+            wanted.add("engagement_metrics")
+        raw = raw.select(*[c for c in raw.columns if c in wanted])
+    present = set(raw.columns)
+    counters = COUNTERS if "engagement_metrics" in present else ()
+    flat = flatten_struct(raw, "engagement_metrics", counters) if counters else raw
+    if columns is not None:
+        flat = flat.drop(*[c for c in counters if c not in columns])
+    present = set(flat.columns)
+    defaults = {**{f: "unknown" for f in PROFILE_FIELDS}, **{c: 0 for c in COUNTERS}}
+    filled = fill_defaults(flat, {c: v for c, v in defaults.items() if c in present})
+    timed = filled.withColumn("timestamp", parse_post_timestamp("timestamp")) if "timestamp" in present else filled
+    trimmed = normalize_text(timed, trim=[c for c in PROFILE_FIELDS + ("post_content",) if c in present])
+    cols = {c: null_above_threshold(c, cap) for c, cap in COUNTER_CAPS.items() if c in present}
+    if "action" in present:
+        cols["action"] = restrict_vocabulary("action", ALLOWED_ACTIONS, "unknown")
+    out = trimmed.withColumns(cols) if cols else trimmed
+    return out.select(*[c for c in SOCIAL_COLUMNS if c in present])
 
 
 def current_posts(posts: DataFrame) -> DataFrame:
@@ -51,8 +67,8 @@ def current_posts(posts: DataFrame) -> DataFrame:
     return dedup_by_key(posts, ["post_id"], ["source_file", "source_row"], latest=True)
 
 
-def posts_from(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_social_posts(raw_table(spark, tables, "social_feed"))
+def posts_from(spark: SparkSession, tables: str, columns=None) -> DataFrame:
+    return clean_social_posts(raw_table(spark, tables, "social_feed"), columns)
 
 
 def publish_social_posts_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -209,48 +225,50 @@ LATEST_POST_COLUMNS = ("post_id", "timestamp", "action", "car_make", "likes", "c
 
 
 def latest_post_engagement_job(spark, tables):
-    incoming = latest_post_engagement(posts_from(spark, tables), raw_table(spark, tables, "landing_files"))
+    posts = posts_from(spark, tables, ("timestamp", "action", "car_make") + COUNTERS)
+    incoming = latest_post_engagement(posts, raw_table(spark, tables, "landing_files"))
     return merge_post_engagement(spark, incoming).select(*LATEST_POST_COLUMNS)
 
 
 def word_frequencies_job(spark, tables):
-    return word_frequencies(current_posts(posts_from(spark, tables)), raw_table(spark, tables, "stop_words"))
+    return word_frequencies(current_posts(posts_from(spark, tables, ("post_content",))), raw_table(spark, tables, "stop_words"))
 
 
-def _scored(spark, tables):
-    return sentiment_scores(current_posts(posts_from(spark, tables)), raw_table(spark, tables, "sentiment_lexicon"))
+def scored_posts(spark, tables, columns=("post_content", "car_make", "location", "timestamp")):
+    posts = current_posts(posts_from(spark, tables, columns))
+    return sentiment_scores(posts, raw_table(spark, tables, "sentiment_lexicon"))
 
 
 def post_sentiment_scores_job(spark, tables):
-    return _scored(spark, tables).select("post_id", "car_make", "score", "label")
+    return scored_posts(spark, tables, ("post_content", "car_make")).select("post_id", "car_make", "score", "label")
 
 
 def sentiment_trend_job(spark, tables):
-    return sentiment_trend(_scored(spark, tables))
+    return sentiment_trend(scored_posts(spark, tables, ("post_content", "car_make", "timestamp")))
 
 
 def sentiment_by_location_job(spark, tables):
-    return sentiment_by_location(_scored(spark, tables))
+    return sentiment_by_location(scored_posts(spark, tables, ("post_content", "location")))
 
 
 def engagement_by_brand_job(spark, tables):
-    return engagement_by_brand(current_posts(posts_from(spark, tables)))
+    return engagement_by_brand(current_posts(posts_from(spark, tables, ("car_make",) + COUNTERS)))
 
 
 def action_mix_daily_job(spark, tables):
-    return action_mix_daily(posts_from(spark, tables))
+    return action_mix_daily(posts_from(spark, tables, ("timestamp", "action")))
 
 
 def demographic_engagement_job(spark, tables):
-    return demographic_engagement(current_posts(posts_from(spark, tables)))
+    return demographic_engagement(current_posts(posts_from(spark, tables, ("age_group", "gender") + COUNTERS)))
 
 
 def top_posts_per_brand_job(spark, tables):
-    return top_posts_per_brand(current_posts(posts_from(spark, tables)))
+    return top_posts_per_brand(current_posts(posts_from(spark, tables, ("car_make",) + COUNTERS)))
 
 
 def hashtag_counts_job(spark, tables):
-    return hashtag_counts(current_posts(posts_from(spark, tables)))
+    return hashtag_counts(current_posts(posts_from(spark, tables, ("post_content",))))
 
 
 def capped_engagement_report_job(spark, tables):

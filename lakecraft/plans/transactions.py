@@ -36,29 +36,38 @@ SALES_COLUMNS = ("transaction_id", "first_name", "last_name", "car_name", "car_m
 
 def validate_sales_fields(raw: DataFrame, max_year: int = LAST_MODEL_YEAR) -> DataFrame:
     """Fill defaults, make ``amount`` a range-checked float and ``car_model_year`` a range-checked int."""
-    filled = fill_defaults(raw, SALES_DEFAULTS)
-    amount = F.col("amount").cast("float")
-    return filled.withColumns({
-        "amount": null_outside_range(amount, *AMOUNT_RANGE),
-        "car_model_year": null_outside_range(truncate_to_int("car_model_year"), FIRST_MODEL_YEAR, max_year),
-    })
+    filled = fill_defaults(raw, {c: v for c, v in SALES_DEFAULTS.items() if c in raw.columns})
+    cols = {}
+    if "amount" in raw.columns:
+        cols["amount"] = null_outside_range(F.col("amount").cast("float"), *AMOUNT_RANGE)
+    if "car_model_year" in raw.columns:
+        cols["car_model_year"] = null_outside_range(truncate_to_int("car_model_year"), FIRST_MODEL_YEAR, max_year)
+    return filled.withColumns(cols) if cols else filled
 
 
 def finish_sales_rows(df: DataFrame) -> DataFrame:
     """Parse the sale date and trim the text fields."""
-    out = df.withColumn("transaction_date", parse_sales_date("transaction_date"))
-    return normalize_text(out, trim=SALES_TRIMMED).select(*SALES_COLUMNS)
+    out = df.withColumn("transaction_date", parse_sales_date("transaction_date")) if "transaction_date" in df.columns else df
+    out = normalize_text(out, trim=[c for c in SALES_TRIMMED if c in out.columns])
+    return out.select(*[c for c in SALES_COLUMNS if c in out.columns])
 
 
-def clean_transactions(raw: DataFrame, max_year: int = LAST_MODEL_YEAR) -> DataFrame:
-    """One validated row per sale; all NULL ids count as one key; the latest extract's row wins."""
+def clean_transactions(raw: DataFrame, max_year: int = LAST_MODEL_YEAR, columns=None) -> DataFrame:
+    """One validated row per sale; all NULL ids count as one key; the latest extract's row wins.
+
+    ``columns`` names the fields a caller needs; the others are dropped before the
+    deduplication shuffle (the id and ordering columns are always kept).
+    """
+    if columns is not None:
+        wanted = {"transaction_id", "source_file", "source_row", *columns}
+        raw = raw.select(*[c for c in raw.columns if c in wanted])
     valid = validate_sales_fields(raw, max_year)
     latest = dedup_by_key(valid, ["transaction_id"], ["source_file", "source_row"], latest=True)
     return finish_sales_rows(latest)
 
 
-def transactions_from(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_transactions(raw_table(spark, tables, "car_transactions"))
+def transactions_from(spark: SparkSession, tables: str, columns=None) -> DataFrame:
+    return clean_transactions(raw_table(spark, tables, "car_transactions"), columns=columns)
 
 
 def publish_transactions_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -207,43 +216,43 @@ def quarantine_transactions(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs on the raw feed folder
 
 def sales_trend_monthly_job(spark, tables):
-    return sales_trend(transactions_from(spark, tables), "month")
+    return sales_trend(transactions_from(spark, tables, ("amount", "transaction_date")), "month")
 
 
 def sales_trend_daily_job(spark, tables):
-    return sales_trend(transactions_from(spark, tables), "day")
+    return sales_trend(transactions_from(spark, tables, ("amount", "transaction_date")), "day")
 
 
 def sales_by_country_month_job(spark, tables):
-    return sales_by_country_month(transactions_from(spark, tables))
+    return sales_by_country_month(transactions_from(spark, tables, ("country", "amount", "transaction_date")))
 
 
 def top_car_models_job(spark, tables):
-    return top_car_models(transactions_from(spark, tables))
+    return top_car_models(transactions_from(spark, tables, ("car_name", "car_model", "amount")))
 
 
 def payment_method_mix_job(spark, tables):
-    return payment_method_mix(transactions_from(spark, tables))
+    return payment_method_mix(transactions_from(spark, tables, ("payment_method", "amount")))
 
 
 def status_mix_monthly_job(spark, tables):
-    return status_mix_monthly(transactions_from(spark, tables))
+    return status_mix_monthly(transactions_from(spark, tables, ("transaction_status", "transaction_date")))
 
 
 def model_year_distribution_job(spark, tables):
-    return model_year_distribution(transactions_from(spark, tables))
+    return model_year_distribution(transactions_from(spark, tables, ("car_model_year", "amount")))
 
 
 def amount_median_by_country_job(spark, tables):
-    return amount_median_by_country(transactions_from(spark, tables))
+    return amount_median_by_country(transactions_from(spark, tables, ("country", "amount")))
 
 
 def amount_quantiles_approx_job(spark, tables):
-    return amount_quantiles_approx(transactions_from(spark, tables))
+    return amount_quantiles_approx(transactions_from(spark, tables, ("amount", "transaction_date")))
 
 
 def sales_by_make_month_job(spark, tables):
-    return sales_by_make_month(transactions_from(spark, tables))
+    return sales_by_make_month(transactions_from(spark, tables, ("car_name", "amount", "transaction_date")))
 
 
 def duplicate_transactions_report_job(spark, tables):
