@@ -2,7 +2,7 @@
 
 The table is an append-only history: each load appends the extract's validated rows (one per
 ``transaction_id``, NULL ids rejected) under its own ``load_id`` partition, and only then records
-itself in a small loads log. Reading takes, per ``transaction_id``, the row of the latest
+itself in a small loads log. Extracts pending together are applied in one Spark job. Reading takes, per ``transaction_id``, the row of the latest
 committed load, so the latest extract wins, rows are never deleted, and a load that crashed
 before its log entry is simply not visible and is applied again on restart. Reading "as of" a
 time uses only the loads that arrived by then, so older states stay reproducible whatever came
@@ -23,6 +23,7 @@ from lakecraft.plans.social import file_first_arrivals
 from lakecraft.plans.sqlref import with_ctes
 from lakecraft.plans.transactions import SALES_COLUMNS, clean_transactions, clean_transactions_sql
 from lakecraft.sources.files import raw_table
+from lakecraft.session import maybe_broadcast
 from lakecraft.streaming.versioned import path_exists
 
 LOADS_SCHEMA = "load_seq bigint, load_id string, file_name string, arrived_at timestamp"
@@ -46,15 +47,24 @@ class SalesHistory:
     def applied_files(self) -> set[str]:
         return {r["file_name"] for r in self.committed().select("file_name").distinct().collect()}
 
-    def apply(self, extract: DataFrame, file_name: str, arrived_at, load_seq: int) -> int:
-        """Append one extract as load ``load_seq`` and commit it; returns the rows it holds."""
-        load_id = f"{load_seq:08d}-{uuid.uuid4().hex[:12]}"
-        rows = clean_transactions(extract.filter(F.col("transaction_id").isNotNull()))
-        tagged = rows.withColumns({"load_seq": F.lit(load_seq).cast("bigint"), "load_id": F.lit(load_id)})
-        obs = Observation(f"load_{load_id}")
-        tagged.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("load_id").parquet(self.history)
-        entry = self.spark.createDataFrame([(load_seq, load_id, file_name, arrived_at)], LOADS_SCHEMA)
-        entry.write.mode("append").parquet(self.loads)
+    def apply(self, raw: DataFrame, pending: list[tuple[str, object, int]]) -> int:
+        """Append the extracts ``pending`` ((file name, arrival, load number)) in one job, then commit them.
+
+        Each extract is deduplicated on its own and lands in its own ``load_id`` partition; the
+        loads log entries are written together afterwards, so a crash before that leaves only
+        invisible partitions, which the next run re-applies under new ids.
+        """
+        if not pending:
+            return 0
+        loads = [(seq, f"{seq:08d}-{uuid.uuid4().hex[:12]}", name, arrived) for name, arrived, seq in pending]
+        log = self.spark.createDataFrame(loads, LOADS_SCHEMA)
+        # One row per pending extract joins the extract's rows to its load number and id.
+        extracts = raw.filter(F.col("transaction_id").isNotNull()).join(
+            maybe_broadcast(log.select(F.col("file_name").alias("source_file"), "load_seq", "load_id")), "source_file")
+        rows = clean_transactions(extracts, per=("load_seq", "load_id"))
+        obs = Observation(f"loads_{loads[0][1]}")
+        rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("load_id").parquet(self.history)
+        log.write.mode("append").parquet(self.loads)
         return int(obs.get["n"])
 
     def read(self, as_of: str | None = None) -> DataFrame:
@@ -86,16 +96,17 @@ def sales_extracts(landing: DataFrame, pattern: str = r"^sales-.*\.db$") -> list
     return [(r["file_name"], r["first_arrival"]) for r in firsts.orderBy("first_arrival", "file_name").collect()]
 
 
-def upsert_extracts(history: SalesHistory, raw: DataFrame, extracts: list[tuple[str, object]]) -> None:
-    """Apply every extract not yet committed, in the given order."""
+def upsert_extracts(history: SalesHistory, raw: DataFrame, extracts: list[tuple[str, object]]) -> int:
+    """Apply every extract not yet committed, numbered in the given order; returns the rows appended."""
     done = history.applied_files()
     seq = history.committed().agg(F.max("load_seq").alias("m")).collect()[0]["m"] or 0
+    pending = []
     for file_name, arrived_at in extracts:
-        if file_name in done:
-            continue
-        seq += 1
-        history.apply(raw.filter(F.col("source_file") == file_name), file_name, arrived_at, seq)
-        done.add(file_name)
+        if file_name not in done:
+            seq += 1
+            pending.append((file_name, arrived_at, seq))
+            done.add(file_name)
+    return history.apply(raw, pending)
 
 
 def _history_for(spark: SparkSession, tables: str) -> SalesHistory:

@@ -45,25 +45,27 @@ def validate_sales_fields(raw: DataFrame, max_year: int = LAST_MODEL_YEAR) -> Da
     return filled.withColumns(cols) if cols else filled
 
 
-def finish_sales_rows(df: DataFrame) -> DataFrame:
-    """Parse the sale date and trim the text fields."""
+def finish_sales_rows(df: DataFrame, keep=()) -> DataFrame:
+    """Parse the sale date and trim the text fields; ``keep`` names extra columns kept at the end."""
     out = df.withColumn("transaction_date", parse_sales_date("transaction_date")) if "transaction_date" in df.columns else df
     out = normalize_text(out, trim=[c for c in SALES_TRIMMED if c in out.columns])
-    return out.select(*[c for c in SALES_COLUMNS if c in out.columns])
+    return out.select(*[c for c in SALES_COLUMNS if c in out.columns], *keep)
 
 
-def clean_transactions(raw: DataFrame, max_year: int = LAST_MODEL_YEAR, columns=None) -> DataFrame:
+def clean_transactions(raw: DataFrame, max_year: int = LAST_MODEL_YEAR, columns=None, per=()) -> DataFrame:
     """One validated row per sale; all NULL ids count as one key; the latest extract's row wins.
 
     ``columns`` names the fields a caller needs; the others are dropped before the
-    deduplication shuffle (the id and ordering columns are always kept).
+    deduplication shuffle (the id and ordering columns are always kept). ``per`` names extra
+    key columns, such as a load id, within which ids are deduplicated; they are kept at the end.
     """
+    per = list(per)
     if columns is not None:
-        wanted = {"transaction_id", "source_file", "source_row", *columns}
+        wanted = {"transaction_id", "source_file", "source_row", *columns, *per}
         raw = raw.select(*[c for c in raw.columns if c in wanted])
     valid = validate_sales_fields(raw, max_year)
-    latest = dedup_by_key(valid, ["transaction_id"], ["source_file", "source_row"], latest=True)
-    return finish_sales_rows(latest)
+    latest = dedup_by_key(valid, [*per, "transaction_id"], ["source_file", "source_row"], latest=True)
+    return finish_sales_rows(latest, keep=per)
 
 
 def transactions_from(spark: SparkSession, tables: str, columns=None) -> DataFrame:
