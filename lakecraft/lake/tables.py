@@ -79,6 +79,10 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fm
     spark = df.sparkSession
     path = new_version_path(spark, name, root)
     obs = Observation("published")
+    if partition_by:
+        # Group rows by partition value before writing, so each partition gets a few large files
+        # instead of one small file per task; adaptive execution splits a hot value's rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -24,6 +24,9 @@ from lakecraft.sources.files import raw_table
 LOG_LINE_REGEX = (r'(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) - IP: (\S+) - Action: (\S+) - Endpoint: (\S+)'
                   r' - Status: (\d{3}) - User-Agent: "(.*)"')
 LOG_FIELDS = ("_time_text", "ip", "action", "endpoint", "status", "user_agent")
+# The same match over the whole line: a lazy prefix reaches the leftmost match and the rest of the
+# line follows it, so one replacement rewrites a request line to its six fields.
+_WHOLE_LINE_REGEX = r"(?s:.*?)" + LOG_LINE_REGEX + r"(?s:.*)"
 # Status classes: [lo, hi) ranges and their labels; anything else is 'Other'.
 STATUS_CLASSES = ((200, 300, "Success"), (400, 500, "Client Error"), (500, 600, "Server Error"))
 WEB_COLUMNS = ("timestamp", "ip", "action", "endpoint", "status", "user_agent", "platform", "os_device",
@@ -35,12 +38,26 @@ def is_request_line(col: str = "value"):
     return F.col(col).rlike(LOG_LINE_REGEX)
 
 
+def request_fields(col: str = "value") -> dict[str, F.Column]:
+    """The six request fields of a line that has the request shape, from one regex evaluation.
+
+    The line is rewritten to ``date time ip action endpoint status agent``: only the time holds a
+    space among the first five fields (the others are runs of non-space characters), so a split
+    on spaces limited to seven parts gives every field, the agent keeping its own spaces.
+    """
+    parts = F.split(F.regexp_replace(F.col(col), _WHOLE_LINE_REGEX, "$1 $2 $3 $4 $5 $6"), " ", 7)
+    return {
+        "_time_text": F.concat(parts[0], F.lit(" "), parts[1]),
+        "ip": parts[2], "action": parts[3], "endpoint": parts[4], "status": parts[5], "user_agent": parts[6],
+    }
+
+
 def parse_log_lines(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed requests from raw lines; lines without the request shape are dropped.
 
     ``keep`` names raw columns (such as ``source_file``) to carry after the request columns.
     """
-    fields = {name: F.regexp_extract(F.col(col), LOG_LINE_REGEX, i + 1) for i, name in enumerate(LOG_FIELDS)}
+    fields = request_fields(col)
     parsed = lines.filter(is_request_line(col)).select(*[e.alias(n) for n, e in fields.items()], *keep)
     ts = to_utc_timestamp_strict(F.col("_time_text"), LOG_TIME_PATTERN)
     typed = parsed.withColumns({
@@ -179,7 +196,7 @@ def ip_session_summary(web: DataFrame) -> DataFrame:
 
 def web_log_quality_report(lines: DataFrame) -> DataFrame:
     """Problem lines of the raw log, one row per rule."""
-    fields = {name: F.regexp_extract(F.col("value"), LOG_LINE_REGEX, i + 1) for i, name in enumerate(LOG_FIELDS)}
+    fields = request_fields("value")
     kept = is_request_line("value")
     ts = to_utc_timestamp_strict(fields["_time_text"], LOG_TIME_PATTERN)
     status = fields["status"].try_cast("int")
@@ -195,7 +212,7 @@ def web_log_quality_report(lines: DataFrame) -> DataFrame:
 
 def quarantine_log_lines(lines: DataFrame) -> DataFrame:
     """Raw lines that parsing drops (``malformed``) or cannot date (``bad_timestamp``)."""
-    ts = to_utc_timestamp_strict(F.regexp_extract(F.col("value"), LOG_LINE_REGEX, 1), LOG_TIME_PATTERN)
+    ts = to_utc_timestamp_strict(request_fields("value")["_time_text"], LOG_TIME_PATTERN)
     reason = F.when(~is_request_line("value"), F.lit("malformed")).when(ts.isNull(), F.lit("bad_timestamp"))
     return lines.select("source_file", "source_row", "value", reason.alias("reason")).filter(F.col("reason").isNotNull())
 

@@ -81,7 +81,7 @@ class AdEventStream:
             days = [r["event_date"] for r in clean.select("event_date").distinct().collect()]
             obs = Observation(f"ad_batch_{batch_id}")
             new_rows = self._unseen(spark, clean, days).observe(obs, F.count(F.lit(1)).alias("n"))
-            new_rows.write.mode("append").partitionBy("event_date").parquet(self.paths.events)
+            new_rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(self.paths.events)
             self._refresh_hours(spark, clean, days, batch_id)
             self._record_progress(spark, clean, batch_id, int(obs.get["n"]))
         finally:

@@ -50,7 +50,8 @@ class WebLogStream:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         lines = reader.load(self.paths.landing)
-        parsed = parse_log_lines(lines)
+        # Rows are grouped by request date so each batch writes few files per date partition.
+        parsed = parse_log_lines(lines).repartition("date")
         query = (parsed.writeStream.format("parquet").option("path", self.paths.requests).partitionBy("date")
                  .option("checkpointLocation", f"{self.paths.checkpoint}/requests")
                  .trigger(availableNow=True).start())
