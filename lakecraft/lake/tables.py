@@ -87,12 +87,22 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fm
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    rows = int(obs.get["rows"])
+    rows = written_rows(spark, obs, "rows", path, df.schema, fmt)
     if rows > 0:
         register_table(spark, name, path, fmt, partition_by, df.schema)
     return rows
 
 
+def written_rows(spark: SparkSession, obs: Observation, metric: str, path: str, schema: StructType,
+                 fmt: str = "parquet") -> int:
+    """Rows a write produced: from its observation, or, when an empty plan skipped the metric,
+    from the written files (for Parquet a count reads only file footers)."""
+    try:
+        return int(obs.get[metric])
+    except Exception:
+        return spark.read.schema(schema).format(fmt).load(path).count()
+
+
 def guarded_write(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
                   root: str | None = None) -> dict:
     """Publish ``df`` as ``name`` and report ``{status, rows, error}`` instead of raising.

@@ -11,6 +11,7 @@ later. Every read is one partial aggregation over the committed partitions.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,7 +66,12 @@ class SalesHistory:
         obs = Observation(f"loads_{loads[0][1]}")
         rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("load_id").parquet(self.history)
         log.write.mode("append").parquet(self.loads)
-        return int(obs.get["n"])
+        try:
+            return int(obs.get["n"])
+        except Exception:
+            # An empty plan may skip the metric; count the new loads' committed rows instead.
+            ids = [load_id for _, load_id, _, _ in loads]
+            return self.spark.read.parquet(self.history).filter(F.col("load_id").isin(ids)).count()
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table after every committed load (arrived at or before ``as_of``, UTC text, when given)."""
@@ -110,7 +116,9 @@ def upsert_extracts(history: SalesHistory, raw: DataFrame, extracts: list[tuple[
 
 
 def _history_for(spark: SparkSession, tables: str) -> SalesHistory:
-    history = SalesHistory(spark, table_root(spark, "lake.transactions_merged"))
+    # One merged table per landing source: extracts are identified by file name within a source.
+    source = hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    history = SalesHistory(spark, table_root(spark, f"lake.transactions_merged_{source}"))
     upsert_extracts(history, raw_table(spark, tables, "car_transactions"),
                     sales_extracts(raw_table(spark, tables, "landing_files")))
     return history

@@ -46,9 +46,15 @@ def request_fields(col: str = "value") -> dict[str, F.Column]:
     on spaces limited to seven parts gives every field, the agent keeping its own spaces.
     """
     parts = F.split(F.regexp_replace(F.col(col), _WHOLE_LINE_REGEX, "$1 $2 $3 $4 $5 $6"), " ", 7)
+
+    def part(i: int):
+        # ``get`` is NULL past the end, so lines without the shape (which callers filter out or
+        # guard) never raise an index error.
+        return F.get(parts, i)
+
     return {
-        "_time_text": F.concat(parts[0], F.lit(" "), parts[1]),
-        "ip": parts[2], "action": parts[3], "endpoint": parts[4], "status": parts[5], "user_agent": parts[6],
+        "_time_text": F.concat(part(0), F.lit(" "), part(1)),
+        "ip": part(2), "action": part(3), "endpoint": part(4), "status": part(5), "user_agent": part(6),
     }
 
 

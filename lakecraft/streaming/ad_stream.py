@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.functions.timestamps import utc_date, utc_hour_start
@@ -79,11 +79,12 @@ class AdEventStream:
         clean = finish_ad_rows(first).withColumn("event_date", utc_date("timestamp")).persist()
         try:
             days = [r["event_date"] for r in clean.select("event_date").distinct().collect()]
-            obs = Observation(f"ad_batch_{batch_id}")
-            new_rows = self._unseen(spark, clean, days).observe(obs, F.count(F.lit(1)).alias("n"))
+            new_rows = self._unseen(spark, clean, days).persist()
+            appended = new_rows.count()
             new_rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(self.paths.events)
+            new_rows.unpersist()
             self._refresh_hours(spark, clean, days, batch_id)
-            self._record_progress(spark, clean, batch_id, int(obs.get["n"]))
+            self._record_progress(spark, clean, batch_id, appended)
         finally:
             clean.unpersist()
 
