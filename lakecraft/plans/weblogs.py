@@ -147,10 +147,11 @@ def heavy_ip_report(web: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.count_distinct(url_path("endpoint")).alias("distinct_paths"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
         _errors("Client Error").alias("client_errors"))
+    # The total is a plain count of request lines: with column pruning its scan runs only the
+    # line filter, no field extraction and no shuffle. It is one row, joined to the k report rows.
     total = web.agg(F.count(F.lit(1)).alias("_all"))
     order = [F.col("requests").desc(), F.col("ip").asc()]
     top = per.orderBy(*order).limit(k)
-    # ``total`` is a single row, joined to the k report rows.
     ranked = top.join(F.broadcast(total), how="inner")
     return ranked.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "ip", "requests",
                          safe_ratio("requests", "_all").alias("share"), "distinct_paths", "first_seen", "last_seen",
