@@ -216,3 +216,8 @@ def catalog_listing(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) ->
     """Catalogs, namespaces and the tables of ``namespace``; the session's current namespace is left alone."""
     return {"catalogs": spark.sql("SHOW CATALOGS"), "namespaces": spark.sql("SHOW NAMESPACES"),
             "tables": spark.sql(f"SHOW TABLES IN {_quote_ident(namespace)}")}
+
+
+def sql_query(spark: SparkSession, sql: str) -> DataFrame:
+    """Ad hoc SQL over lake tables, for example ``SELECT car_name, country FROM lake.ad_events``."""
+    return spark.sql(sql)
