@@ -5,8 +5,6 @@ Nothing here creates or stops a session; every function takes the caller's.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +31,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def fresh_subdir(root: str, prefix: str) -> str:
-    """A new, unique folder name below ``root`` for one run."""
-    return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
-
-
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
