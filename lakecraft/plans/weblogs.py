@@ -24,9 +24,6 @@ from lakecraft.sources.files import raw_table
 LOG_LINE_REGEX = (r'(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) - IP: (\S+) - Action: (\S+) - Endpoint: (\S+)'
                   r' - Status: (\d{3}) - User-Agent: "(.*)"')
 LOG_FIELDS = ("_time_text", "ip", "action", "endpoint", "status", "user_agent")
-# The same match over the whole line: a lazy prefix reaches the leftmost match and the rest of the
-# line follows it, so one replacement rewrites a request line to its six fields.
-_WHOLE_LINE_REGEX = r"(?s:.*?)" + LOG_LINE_REGEX + r"(?s:.*)"
 # Status classes: [lo, hi) ranges and their labels; anything else is 'Other'.
 STATUS_CLASSES = ((200, 300, "Success"), (400, 500, "Client Error"), (500, 600, "Server Error"))
 WEB_COLUMNS = ("timestamp", "ip", "action", "endpoint", "status", "user_agent", "platform", "os_device",
@@ -39,23 +36,12 @@ def is_request_line(col: str = "value"):
 
 
 def request_fields(col: str = "value") -> dict[str, F.Column]:
-    """The six request fields of a line that has the request shape, from one regex evaluation.
+    """The six request fields of a line, one ``regexp_extract`` each.
 
-    The line is rewritten to ``date time ip action endpoint status agent``: only the time holds a
-    space among the first five fields (the others are runs of non-space characters), so a split
-    on spaces limited to seven parts gives every field, the agent keeping its own spaces.
+    One extraction per field lets Catalyst drop the fields a query does not use, so a report on
+    request times evaluates only the time group; lines without the shape give empty strings.
     """
-    parts = F.split(F.regexp_replace(F.col(col), _WHOLE_LINE_REGEX, "$1 $2 $3 $4 $5 $6"), " ", 7)
-
-    def part(i: int):
-        # ``get`` is NULL past the end, so lines without the shape (which callers filter out or
-        # guard) never raise an index error.
-        return F.get(parts, i)
-
-    return {
-        "_time_text": F.concat(part(0), F.lit(" "), part(1)),
-        "ip": part(2), "action": part(3), "endpoint": part(4), "status": part(5), "user_agent": part(6),
-    }
+    return {name: F.regexp_extract(F.col(col), LOG_LINE_REGEX, i + 1) for i, name in enumerate(LOG_FIELDS)}
 
 
 def parse_log_lines(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
