@@ -76,6 +76,24 @@ def checkout_vs_sales_daily(web_logs: DataFrame, transactions: DataFrame) -> Dat
                                                                  F.when(F.col("checkout_success") != 0, F.col("checkout_success"))))
 
 
+def make_daily_conversions_vs_sales(ad_events: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per car make and UTC day: ad conversions next to recorded sales of that make.
+
+    Makes are ad ``car_name`` trimmed of U+0020 spaces and sales ``car_name`` as cleaned; rows with
+    a NULL make or day are left out. sales_per_conversion is NULL when there was no conversion.
+    """
+    conv = (ad_events.select(trim_spaces("car_name").alias("make"), utc_date("timestamp").alias("day"), "conversion")
+            .groupBy("make", "day").agg(F.sum("conversion").cast("bigint").alias("conversions")))
+    sales = (transactions.select(F.col("car_name").alias("make"), F.col("transaction_date").alias("day"))
+             .groupBy("make", "day").agg(F.count(F.lit(1)).alias("sales")))
+    keep = F.col("make").isNotNull() & F.col("day").isNotNull()
+    out = conv.filter(keep).join(sales.filter(keep), ["make", "day"], "full_outer")
+    filled = out.select("make", "day", F.coalesce("conversions", F.lit(0)).cast("bigint").alias("conversions"),
+                        F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"))
+    return filled.withColumn("sales_per_conversion", F.try_divide(F.col("sales").cast("double"),
+                                                                   F.when(F.col("conversions") != 0, F.col("conversions"))))
+
+
 def late_arrivals_report(ad_events: DataFrame, web_logs: DataFrame) -> DataFrame:
     """Per dataset and event day: rows, rows that came in a file dated after that day, and the worst delay."""
     both = (ad_events.select(F.lit("ads").alias("dataset"), "timestamp", "source_file")
@@ -108,6 +126,11 @@ def checkout_vs_sales_daily_job(spark, tables):
     return checkout_vs_sales_daily(web_plan.parse_log_lines(lines), tx_plan.transactions_from(spark, tables, ("transaction_date",)))
 
 
+def make_daily_conversions_vs_sales_job(spark, tables):
+    return make_daily_conversions_vs_sales(ads_plan.ad_events_from(spark, tables, ("car_name",)),
+                                           tx_plan.transactions_from(spark, tables, ("car_name", "transaction_date")))
+
+
 def late_arrivals_report_job(spark, tables):
     return late_arrivals_report(ads_plan.ad_events_from(spark, tables, ()),
                                 web_plan.web_logs_from(spark, tables, keep=("source_file",)))
@@ -172,3 +195,14 @@ FROM (SELECT dataset, CAST(timestamp AS DATE) AS event_date,
       WHERE timestamp IS NOT NULL) d
 GROUP BY 1, 2
 """, ad_events=ads_plan.CLEAN_AD_EVENTS_SQL, web_logs=web_plan.CLEAN_WEB_LOGS_WITH_FILE_SQL)
+
+MAKE_DAILY_CONVERSIONS_VS_SALES_SQL = with_ctes("""
+SELECT COALESCE(c.make, s.make) AS make, COALESCE(c.day, s.day) AS day, CAST(COALESCE(c.conversions, 0) AS BIGINT) AS conversions,
+       CAST(COALESCE(s.sales, 0) AS BIGINT) AS sales,
+       CAST(COALESCE(s.sales, 0) AS DOUBLE) / NULLIF(COALESCE(c.conversions, 0), 0) AS sales_per_conversion
+FROM (SELECT trim(car_name, ' ') AS make, CAST(timestamp AS DATE) AS day, SUM(conversion) AS conversions
+      FROM ad_events GROUP BY 1, 2 HAVING make IS NOT NULL AND day IS NOT NULL) c
+FULL OUTER JOIN (SELECT car_name AS make, transaction_date AS day, COUNT(*) AS sales FROM transactions
+                 GROUP BY 1, 2 HAVING make IS NOT NULL AND day IS NOT NULL) s
+  ON c.make = s.make AND c.day = s.day
+""", **_ALL)

@@ -160,6 +160,18 @@ def sales_by_make_month(tx: DataFrame) -> DataFrame:
     return per.withColumn("month_rank", F.rank().over(w).cast("int"))
 
 
+def repeat_buyers(tx: DataFrame) -> DataFrame:
+    """Buyers (first and last name as cleaned, both present) with two or more sales.
+
+    One row per buyer: sales, makes (distinct non-NULL car names) and revenue (exact cents).
+    """
+    return (tx.filter(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
+            .groupBy("first_name", "last_name")
+            .agg(F.count(F.lit(1)).alias("sales"), F.count_distinct("car_name").alias("makes"),
+                 exact_money_sum("amount").alias("revenue"))
+            .filter(F.col("sales") >= 2))
+
+
 def duplicate_transactions_report(raw: DataFrame) -> DataFrame:
     """Ids sent in two or more raw rows: copies, distinct versions, files, first and last file."""
     content = [c for c in raw.columns if c not in ("source_file", "source_row")]
@@ -257,6 +269,10 @@ def sales_by_make_month_job(spark, tables):
     return sales_by_make_month(transactions_from(spark, tables, ("car_name", "amount", "transaction_date")))
 
 
+def repeat_buyers_job(spark, tables):
+    return repeat_buyers(transactions_from(spark, tables, ("first_name", "last_name", "car_name", "amount")))
+
+
 def duplicate_transactions_report_job(spark, tables):
     return duplicate_transactions_report(raw_table(spark, tables, "car_transactions"))
 
@@ -417,3 +433,10 @@ SELECT source_file, source_row, transaction_id, reasons FROM (
   FROM car_transactions
 ) q WHERE len(reasons) > 0
 """
+
+REPEAT_BUYERS_SQL = with_ctes(f"""
+SELECT first_name, last_name, CAST(COUNT(*) AS BIGINT) AS sales, CAST(COUNT(DISTINCT car_name) AS BIGINT) AS makes,
+       {REVENUE_SQL} AS revenue
+FROM transactions WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+GROUP BY 1, 2 HAVING COUNT(*) >= 2
+""", transactions=CLEAN_TRANSACTIONS_SQL)

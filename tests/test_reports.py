@@ -23,6 +23,7 @@ CASES = [
     (overview.country_monthly_overview_job, overview.COUNTRY_MONTHLY_OVERVIEW_SQL),
     (overview.checkout_vs_sales_daily_job, overview.CHECKOUT_VS_SALES_DAILY_SQL),
     (overview.late_arrivals_report_job, overview.LATE_ARRIVALS_REPORT_SQL),
+    (overview.make_daily_conversions_vs_sales_job, overview.MAKE_DAILY_CONVERSIONS_VS_SALES_SQL),
 ]
 
 
@@ -34,3 +35,17 @@ def test_report_matches_reference(spark, sf001, job, sql):
 def test_redelivered_files_matches_reference(spark, sf001):
     # The small tables may hold no re-delivered file; the comparison still checks the result.
     assert_same_rows(landing.redelivered_files_job(spark, sf001), landing.REDELIVERED_FILES_SQL, sf001)
+
+
+def test_repeat_buyers_matches_reference(spark, sf001):
+    # The small tables may hold no repeat buyer; the comparison still checks the result.
+    assert_same_rows(tx.repeat_buyers_job(spark, sf001), tx.REPEAT_BUYERS_SQL, sf001)
+
+
+def test_repeat_buyers_on_made_up_sales(spark):
+    # Made-up sales: Ann Lee buys twice (two makes), Bo Kim once, a nameless buyer twice.
+    rows = [(1, "Ann", "Lee", "Norvik", 100.005), (2, "Ann", "Lee", "Lumio", 50.0), (3, "Bo", "Kim", "Norvik", 10.0),
+            (4, None, "Lee", "Norvik", 1.0), (5, None, "Lee", "Norvik", 1.0)]
+    df = spark.createDataFrame(rows, "transaction_id bigint, first_name string, last_name string, car_name string, amount double")
+    out = [tuple(r) for r in tx.repeat_buyers(df.withColumn("amount", df["amount"].cast("float"))).collect()]
+    assert out == [("Ann", "Lee", 2, 2, 150.0)]
