@@ -128,7 +128,7 @@ def _read_and_count(spark, paths, ext, schema, sqlite_table):
     """
     try:
         df = read_files(spark, paths, ext, schema, sqlite_table).withColumn("_name", F.substring_index("_file", "/", -1))
-        found = {r["_name"]: r["n"] for r in df.groupBy("_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        found = {r["_name"]: r["n"] for r in df.groupBy("_name").agg(*_counting(df)).collect()}
         counts = {_name(p): found.get(_name(p), 0) for p in paths}
         raw = df.drop("_name") if any(counts.values()) else None
         return counts, raw, {}
@@ -137,7 +137,7 @@ def _read_and_count(spark, paths, ext, schema, sqlite_table):
         for p in paths:
             try:
                 one = read_files(spark, [p], ext, schema, sqlite_table)
-                counts[_name(p)] = one.count()
+                counts[_name(p)] = one.agg(*_counting(one)).collect()[0]["n"]
                 if counts[_name(p)] > 0:
                     frames.append(one)
             except Exception as exc:
@@ -146,3 +146,10 @@ def _read_and_count(spark, paths, ext, schema, sqlite_table):
         for f in frames:
             raw = f if raw is None else raw.unionByName(f)
         return counts, raw, errors
+
+
+def _counting(df: DataFrame) -> list:
+    """Row count, plus a hash over every data column so the reader parses (and, in strict mode,
+    rejects) every field; a count alone would let the parser skip the fields."""
+    data = [F.col(c) for c in df.columns if not c.startswith("_")]
+    return [F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*data)).alias("_parsed")]

@@ -99,3 +99,18 @@ def test_ingest_reports_every_file(spark):
     assert report["notes-20240101.md"]["status"] == "unsupported" and report["notes-20240101.md"]["dataset"] is None
     row = spark.table("ingest_check.ad_events").first()
     assert (row["cost"], row["country"], row["click"]) == (0.0, "", 1)
+
+
+def test_ingest_isolates_a_malformed_csv(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    header = "ad_id,campaignID,event_type,timestamp,cost,device_type,car_name,country,source_file,source_row\n"
+    # Made-up ad files: one good, one whose row number is not a number (a malformed record).
+    with open(os.path.join(folder, "ads-20240101-p000-0000.csv"), "w") as fh:
+        fh.write(header + "AD1,CMP-1,click,2024-01-01 10:00:00,1.00,mobile,Make,Land,ads-20240101-p000-0000.csv,2\n")
+    with open(os.path.join(folder, "ads-20240102-p000-0001.csv"), "w") as fh:
+        fh.write(header + "AD2,CMP-1,click,2024-01-02 10:00:00,1.00,mobile,Make,Land,ads-20240102-p000-0001.csv,two\n")
+    report = {r["file_name"]: r for r in ingest_folder(spark, folder, namespace="ingest_csv_check").collect()}
+    assert report["ads-20240101-p000-0000.csv"]["status"] == "written"
+    bad = report["ads-20240102-p000-0001.csv"]
+    assert bad["status"] == "failed" and bad["rows"] is None and bad["error"]
+    assert [r["ad_id"] for r in spark.table("ingest_csv_check.ad_events").collect()] == ["AD1"]
