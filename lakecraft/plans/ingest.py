@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +69,7 @@ def read_files(spark: SparkSession, paths: list[str], ext: str, schema: str | No
     elif ext == ".txt":
         df = spark.read.text(paths)
     elif ext == ".db":
-        parts = [sqlite_scan(spark, _local(p), sqlite_table, schema).withColumn("_file", F.lit(p)) for p in paths]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return sqlite_scan(spark, [_local(p) for p in paths], sqlite_table, f"{schema}, _file string", file_column="_file")
     else:
         raise ValueError(f"no reader for {ext}")
     return df.withColumn("_file", F.col("_metadata.file_path"))
@@ -109,7 +106,10 @@ def ingest_folder(spark: SparkSession, folder: str, namespace: str = "lake", rec
             report[name] = (name, prefix, "failed", None, err)
         outcome = {"status": "empty", "error": None}
         if raw is not None:
-            outcome = guarded_write(recipe.clean(raw.drop("_file")), f"{namespace}.{recipe.table}")
+            try:
+                outcome = guarded_write(recipe.clean(raw.drop("_file")), f"{namespace}.{recipe.table}")
+            finally:
+                raw.unpersist()
         for name, n in counts.items():
             if n == 0:
                 report[name] = (name, prefix, "empty", 0, None)
@@ -127,11 +127,20 @@ def _read_and_count(spark, paths, ext, schema, sqlite_table):
     Normally one scan reads every file; if it fails, each file is read alone to isolate the error.
     """
     try:
-        df = read_files(spark, paths, ext, schema, sqlite_table).withColumn("_name", F.substring_index("_file", "/", -1))
-        found = {r["_name"]: r["n"] for r in df.groupBy("_name").agg(*_counting(df)).collect()}
+        # The scan is kept (memory, then disk) from the counting pass to the publishing pass, so
+        # the files are parsed once; the caller releases it after publishing.
+        df = (read_files(spark, paths, ext, schema, sqlite_table)
+              .withColumn("_name", F.substring_index("_file", "/", -1)).persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            found = {r["_name"]: r["n"] for r in df.groupBy("_name").agg(*_counting(df)).collect()}
+        except Exception:
+            df.unpersist()
+            raise
         counts = {_name(p): found.get(_name(p), 0) for p in paths}
-        raw = df.drop("_name") if any(counts.values()) else None
-        return counts, raw, {}
+        if not any(counts.values()):
+            df.unpersist()
+            return counts, None, {}
+        return counts, df.drop("_name"), {}
     except Exception:
         counts, frames, errors = {}, [], {}
         for p in paths:

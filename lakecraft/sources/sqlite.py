@@ -1,8 +1,9 @@
 """Partitioned reads of SQLite tables through a Python data source.
 
-Rows are split into ``rowid`` ranges, one range per partition, and each task opens the file
-itself; no rows pass through the driver. The file must be readable at the same path from every
-executor. Tables without a ``rowid`` (views, ``WITHOUT ROWID`` tables) are read in one partition.
+Rows are split into ``rowid`` ranges, several per file, and each task opens its file itself; no
+rows pass through the driver. One read can cover many files (one table each), planned once.
+Every file must be readable at the same path from every executor. Tables without a ``rowid``
+(views, ``WITHOUT ROWID`` tables) are read whole in one partition per file.
 """
 
 from __future__ import annotations
@@ -18,49 +19,91 @@ def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-class _RowidRange(InputPartition):
-    def __init__(self, lo: int | None, hi: int | None):
-        super().__init__((lo, hi))
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+class _RowidRange:
+    """Rows ``lo..hi`` of one file's table; ``lo`` None means the whole table."""
+
+    def __init__(self, path: str, lo: int | None, hi: int | None):
+        self.path = path
         self.lo = lo
         self.hi = hi
 
+    @property
+    def size(self) -> int:
+        return 1 if self.lo is None else self.hi - self.lo + 1
+
+
+class _Ranges(InputPartition):
+    """One task's work: rowid ranges of one or more files."""
+
+    def __init__(self, ranges: list[_RowidRange]):
+        super().__init__([(r.path, r.lo, r.hi) for r in ranges])
+        self.ranges = ranges
+
 
 class SqliteTableReader(DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
-        self.path = options["path"]
+        listed = options.get("paths") or options["path"]
+        self.paths = [p for p in listed.split("\n") if p]
         self.table = options["table"]
-        self.num_partitions = int(options.get("partitions", "4"))
+        self.per_file = int(options["partitions"]) if options.get("partitions") else None
+        self.rows_per_partition = int(options.get("rows_per_partition", "1000000"))
+        self.file_column = options.get("file_column")
         self.schema = schema
 
-    def partitions(self):
-        con = sqlite3.connect(f"file:{self.path}?mode=ro", uri=True)
+    def _ranges(self, path: str) -> list[_RowidRange]:
+        con = _connect(path)
         try:
             try:
                 lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
             except sqlite3.OperationalError:
-                return [_RowidRange(None, None)]
+                return [_RowidRange(path, None, None)]
         finally:
             con.close()
         if lo is None:
-            return [_RowidRange(0, -1)]
-        n = max(1, self.num_partitions)
-        step = max(1, (hi - lo + n) // n)
-        return [_RowidRange(start, min(hi, start + step - 1)) for start in range(lo, hi + 1, step)]
+            return []
+        if self.per_file:
+            step = max(1, (hi - lo + self.per_file) // self.per_file)
+        else:
+            step = max(1, self.rows_per_partition)
+        return [_RowidRange(path, start, min(hi, start + step - 1)) for start in range(lo, hi + 1, step)]
+
+    def partitions(self):
+        ranges = [r for p in self.paths for r in self._ranges(p)]
+        if not ranges:
+            return [_Ranges([_RowidRange(self.paths[0], 0, -1)])]
+        if self.per_file:
+            return [_Ranges([r]) for r in ranges]
+        # Pack consecutive ranges (small files) into tasks of about ``rows_per_partition`` rowids.
+        tasks, current, size = [], [], 0
+        for r in ranges:
+            if current and size + r.size > self.rows_per_partition:
+                tasks.append(_Ranges(current))
+                current, size = [], 0
+            current.append(r)
+            size += r.size
+        tasks.append(_Ranges(current))
+        return tasks
 
     def read(self, partition):
-        cols = ", ".join(_quote(f.name) for f in self.schema.fields)
-        con = sqlite3.connect(f"file:{self.path}?mode=ro", uri=True)
-        try:
-            if partition.lo is None:
-                cur = con.execute(f"SELECT {cols} FROM {_quote(self.table)}")
-            else:
-                cur = con.execute(f"SELECT {cols} FROM {_quote(self.table)} WHERE rowid BETWEEN ? AND ?",
-                                  (partition.lo, partition.hi))
-            kinds = [f.dataType.typeName() for f in self.schema.fields]
-            for row in cur:
-                yield tuple(_coerce(v, k) for v, k in zip(row, kinds))
-        finally:
-            con.close()
+        fields = [f for f in self.schema.fields if f.name != self.file_column]
+        cols = ", ".join(_quote(f.name) for f in fields)
+        kinds = [f.dataType.typeName() for f in fields]
+        for r in partition.ranges:
+            extra = (r.path,) if self.file_column else ()
+            con = _connect(r.path)
+            try:
+                if r.lo is None:
+                    cur = con.execute(f"SELECT {cols} FROM {_quote(self.table)}")
+                else:
+                    cur = con.execute(f"SELECT {cols} FROM {_quote(self.table)} WHERE rowid BETWEEN ? AND ?", (r.lo, r.hi))
+                for row in cur:
+                    yield tuple(_coerce(v, k) for v, k in zip(row, kinds)) + extra
+            finally:
+                con.close()
 
 
 def _coerce(value, kind: str):
@@ -82,7 +125,13 @@ def _coerce(value, kind: str):
 
 
 class SqliteDataSource(DataSource):
-    """``spark.read.format("sqlite").schema(...).option("path", p).option("table", t).load()``."""
+    """``spark.read.format("sqlite").schema(...).option("path", p).option("table", t).load()``.
+
+    Options: ``path`` or ``paths`` (newline-separated), ``table``, ``rows_per_partition`` (rowids
+    per task, default 1,000,000; small files share a task), or ``partitions`` (a fixed number of
+    rowid ranges per file), and ``file_column`` (a string column of the schema that receives
+    each row's file path).
+    """
 
     @classmethod
     def name(cls):
@@ -95,8 +144,20 @@ class SqliteDataSource(DataSource):
         return SqliteTableReader(self.options, schema)
 
 
-def sqlite_scan(spark: SparkSession, path: str, table: str, schema: StructType, partitions: int = 4) -> DataFrame:
-    """Read every row of one SQLite table in ``partitions`` rowid ranges."""
+def sqlite_scan(spark: SparkSession, path: str | list[str], table: str, schema: StructType | str,
+                partitions: int | None = None, file_column: str | None = None,
+                rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Read every row of one SQLite table from one or many files.
+
+    Tasks hold about ``rows_per_partition`` rowids (small files are packed together), or, with
+    ``partitions``, each file is split into that many rowid ranges.
+    """
     spark.dataSource.register(SqliteDataSource)
-    return (spark.read.format("sqlite").schema(schema).option("path", path).option("table", table)
-            .option("partitions", str(partitions)).load())
+    paths = [path] if isinstance(path, str) else list(path)
+    reader = (spark.read.format("sqlite").schema(schema).option("paths", "\n".join(paths)).option("table", table)
+              .option("rows_per_partition", str(rows_per_partition)))
+    if partitions:
+        reader = reader.option("partitions", str(partitions))
+    if file_column:
+        reader = reader.option("file_column", file_column)
+    return reader.load()
