@@ -114,3 +114,20 @@ def test_ingest_isolates_a_malformed_csv(spark):
     bad = report["ads-20240102-p000-0001.csv"]
     assert bad["status"] == "failed" and bad["rows"] is None and bad["error"]
     assert [r["ad_id"] for r in spark.table("ingest_csv_check.ad_events").collect()] == ["AD1"]
+
+
+def test_registration_never_drops_a_managed_table(spark):
+    import pytest
+
+    from lakecraft.lake.tables import register_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS managed_check")
+    spark.createDataFrame([(1,)], "x int").write.mode("overwrite").saveAsTable("managed_check.kept")
+    with pytest.raises(RuntimeError):
+        register_table(spark, "managed_check.kept", tempfile.mkdtemp(prefix="elsewhere-"))
+    assert spark.table("managed_check.kept").count() == 1
+
+
+def test_failed_publish_is_reported(spark):
+    out = guarded_write(spark.createDataFrame([(1,)], "x int"), "lake.bad`name")
+    assert out["status"] == "failed" and out["rows"] is None and out["error"]
