@@ -29,9 +29,9 @@ from .storage import cut_lineage
 WORD = re.compile(r"[^\W\d_]+")
 PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 #: At most so many texts are fitted on: confirmed toxic ones, and ones whose label is not looked at.
-MAX_TOXIC, MAX_UNLABELLED = 6_000, 12_000
+MAX_TOXIC, MAX_UNLABELLED = 5_000, 10_000
 #: A feature is used if it is in this many toxic texts, and this typical of them (count times log of lift).
-MIN_COUNT, MIN_EVIDENCE, MAX_FEATURES = 3, 10.0, 4_000
+MIN_COUNT, MIN_EVIDENCE, MAX_FEATURES = 3, 10.0, 2_000
 STEPS, STEP_SIZE, SHRINK = 300, 0.05, 1e-5
 #: Entries after which a counter or cache is emptied, to bound a task's memory.
 CACHE_ENTRIES = 300_000
@@ -77,7 +77,7 @@ class ToxicityModel:
 
 def _risk_descent(toxic: list[np.ndarray], unlabelled: list[np.ndarray], n_features: int, prior: float) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk estimate under the logistic loss."""
-    flat = lambda rows: (np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64), np.repeat(np.arange(len(rows)), [len(r) for r in rows]))
+    flat = lambda rows: (np.concatenate([*rows, np.empty(0, np.int32)]).astype(np.int64), np.repeat(np.arange(len(rows)), [len(r) for r in rows]))
     (tf, tr), (uf, ur) = flat(toxic), flat(unlabelled)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     w = np.zeros(n_features + 1)
@@ -149,12 +149,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(features[f] for token in tokens(text) for f in token_features(token) if f in features)
+            found = [np.array(sorted(features[f] for token in tokens(text) for f in token_features(token) if f in features), "<i4").tobytes()
                      for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["confirmed", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["confirmed", "found"])
 
-    rows = sorted(map(tuple, sample.mapInArrow(index, "confirmed boolean, found array<int>").collect()))
-    weights, bias = _risk_descent([np.array(f) for c, f in rows if c], [np.array(f) for c, f in rows if not c], len(features), class_prior)
+    # Packed numbers instead of Python lists keep the sample small in the driver.
+    rows = sorted((row.confirmed, bytes(row.found)) for row in sample.mapInArrow(index, "confirmed boolean, found binary").collect())
+    weights, bias = _risk_descent(*([np.frombuffer(found, "<i4") for c, found in rows if c is side] for side in (True, False)), len(features), class_prior)
     return ToxicityModel(dict(zip(features, weights.tolist())), bias)
 
 
