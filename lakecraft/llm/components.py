@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +50,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = after
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def spanning_links(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Distinct links that connect whatever the pairs ``left[i], right[i]`` connect, but far fewer in dense groups.
+
+    Pairs come ordered by ``left``. Each left node is linked to the first of its partners, and these to one
+    another in a chain.
+    """
+    ends = left.copy()
+    again = np.flatnonzero(left[1:] == left[:-1]) + 1
+    ends[again] = right[again - 1]
+    return np.unique(np.stack([np.maximum(ends, right), np.minimum(ends, right)], axis=1), axis=0)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .components import connected_components
+from .components import connected_components, spanning_links
 from .storage import cut_lineage
 
 SHINGLE_SEED = 42
@@ -95,9 +95,8 @@ def anchors(marks: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray,
 def _linked(marks: np.ndarray, keys: np.ndarray, home: np.ndarray, max_distance: int) -> np.ndarray:
     """Links that connect what lies within ``max_distance`` bits at the same anchor.
 
-    Rows come sorted by anchor, at each anchor the filed ones first. Each visitor is linked to the
-    first filed fingerprint near it, and these filed ones to one another in a chain, so a dense
-    group yields about one link per visitor instead of all pairs.
+    Rows come sorted by anchor, at each anchor the filed ones first. A dense group yields about one
+    link per visitor instead of all pairs.
     """
     filed, visiting = np.flatnonzero(home), np.flatnonzero(~home)
     start = np.searchsorted(keys[filed], keys[visiting], "left")
@@ -113,10 +112,7 @@ def _linked(marks: np.ndarray, keys: np.ndarray, home: np.ndarray, max_distance:
         other = np.arange(len(who)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + start[who]
         a, b = marks[visiting[who]], marks[filed[other]]
         near = (a != b) & (np.bitwise_count(a ^ b) <= max_distance)
-        who, a, b = who[near], a[near], b[near]
-        again = np.flatnonzero(who[1:] == who[:-1]) + 1
-        a[again] = b[again - 1]
-        found.append(np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1), axis=0))
+        found.append(spanning_links(a[near], b[near]))
         begin = stop
     return np.unique(np.concatenate(found), axis=0)
 
