@@ -74,9 +74,8 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
     fill = lambda items: sum(lengths[i] for i in items)
     done = [b for b in bins if fill(b) >= capacity]
     loose = sorted((b for b in bins if fill(b) < capacity), key=fill)
-    while len(loose) > 1:
+    while len(loose) > 1 and sum(capacity - fill(b) for b in loose[1:]) >= fill(loose[0]):
         giver, others = loose[0], [(b, capacity - fill(b)) for b in loose[1:]]
-        emptied = sum(free for _, free in others) >= fill(giver)
         while giver and (step := _best_exchange(giver, others, lengths)):
             b, given, back = step
             items, free = others[b]
@@ -86,8 +85,6 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
         if giver:
             done.append(giver)
         loose = sorted((b for b, _ in others), key=fill)
-        if not emptied:
-            break
     return done + loose
 
 
@@ -186,4 +183,4 @@ def documents_packed(spark: SparkSession, tables: str, tokenizers: str | None =
     ``tokenizers`` is the folder of vocabulary files; by default the one that TOKENIZER_DIR names.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), f"{folder}/byte_bpe_50k.json")
+    return pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), f"{folder}/byte_bpe_50k.tiktoken")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-import os
+import base64
 import re
-from collections.abc import Iterator
+import sys
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
+import tiktoken
 
+#: How the vocabulary's texts are split before merging, and the text of its special token, whose id follows the others.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 #: Words kept by a task, and characters of text handled at once.
-KNOWN_WORDS, BLOCK_CHARS = 300_000, 1 << 20
+KNOWN_WORDS, BLOCK_CHARS = 600_000, 1 << 20
 #: White space next to a space: there the space does not simply open the next word.
 RUN_OF_SPACE = re.compile(r" \s|\s ")
 WORD_BREAK = re.compile(r"(?<=\S)(?= \S)")
@@ -25,25 +30,22 @@ def words(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level vocabulary file of the ``tokenizers`` library.
+class WordCache:
+    """Encodes texts word by word, each distinct word once while it is remembered.
 
-    Ids are those that the library gives for the whole text without added special tokens.
+    ``split`` cuts a text into words, and ``encode_words`` gives the ids of new words, in the order asked for.
     """
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, split: Callable[[str], list[str]], encode_words: Callable[[list[str]], Iterable[Iterable[int]]]):
+        self.split, self.encode_words = split, encode_words
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         block: list[list[str]] = []
         size = 0
         for text in texts:
-            block.append(words(text))
+            block.append(self.split(text))
             size += len(text)
             if size >= BLOCK_CHARS:
                 yield from self._encode_block(block)
@@ -53,8 +55,27 @@ class WordEncoder:
     def _encode_block(self, block: list[list[str]]) -> Iterator[bytes]:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*block).difference(self.known))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+        new = sorted(set().union(*block).difference(self.known))
+        for word, encoded in zip(new, self.encode_words(new)):
+            ids = array("I", encoded)
+            if sys.byteorder == "big":
+                ids.byteswap()
+            self.known[word] = ids.tobytes()
         for text in block:
             yield b"".join(map(self.known.__getitem__, text))
+
+
+class WordEncoder(WordCache):
+    """Encodes with a byte-level vocabulary, given as a file of ranks (base 64 of the bytes, then the id).
+
+    The text that stands for a special token is encoded as that token, wherever it occurs.
+    """
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        super().__init__(words, lambda new: map(self._encode_word, new))
+
+    def _encode_word(self, word: str) -> list[int]:
+        return self.encoding.encode(word, allowed_special="all") if END_OF_TEXT in word else self.encoding.encode_ordinary(word)

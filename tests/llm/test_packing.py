@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 from lakecraft.llm.packing import best_fit, documents_packed, improve, pack, pack_documents
 from lakecraft.llm.tokenizing import WordEncoder
 
-VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-WHOLE, BY_WORD = Tokenizer.from_file(VOCABULARY), WordEncoder(VOCABULARY)
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+BY_WORD, WHOLE = WordEncoder(VOCABULARY), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @settings(max_examples=300, deadline=None)
