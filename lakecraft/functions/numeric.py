@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# From here on doubles are spaced wider than cents.
+LARGE = 1e15
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -22,11 +26,6 @@ def coerce_numeric(col: Column | str, default: float = 0.0) -> Column:
     return F.coalesce(_c(col).try_cast("float").cast("double"), F.lit(default))
 
 
-def enforce_type(col: Column | str, spark_type: str) -> Column:
-    """Cast to ``spark_type``; values that do not convert become NULL."""
-    return _c(col).try_cast(spark_type)
-
-
 def truncate_to_int(col: Column | str) -> Column:
     """A number truncated toward zero to an int (2019.7 gives 2019); NaN or overflow gives NULL."""
     c = _c(col).cast("double")
@@ -52,19 +51,25 @@ def is_finite(col: Column | str) -> Column:
 
 
 def cents(col: Column | str) -> Column:
-    """A finite amount rounded half-up to cents as ``decimal(18,2)``; NULL for NULL, NaN or infinity."""
+    """A finite amount below ``LARGE`` rounded half-up to cents as ``decimal(18,2)``; else NULL."""
     c = _c(col).cast("double")
-    return F.when(is_finite(c), F.round(c, 2).cast("decimal(18,2)"))
+    return F.when(is_finite(c) & (F.abs(c) < LARGE), F.round(c, 2).cast("decimal(18,2)"))
 
 
-def exact_money_sum(col: Column | str) -> Column:
-    """Sum of amounts rounded to cents, added exactly, returned as double (0 when all are NULL)."""
-    return F.coalesce(F.sum(cents(col)), F.lit(0).cast("decimal(28,2)")).cast("double")
+def money_sum_or_null(col: Column | str) -> Column:
+    """Sum of finite amounts rounded to cents, as double; NULL when there is none.
 
+    Cents are added exactly. Amounts from ``LARGE`` on have no cents in a double, and are added as doubles.
+    """
+    c = _c(col).cast("double")
+    large = F.sum(F.when(is_finite(c) & (F.abs(c) >= LARGE), c))
+    exact = F.sum(cents(c)).cast("double")
+    return F.coalesce(exact + large, exact, large)
 
-def money_sum_or_null(col: Column | str) -> Column:
-    """Like :func:`exact_money_sum` but NULL when no amount is present."""
-    return F.sum(cents(col)).cast("double")
+
+def exact_money_sum(col: Column | str) -> Column:
+    """Like :func:`money_sum_or_null`, but 0 when no amount is present."""
+    return F.coalesce(money_sum_or_null(col), F.lit(0.0))
 
 
 def safe_ratio(num: Column | str, den: Column | str) -> Column:

@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 
 # Ad-server timestamp layouts, tried in this order: (whole-text regex, Spark datetime pattern).
 AD_TIMESTAMP_LAYOUTS: tuple[tuple[str, str], ...] = (
-    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$", "MM/dd/yyyy HH:mm"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z", "MM/dd/yyyy HH:mm"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd HH:mm:ss"),
 )
 
 # Sales dates: month/day/four-digit year, one or two digit month and day.
-SALES_DATE_REGEX = r"^\d{1,2}/\d{1,2}/\d{4}$"
+SALES_DATE_REGEX = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 SALES_DATE_PATTERN = "M/d/yyyy"
 
 # Web-log request time.
 LOG_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 # Social post time: seconds followed by a dot and one to three fraction digits.
-POST_TIME_REGEX = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})\.(\d{1,3})$"
+POST_TIME_REGEX = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})\.(\d{1,3})\z"
 
 
 def to_utc_timestamp_strict(text: Column, pattern: str) -> Column:
@@ -88,13 +88,14 @@ def parse_post_timestamp(col: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, independent of the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")))
+    # From the epoch, because a wall clock in between would be ambiguous when clocks go back.
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(c) / 86_400).cast("int"))
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """The UTC wall clock of an instant as ``timestamp_ntz``."""
+def utc_hour(ts: Column | str) -> Column:
+    """Hour of day of an instant in UTC, 0 to 23, independent of the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+    return F.pmod(F.floor(F.unix_timestamp(c) / 3600), F.lit(24)).cast("int")
 
 
 def utc_month(ts: Column | str) -> Column:

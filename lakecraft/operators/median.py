@@ -21,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecraft.session import maybe_broadcast
 
 DEFAULT_ACCURACY = 10_000
 
@@ -55,7 +54,7 @@ def grouped_upper_median(df: DataFrame, value: str, by: Sequence[str] = (), accu
     ).select(*by, "present", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")).cache()
     # Pass 2: one aggregation keyed by (group, value if inside the bracket else NULL). The NULL
     # slot of a group carries its count of values below the bracket.
-    joined = _join_on_keys(keyed, maybe_broadcast(stats), by)
+    joined = _join_on_keys(keyed, stats, by)
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     slots = (joined.groupBy(*by, F.when(inside, F.col("_v")).alias("_slot"))
              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),

@@ -143,13 +143,13 @@ def top_campaigns_by_ctr_job(spark: SparkSession, tables: str) -> DataFrame:
     return top_campaigns_by_ctr(campaign_kpis(ad_events_from(spark, tables, ("cost",))))
 
 
-def approx_distinct_ads(ad_events: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Rows and an HLL++ estimate of distinct ``ad_id`` per campaign.
+def approx_distinct_ads(ad_events: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Rows and a sketch's estimate of distinct ``ad_id`` per campaign.
 
-    ``rsd`` 0.005 keeps 2^16 registers per campaign (64 KB of state), a standard error of 0.5%.
+    ``2**sketch_bits`` buckets give a standard error of 0.7% at most; few ads are counted exactly.
     """
     return ad_events.groupBy("campaignID").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("ad_id", rsd).cast("bigint").alias("distinct_ads"))
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("ad_id", sketch_bits)).alias("distinct_ads"))
 
 
 def approx_distinct_ads_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,18 +9,18 @@ from lakecraft.sources.files import raw_table
 
 # Text layouts of raw ad times: (name, whole-text regex); digit positions only, not date validity.
 AD_TIME_LAYOUTS = (
-    ("slash_minutes", r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"),
-    ("iso_z", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
-    ("plain", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("slash_minutes", r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"),
+    ("iso_z", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"),
+    ("plain", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
 )
 # Text layouts of raw post times.
 _SECONDS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 POST_TIME_LAYOUTS = (
-    ("millis", rf"^{_SECONDS}\.[0-9]{{1,3}}$"),
-    ("micros", rf"^{_SECONDS}\.[0-9]{{4,6}}$"),
-    ("z_suffix", rf"^{_SECONDS}\.[0-9]{{1,3}}Z$"),
-    ("offset", rf"^{_SECONDS}\.[0-9]{{1,3}}[+-][0-9]{{2}}:[0-9]{{2}}$"),
-    ("seconds", rf"^{_SECONDS}$"),
+    ("millis", rf"^{_SECONDS}\.[0-9]{{1,3}}\z"),
+    ("micros", rf"^{_SECONDS}\.[0-9]{{4,6}}\z"),
+    ("z_suffix", rf"^{_SECONDS}\.[0-9]{{1,3}}Z\z"),
+    ("offset", rf"^{_SECONDS}\.[0-9]{{1,3}}[+-][0-9]{{2}}:[0-9]{{2}}\z"),
+    ("seconds", rf"^{_SECONDS}\z"),
 )
 
 

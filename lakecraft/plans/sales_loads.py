@@ -11,7 +11,6 @@ later. Every read is one partial aggregation over the committed partitions.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,8 +22,7 @@ from lakecraft.operators.dedup import dedup_by_key
 from lakecraft.plans.social import file_first_arrivals
 from lakecraft.plans.sqlref import with_ctes
 from lakecraft.plans.transactions import SALES_COLUMNS, clean_transactions, clean_transactions_sql
-from lakecraft.sources.files import raw_table
-from lakecraft.session import maybe_broadcast
+from lakecraft.sources.files import raw_table, source_id
 from lakecraft.streaming.versioned import path_exists
 
 LOADS_SCHEMA = "load_seq bigint, load_id string, file_name string, arrived_at timestamp"
@@ -61,7 +59,7 @@ class SalesHistory:
         log = self.spark.createDataFrame(loads, LOADS_SCHEMA)
         # One row per pending extract joins the extract's rows to its load number and id.
         extracts = raw.filter(F.col("transaction_id").isNotNull()).join(
-            maybe_broadcast(log.select(F.col("file_name").alias("source_file"), "load_seq", "load_id")), "source_file")
+            log.select(F.col("file_name").alias("source_file"), "load_seq", "load_id"), "source_file")
         rows = clean_transactions(extracts, per=("load_seq", "load_id"))
         obs = Observation(f"loads_{loads[0][1]}")
         rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("load_id").parquet(self.history)
@@ -117,8 +115,7 @@ def upsert_extracts(history: SalesHistory, raw: DataFrame, extracts: list[tuple[
 
 def _history_for(spark: SparkSession, tables: str) -> SalesHistory:
     # One merged table per landing source: extracts are identified by file name within a source.
-    source = hashlib.sha1(tables.rstrip("/").encode("utf-8")).hexdigest()[:10]
-    history = SalesHistory(spark, table_root(spark, f"lake.transactions_merged_{source}"))
+    history = SalesHistory(spark, table_root(spark, f"lake.transactions_merged_{source_id(tables)}"))
     upsert_extracts(history, raw_table(spark, tables, "car_transactions"),
                     sales_extracts(raw_table(spark, tables, "landing_files")))
     return history

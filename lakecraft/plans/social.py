@@ -20,8 +20,7 @@ from lakecraft.operators.cleaning import fill_defaults, flatten_struct, normaliz
 from lakecraft.operators.dedup import dedup_by_key
 from lakecraft.operators.quality import KeyRule, quality_report
 from lakecraft.plans.sqlref import with_ctes
-from lakecraft.session import maybe_broadcast
-from lakecraft.sources.files import raw_table
+from lakecraft.sources.files import raw_table, source_id
 
 COUNTERS = ("likes", "comments", "shares")
 # Upper limits of the engagement counters; larger values are treated as bad data.
@@ -86,7 +85,7 @@ def post_tokens(posts: DataFrame) -> DataFrame:
 def word_frequencies(posts: DataFrame, stop_words: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most frequent words of two or more characters outside the stop list; a top-k report."""
     tokens = post_tokens(posts).filter(F.length("word") > 1)
-    kept = tokens.join(maybe_broadcast(stop_words.select("word").distinct()), "word", "left_anti")
+    kept = tokens.join(stop_words.select("word").distinct(), "word", "left_anti")
     counts = kept.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     order = [F.col("occurrences").desc(), F.col("word").asc()]
     top = counts.orderBy(*order).limit(k)
@@ -96,13 +95,16 @@ def word_frequencies(posts: DataFrame, stop_words: DataFrame, k: int = 50) -> Da
 def sentiment_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per post: ``score`` (positive minus negative lexicon words, each occurrence) and ``label``.
 
-    Token hits are found with a join against the lexicon and summed per post; posts without a
-    hit score 0. The other columns of ``posts`` are kept.
+    Each post is exploded into its tokens, which are looked up in the lexicon and summed up again per
+    post, in one pass over the posts. Posts without a hit score 0. The columns of ``posts`` are kept except
+    ``post_content``; ``post_id`` must be unique.
     """
     lex = lexicon.select("word", F.col("polarity").cast("int").alias("polarity"))
-    hits = post_tokens(posts).join(maybe_broadcast(lex), "word", "inner")
-    per_post = hits.groupBy("post_id").agg(F.sum("polarity").cast("int").alias("score"))
-    scored = posts.join(per_post, "post_id", "left").withColumn("score", F.coalesce("score", F.lit(0)).cast("int"))
+    kept = [c for c in posts.columns if c not in ("post_id", "post_content")]
+    tokens = posts.select("post_id", F.struct(*kept).alias("_post"), F.explode_outer(word_tokens("post_content")).alias("word"))
+    scored = (tokens.join(lex, "word", "left").groupBy("post_id")
+              .agg(F.first("_post").alias("_post"), F.coalesce(F.sum("polarity"), F.lit(0)).cast("int").alias("score"))
+              .select("post_id", "_post.*", "score"))
     label = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
     return scored.withColumn("label", label)
 
@@ -201,21 +203,25 @@ def file_first_arrivals(landing: DataFrame) -> DataFrame:
 
 def latest_post_engagement(posts: DataFrame, landing: DataFrame) -> DataFrame:
     """One row per post from the file that arrived last (first arrivals; ties by name), then its last row."""
-    arrivals = maybe_broadcast(file_first_arrivals(landing).withColumnRenamed("file_name", "source_file"))
+    arrivals = file_first_arrivals(landing).withColumnRenamed("file_name", "source_file")
     ordered = posts.join(arrivals, "source_file", "left")
     keep = ("post_id", "first_arrival", "source_file", "source_row", "timestamp", "action", "car_make") + COUNTERS
     return dedup_by_key(ordered.select(*keep), ["post_id"], ["first_arrival", "source_file", "source_row"], latest=True)
 
 
-def merge_post_engagement(spark: SparkSession, incoming: DataFrame, table: str = "lake.post_engagement") -> DataFrame:
-    """Merge newly fetched rows into ``table`` by ``post_id``: the latest fetch replaces older ones."""
+def merge_post_engagement(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
+    """Merge newly fetched rows into ``table`` by ``post_id``: the latest fetch replaces older ones.
+
+    Returns the table, or ``incoming`` itself if there has been no row yet.
+    """
     if spark.catalog.tableExists(table):
         current = table_scan(spark, table)
         # The new version is written to its own folder, so reading the current one meanwhile is safe.
         merged = dedup_by_key(current.unionByName(incoming), ["post_id"], ["first_arrival", "source_file", "source_row"], latest=True)
     else:
         merged = incoming
-    replace_table(merged, table)
+    if not replace_table(merged, table) and not spark.catalog.tableExists(table):
+        return incoming
     return table_scan(spark, table)
 
 
@@ -227,7 +233,8 @@ LATEST_POST_COLUMNS = ("post_id", "timestamp", "action", "car_make", "likes", "c
 def latest_post_engagement_job(spark, tables):
     posts = posts_from(spark, tables, ("timestamp", "action", "car_make") + COUNTERS)
     incoming = latest_post_engagement(posts, raw_table(spark, tables, "landing_files"))
-    return merge_post_engagement(spark, incoming).select(*LATEST_POST_COLUMNS)
+    # Posts are identified within their source, so every source has a table of its own.
+    return merge_post_engagement(spark, incoming, f"lake.post_engagement_{source_id(tables)}").select(*LATEST_POST_COLUMNS)
 
 
 def word_frequencies_job(spark, tables):

@@ -199,7 +199,7 @@ def transaction_quality_report(raw: DataFrame) -> DataFrame:
         ("range", "amount", amount.isNotNull() & ~F.isnan(amount) & ~amount.between(*AMOUNT_RANGE)),
         ("range", "car_model_year", F.col("car_model_year").isNotNull() & ~F.coalesce(year.between(FIRST_MODEL_YEAR, LAST_MODEL_YEAR), F.lit(False))),
         ("date_format", "transaction_date", F.col("transaction_date").isNotNull() & ~_real_sales_date()),
-        ("pattern", "zip_code", F.col("zip_code").isNotNull() & ~F.col("zip_code").rlike(r"^[0-9]{5}$")),
+        ("pattern", "zip_code", F.col("zip_code").isNotNull() & ~F.col("zip_code").rlike(r"^[0-9]{5}\z")),
     ]
     unique = KeyRule("unique", "transaction_id", ("transaction_id",), F.col("transaction_id").isNotNull(), mode="all")
     return quality_report(raw, rules, unique, schema_ddl=RAW_TRANSACTIONS)

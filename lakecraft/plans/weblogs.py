@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakecraft.functions.numeric import safe_ratio
 from lakecraft.functions.text import bucket_ranges, url_path
-from lakecraft.functions.timestamps import LOG_TIME_PATTERN, time_parts, to_utc_timestamp_strict, utc_date, utc_wall_clock
+from lakecraft.functions.timestamps import LOG_TIME_PATTERN, time_parts, to_utc_timestamp_strict, utc_date, utc_hour
 from lakecraft.functions.useragent import browser_family, user_agent_parts
 from lakecraft.lake.tables import publish_and_read
 from lakecraft.operators.quality import KeyRule, quality_report
@@ -84,9 +84,8 @@ def _errors(category: str):
 
 
 def traffic_heatmap(web: DataFrame) -> DataFrame:
-    wall = utc_wall_clock("timestamp")
     return (web.filter(F.col("timestamp").isNotNull())
-            .groupBy((F.weekday(wall) + 1).cast("int").alias("weekday"), F.hour(wall).cast("int").alias("hour"))
+            .groupBy((F.weekday(utc_date("timestamp")) + 1).cast("int").alias("weekday"), utc_hour("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
@@ -144,10 +143,13 @@ def heavy_ip_report(web: DataFrame, k: int = 10) -> DataFrame:
                          "client_errors")
 
 
-def approx_distinct_ips_daily(web: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact requests and an HLL++ estimate of distinct client addresses per day (standard error 0.5%)."""
+def approx_distinct_ips_daily(web: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Exact requests and a sketch's estimate of distinct client addresses per day.
+
+    ``2**sketch_bits`` buckets give a standard error of 0.7% at most; few addresses are counted exactly.
+    """
     return (web.filter(F.col("date").isNotNull()).groupBy(F.to_date("date").alias("day"))
-            .agg(F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("ip", rsd).cast("bigint").alias("visitors")))
+            .agg(F.count(F.lit(1)).alias("requests"), F.hll_sketch_estimate(F.hll_sketch_agg("ip", sketch_bits)).alias("visitors")))
 
 
 def user_agent_catalog(web: DataFrame) -> DataFrame:
@@ -199,8 +201,10 @@ def web_log_quality_report(lines: DataFrame) -> DataFrame:
         ("unknown_status", "", kept & ~status.between(100, 599)),
         ("empty_user_agent", "", kept & (fields["user_agent"] == "")),
     ]
-    repeated = KeyRule("repeated_line", "", ("value",), F.lit(True), mode="extra")
-    return quality_report(lines, rules, repeated, with_column=False)
+    # 128 bits of hashes stand for a line in the shuffle.
+    digests = {"_d0": F.xxhash64("value"), "_d1": F.xxhash64(F.lit(1), "value")}
+    repeated = KeyRule("repeated_line", "", tuple(digests), F.lit(True), mode="extra")
+    return quality_report(lines.withColumns(digests), rules, repeated, with_column=False)
 
 
 def quarantine_log_lines(lines: DataFrame) -> DataFrame:

@@ -1,15 +1,11 @@
-"""Session-level helpers: shared folders and size-checked broadcasts.
+"""Session-level helpers: the shared folders.
 
 Nothing here creates or stops a session; every function takes the caller's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a lookup side may have before it is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -29,13 +25,3 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root.rstrip("/")
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    Above the bound the frame is returned unmarked, so the join shuffles both sides and
-    adaptive execution may still pick a broadcast from runtime sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -6,6 +6,8 @@ turns values such as ``00123`` into numbers, so production loads pass the schema
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -49,3 +51,8 @@ def raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def source_id(folder: str) -> str:
+    """A short name of a folder of raw feeds, for tables that are kept per source."""
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:10]

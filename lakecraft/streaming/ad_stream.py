@@ -22,7 +22,6 @@ from lakecraft.functions.timestamps import utc_date, utc_hour_start
 from lakecraft.operators.cleaning import drop_incomplete
 from lakecraft.operators.dedup import dedup_by_key
 from lakecraft.plans.ads import AD_COLUMNS, AD_KEY, AD_REQUIRED, finish_ad_rows, kpi_aggregates, parse_ad_fields
-from lakecraft.session import maybe_broadcast
 from lakecraft.sources.files import CSV_OPTIONS
 from lakecraft.sources.schemas import RAW_AD_EVENTS
 from lakecraft.streaming.versioned import append_version, path_exists, read_latest
@@ -114,7 +113,7 @@ class AdEventStream:
         rows = (spark.read.parquet(self.paths.events).filter(F.col("timestamp").isNotNull())
                 .filter(F.col("event_date").isin([d for d in days if d is not None]))
                 .withColumn("window_start", utc_hour_start("timestamp")))
-        scoped = rows.join(maybe_broadcast(touched), ["campaignID", "window_start"], "left_semi")
+        scoped = rows.join(touched, ["campaignID", "window_start"], "left_semi")
         hourly = scoped.groupBy("campaignID", "window_start").agg(*kpi_aggregates())
         append_version(hourly.select(*HOURLY_COLUMNS), self.paths.hourly, batch_id)
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from lakecraft.functions.timestamps import floor_to_minutes
 from lakecraft.plans.weblogs import WEB_COLUMNS, parse_log_lines
-from lakecraft.session import maybe_broadcast
 from lakecraft.streaming.versioned import append_version, read_latest
 
 WINDOW_MINUTES = 5
@@ -82,7 +81,7 @@ class WebLogStream:
                 return
             table = (read_requests(spark, self.paths).filter(F.col("date").isin(dates))
                      .withColumn("window_start", floor_to_minutes("timestamp", WINDOW_MINUTES)))
-            scoped = table.join(maybe_broadcast(touched.select("window_start").distinct()), "window_start", "left_semi")
+            scoped = table.join(touched.select("window_start").distinct(), "window_start", "left_semi")
             windows = request_windows(scoped)
             append_version(windows, self.paths.windows, batch_id)
         finally:
