@@ -1,8 +1,8 @@
 """Publishing and reading lake tables on the session catalog.
 
 A table ``<namespace>.<name>`` keeps its loads under ``<root>/<namespace>.db/<name>/``; each
-publish writes a new version folder ``v-<UTC time>-<id>`` and then points the catalog entry at
-it. The new rows are therefore computed once, an empty or failed result leaves the previous
+publish writes a new version folder ``v-<UTC time>-<id>``, records it as committed and then points
+the catalog entry at it. The new rows are therefore computed once, an empty or failed result leaves the previous
 version in place, and readers never see a half-written table. Old versions are left on storage
 for audits; removing them is a separate maintenance decision.
 """
@@ -10,16 +10,20 @@ for audits; removing them is a separate maintenance decision.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakecraft.session import warehouse_dir
 
 DEFAULT_NAMESPACE = "lake"
+# Folder beside a table's versions that records each complete one.
+COMMITS = "commits"
+COMMIT_SCHEMA = "version string, rows bigint, format string, partition_by array<string>, columns string"
 
 
 def split_name(name: str, namespace: str = DEFAULT_NAMESPACE) -> tuple[str, str]:
@@ -46,28 +50,36 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
                    partition_by: Sequence[str] = (), schema: StructType | None = None) -> None:
     """Point catalog entry ``name`` at existing files without copying them.
 
-    Any old entry is dropped first; it is an external table, so dropping never deletes files.
-    With ``schema`` the columns are declared (partition columns keep their types); without it
-    they are read from the files.
+    An entry with the same columns is moved to the new files in one catalog change, so the name
+    can be read at any time. Only where the columns differ is the old entry dropped first; it is an external
+    table, so dropping never deletes files. With ``schema`` the columns are declared
+    (partition columns keep their types); without it they are read from the files.
     """
     ns, table = split_name(name)
+    full = _quote_ident(f"{ns}.{table}")
+    loc = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote_ident(ns)}")
-    existing = spark.catalog.tableExists(f"{ns}.{table}")
-    if existing:
-        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_ident(ns + '.' + table)}").filter(F.col("col_name") == "Type").collect()
+    # Partition columns come last in a data source table's declared columns.
+    fields = None if schema is None else [f for f in schema.fields if f.name not in partition_by] + [schema[c] for c in partition_by]
+    if spark.catalog.tableExists(f"{ns}.{table}"):
+        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").filter(F.col("col_name") == "Type").collect()
         if kind and kind[0]["data_type"].upper() == "MANAGED":
             raise RuntimeError(f"{ns}.{table} is a managed table; refusing to drop it, as that deletes its files")
-        spark.sql(f"DROP TABLE {_quote_ident(ns + '.' + table)}")
-    loc = location.replace("'", "\\'")
+        columns = [(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(f"{ns}.{table}")]
+        if fields is not None and columns == [(f.name, f.dataType.simpleString(), f.name in partition_by) for f in fields]:
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{loc}'")
+            spark.catalog.refreshTable(f"{ns}.{table}")
+            return
+        spark.sql(f"DROP TABLE {full}")
+    cols = "" if fields is None else " (" + ", ".join(f"{_quote_ident(f.name)} {f.dataType.simpleString()}" for f in fields) + ")"
     parts = f" PARTITIONED BY ({', '.join(_quote_ident(c) for c in partition_by)})" if partition_by else ""
-    cols = ""
-    if schema is not None:
-        # Partition columns come last in a data source table's declared columns.
-        fields = [f for f in schema.fields if f.name not in partition_by] + [schema[c] for c in partition_by]
-        cols = " (" + ", ".join(f"{_quote_ident(f.name)} {f.dataType.simpleString()}" for f in fields) + ")"
-    spark.sql(f"CREATE TABLE {_quote_ident(ns + '.' + table)}{cols} USING {fmt}{parts} LOCATION '{loc}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {_quote_ident(ns + '.' + table)} RECOVER PARTITIONS")
+    # Partitions are found in the folder, not listed in the catalog, so that one change moves them all.
+    listed = spark.conf.get("spark.sql.hive.manageFilesourcePartitions")
+    spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    try:
+        spark.sql(f"CREATE TABLE {full}{cols} USING {fmt}{parts} LOCATION '{loc}'")
+    finally:
+        spark.conf.set("spark.sql.hive.manageFilesourcePartitions", listed)
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
@@ -89,6 +101,8 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fm
     writer.save(path)
     rows = written_rows(spark, obs, "rows", path, df.schema, fmt)
     if rows > 0:
+        commit = [(path.rsplit("/", 1)[-1], rows, fmt, list(partition_by), df.schema.json())]
+        spark.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{table_root(spark, name, root)}/{COMMITS}")
         register_table(spark, name, path, fmt, partition_by, df.schema)
     return rows
 
@@ -112,7 +126,7 @@ def guarded_write(df: DataFrame, name: str, partition_by: Sequence[str] = (), fm
     try:
         rows = replace_table(df, name, partition_by, fmt, root)
     except Exception as exc:  # the failure is reported; other datasets keep loading
-        return {"status": "failed", "rows": None, "error": f"{type(exc).__name__}: {exc}"[:2000]}
+        return {"status": "failed", "rows": None, "error": f"{type(exc).__name__}: {exc}"}
     return {"status": "written" if rows > 0 else "empty", "rows": rows, "error": None}
 
 
@@ -175,10 +189,11 @@ def evolve_schema(*dfs: DataFrame) -> DataFrame:
     return out.select(*seen.keys())
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest ``v-*`` version folder below a table folder, or None when there is none."""
-    names = [p for p in list_dir(spark, table_dir) if p.rsplit("/", 1)[-1].startswith("v-")]
-    return max(names, key=lambda p: p.rsplit("/", 1)[-1]) if names else None
+def latest_commit(spark: SparkSession, table_dir: str) -> Row | None:
+    """The newest committed version below a table folder; versions of empty or broken publishes never count."""
+    if not any(p.rstrip("/").endswith(f"/{COMMITS}") for p in list_dir(spark, table_dir)):
+        return None
+    return spark.read.schema(COMMIT_SCHEMA).json(f"{table_dir}/{COMMITS}").orderBy(F.desc("version")).first()
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
@@ -193,7 +208,7 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 def attach_warehouse(spark: SparkSession, location: str, namespace: str = DEFAULT_NAMESPACE,
                      tables: Sequence[str] | None = None) -> list[str]:
-    """Register the newest version of every table under ``<location>/<namespace>.db`` by name.
+    """Register the newest committed version of every table under ``<location>/<namespace>.db`` by name.
 
     Old registrations of those names are dropped (never their files). Returns the names.
     """
@@ -203,11 +218,11 @@ def attach_warehouse(spark: SparkSession, location: str, namespace: str = DEFAUL
         name = table_dir.rstrip("/").rsplit("/", 1)[-1]
         if tables is not None and name not in tables:
             continue
-        version = latest_version(spark, table_dir)
-        if version is None:
+        commit = latest_commit(spark, table_dir)
+        if commit is None:
             continue
-        partitions = [p.rsplit("/", 1)[-1].split("=", 1)[0] for p in list_dir(spark, version) if "=" in p.rsplit("/", 1)[-1]]
-        register_table(spark, f"{namespace}.{name}", version, partition_by=sorted(set(partitions)))
+        register_table(spark, f"{namespace}.{name}", f"{table_dir}/{commit.version}", commit.format, commit.partition_by,
+                       StructType.fromJson(json.loads(commit["columns"])))
         done.append(name)
     return done
 

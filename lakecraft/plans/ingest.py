@@ -2,11 +2,11 @@
 
 The folder is listed in name order. The extension picks the reader (``.csv``, ``.db`` SQLite,
 ``.txt`` lines, ``.json`` array); any other ending is reported ``unsupported``. The prefix before
-the first ``-`` picks the dataset and so the cleaning recipe and target table; an unknown prefix
-is loaded unchanged into a table of that name. All files of a dataset are read in one scan with
-strict parsing and counted per file from the scan's file metadata; only when that scan fails are
-the files read one by one, so one broken file is reported ``failed`` without stopping the others.
-A dataset whose rows are all empty never replaces its table.
+the first ``-`` (or the whole name without its ending) picks the dataset and so the cleaning recipe
+and target table; an unknown one is loaded unchanged into a table of that name. Files are read with strict parsing and counted per file from the scan's file metadata. When a scan fails,
+its files are split in halves until the broken ones are alone; these are reported ``failed`` without stopping
+the others. All readable files of a dataset, whatever their formats, are then cleaned together and published
+once. A dataset whose rows are all empty never replaces its table.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from lakecraft.plans.transactions import clean_transactions
 from lakecraft.plans.weblogs import clean_web_logs
 from lakecraft.sources.files import CSV_OPTIONS
 from lakecraft.sources.schemas import RAW_AD_EVENTS, RAW_PASSENGERS, RAW_SOCIAL_POSTS, RAW_TRANSACTIONS
-from lakecraft.sources.sqlite import sqlite_scan
+from lakecraft.sources.sqlite import sqlite_columns, sqlite_scan
 
 READERS = (".csv", ".db", ".txt", ".json")
 REPORT_SCHEMA = "file_name string, dataset string, status string, rows bigint, error string"
@@ -57,8 +56,15 @@ def extension(name: str) -> str:
     return name[dot:].lower() if dot > 0 else ""
 
 
+def dataset_of(name: str) -> str:
+    return name[:len(name) - len(extension(name))].split("-", 1)[0]
+
+
 def read_files(spark: SparkSession, paths: list[str], ext: str, schema: str | None, sqlite_table: str) -> DataFrame:
-    """Read files of one kind; the result has a ``_file`` column naming each row's file."""
+    """Read files of one kind; the result has a ``_file`` column naming each row's file.
+
+    Without a ``schema`` columns and types are taken from the files, for SQLite from the first file's first table.
+    """
     if ext == ".csv":
         reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
         reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
@@ -69,6 +75,8 @@ def read_files(spark: SparkSession, paths: list[str], ext: str, schema: str | No
     elif ext == ".txt":
         df = spark.read.text(paths)
     elif ext == ".db":
+        if schema is None:
+            sqlite_table, schema = sqlite_columns(_local(paths[0]))
         return sqlite_scan(spark, [_local(p) for p in paths], sqlite_table, f"{schema}, _file string", file_column="_file")
     else:
         raise ValueError(f"no reader for {ext}")
@@ -89,72 +97,63 @@ def ingest_folder(spark: SparkSession, folder: str, namespace: str = "lake", rec
     recipes = recipes or RECIPES
     files = [p for p in list_dir(spark, folder) if not _name(p).startswith((".", "_"))]
     report: dict[str, tuple] = {}
-    groups: dict[tuple[str, str], list[str]] = {}
+    datasets: dict[str, dict[str, list[str]]] = {}
     for path in files:
         name = _name(path)
         ext = extension(name)
         if ext not in READERS:
             report[name] = (name, None, "unsupported", None, None)
             continue
-        groups.setdefault((name.split("-", 1)[0], ext), []).append(path)
-
-    for (prefix, ext), paths in sorted(groups.items()):
-        recipe = recipes.get(prefix, Recipe(prefix, None, _unchanged))
-        schema = None if ext == ".txt" else recipe.schema
-        counts, raw, errors = _read_and_count(spark, paths, ext, schema, sqlite_table)
-        for name, err in errors.items():
-            report[name] = (name, prefix, "failed", None, err)
+        datasets.setdefault(dataset_of(name), {}).setdefault(ext, []).append(path)
+
+    for dataset, kinds in sorted(datasets.items()):
+        recipe = recipes.get(dataset, Recipe(dataset, None, _unchanged))
+        counts, parts = {}, []
+        for ext, paths in sorted(kinds.items()):
+            read = lambda some, ext=ext: read_files(spark, some, ext, None if ext == ".txt" else recipe.schema, sqlite_table)
+            found, errors = _counted(read, paths)
+            counts |= found
+            report |= {name: (name, dataset, "failed", None, error) for name, error in errors.items()}
+            filled = [p for p in paths if counts.get(_name(p))]
+            if filled:
+                parts.append(read(filled).drop("_file"))
         outcome = {"status": "empty", "error": None}
-        if raw is not None:
-            try:
-                outcome = guarded_write(recipe.clean(raw.drop("_file")), f"{namespace}.{recipe.table}")
-            finally:
-                raw.unpersist()
+        if parts:
+            outcome = _publish(parts, recipe, namespace)
         for name, n in counts.items():
             if n == 0:
-                report[name] = (name, prefix, "empty", 0, None)
+                report[name] = (name, dataset, "empty", 0, None)
             elif outcome["status"] == "failed":
-                report[name] = (name, prefix, "failed", n, outcome["error"])
+                report[name] = (name, dataset, "failed", n, outcome["error"])
             else:
-                report[name] = (name, prefix, "written", n, None)
+                report[name] = (name, dataset, "written", n, None)
     rows = [report[k] for k in sorted(report)]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def _read_and_count(spark, paths, ext, schema, sqlite_table):
-    """Per-file row counts (by file name), the rows of readable non-empty files, and read errors.
+def _publish(parts: list[DataFrame], recipe: Recipe, namespace: str) -> dict:
+    """Clean and publish a dataset's files of all formats as one table."""
+    try:
+        raw = parts[0]
+        for part in parts[1:]:
+            raw = raw.unionByName(part, allowMissingColumns=True)
+        return guarded_write(recipe.clean(raw), f"{namespace}.{recipe.table}")
+    except Exception as exc:  # rows that cannot be combined or cleaned; other datasets keep loading
+        return {"status": "failed", "rows": None, "error": f"{type(exc).__name__}: {exc}"}
 
-    Normally one scan reads every file; if it fails, each file is read alone to isolate the error.
-    """
+
+def _counted(read: Callable[[list[str]], DataFrame], paths: list[str]) -> tuple[dict[str, int], dict[str, str]]:
+    """Rows of each readable file and the message of each other one, by file name."""
     try:
-        # The scan is kept (memory, then disk) from the counting pass to the publishing pass, so
-        # the files are parsed once; the caller releases it after publishing.
-        df = (read_files(spark, paths, ext, schema, sqlite_table)
-              .withColumn("_name", F.substring_index("_file", "/", -1)).persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            found = {r["_name"]: r["n"] for r in df.groupBy("_name").agg(*_counting(df)).collect()}
-        except Exception:
-            df.unpersist()
-            raise
-        counts = {_name(p): found.get(_name(p), 0) for p in paths}
-        if not any(counts.values()):
-            df.unpersist()
-            return counts, None, {}
-        return counts, df.drop("_name"), {}
-    except Exception:
-        counts, frames, errors = {}, [], {}
-        for p in paths:
-            try:
-                one = read_files(spark, [p], ext, schema, sqlite_table)
-                counts[_name(p)] = one.agg(*_counting(one)).collect()[0]["n"]
-                if counts[_name(p)] > 0:
-                    frames.append(one)
-            except Exception as exc:
-                errors[_name(p)] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
-        raw = None
-        for f in frames:
-            raw = f if raw is None else raw.unionByName(f)
-        return counts, raw, errors
+        df = read(paths).withColumn("_name", F.substring_index("_file", "/", -1))
+        found = {r["_name"]: r["n"] for r in df.groupBy("_name").agg(*_counting(df)).collect()}
+        return {_name(p): found.get(_name(p), 0) for p in paths}, {}
+    except Exception as exc:
+        if len(paths) == 1:
+            return {}, {_name(paths[0]): f"{type(exc).__name__}: {exc}"}
+        half = len(paths) // 2
+        (counts, errors), (more, others) = _counted(read, paths[:half]), _counted(read, paths[half:])
+        return counts | more, errors | others
 
 
 def _counting(df: DataFrame) -> list:

@@ -124,6 +124,28 @@ def _coerce(value, kind: str):
     return value
 
 
+def sqlite_columns(path: str) -> tuple[str, str]:
+    """Name and columns (as DDL) of the first table of a file: integers, other numbers, text and bytes by declared type."""
+    con = _connect(path)
+    try:
+        found = con.execute("SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT LIKE 'sqlite_%' ORDER BY name").fetchone()
+        if found is None:
+            raise ValueError(f"{path} holds no table")
+        columns = con.execute(f"PRAGMA table_info({_quote(found[0])})").fetchall()
+    finally:
+        con.close()
+    return found[0], ", ".join(f"`{name.replace('`', '``')}` {_spark_type(declared or '')}" for _, name, declared, *_ in columns)
+
+
+def _spark_type(declared: str) -> str:
+    upper = declared.upper()
+    if "INT" in upper:
+        return "bigint"
+    if any(part in upper for part in ("CHAR", "CLOB", "TEXT")):
+        return "string"
+    return "binary" if "BLOB" in upper or not upper else "double"
+
+
 class SqliteDataSource(DataSource):
     """``spark.read.format("sqlite").schema(...).option("path", p).option("table", t).load()``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakecraft.functions.timestamps import floor_to_minutes
 from lakecraft.plans.weblogs import WEB_COLUMNS, parse_log_lines
-from lakecraft.streaming.versioned import append_version, read_latest
+from lakecraft.streaming.versioned import NEVER, append_version, read_latest
 
 WINDOW_MINUTES = 5
 WEB_SCHEMA = ("timestamp timestamp, ip string, action string, endpoint string, status int, user_agent string, "
@@ -43,9 +43,9 @@ class WebLogStream:
         self.file_glob = file_glob
         self.files_per_batch = files_per_batch
 
-    def run_requests(self, timeout_seconds: int = 3600) -> None:
+    def run_requests(self) -> None:
         """Parse every newly landed log file once and append its requests."""
-        reader = self.spark.readStream.format("text").option("pathGlobFilter", self.file_glob)
+        reader = self.spark.readStream.format("text").option("pathGlobFilter", self.file_glob).option("maxFileAge", NEVER)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         lines = reader.load(self.paths.landing)
@@ -54,22 +54,22 @@ class WebLogStream:
         query = (parsed.writeStream.format("parquet").option("path", self.paths.requests).partitionBy("date")
                  .option("checkpointLocation", f"{self.paths.checkpoint}/requests")
                  .trigger(availableNow=True).start())
-        _finish(query, timeout_seconds)
+        query.awaitTermination()
 
-    def run_windows(self, timeout_seconds: int = 3600) -> None:
+    def run_windows(self) -> None:
         """Bring the five-minute windows up to date with the committed requests."""
-        reader = self.spark.readStream.schema(WEB_SCHEMA)
+        reader = self.spark.readStream.schema(WEB_SCHEMA).option("maxFileAge", NEVER)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         committed = reader.parquet(self.paths.requests)
         query = (committed.writeStream.foreachBatch(self._refresh_windows)
                  .option("checkpointLocation", f"{self.paths.checkpoint}/windows")
                  .trigger(availableNow=True).start())
-        _finish(query, timeout_seconds)
+        query.awaitTermination()
 
-    def run_available(self, timeout_seconds: int = 3600) -> None:
-        self.run_requests(timeout_seconds)
-        self.run_windows(timeout_seconds)
+    def run_available(self) -> None:
+        self.run_requests()
+        self.run_windows()
 
     def _refresh_windows(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -107,14 +107,3 @@ def read_requests(spark: SparkSession, paths: WebStreamPaths) -> DataFrame:
 def read_windows(spark: SparkSession, paths: WebStreamPaths) -> DataFrame:
     schema = "window_start timestamp, requests bigint, errors bigint, distinct_ips bigint, _version bigint"
     return read_latest(spark, paths.windows, ["window_start"], schema).select(*WINDOW_COLUMNS)
-
-
-def _finish(query, timeout_seconds: int) -> None:
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in time")
-    if query.exception() is not None:
-        raise query.exception()
-
-
