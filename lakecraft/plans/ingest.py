@@ -22,7 +22,7 @@ from lakecraft.plans.ads import clean_ad_events
 from lakecraft.plans.social import clean_social_posts
 from lakecraft.plans.transactions import clean_transactions
 from lakecraft.plans.weblogs import clean_web_logs
-from lakecraft.sources.files import CSV_OPTIONS
+from lakecraft.sources.files import csv_scan, json_scan, text_scan
 from lakecraft.sources.schemas import RAW_AD_EVENTS, RAW_PASSENGERS, RAW_SOCIAL_POSTS, RAW_TRANSACTIONS
 from lakecraft.sources.sqlite import sqlite_columns, sqlite_scan
 
@@ -66,14 +66,11 @@ def read_files(spark: SparkSession, paths: list[str], ext: str, schema: str | No
     Without a ``schema`` columns and types are taken from the files, for SQLite from the first file's first table.
     """
     if ext == ".csv":
-        reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
-        reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-        df = reader.csv(paths)
+        df = csv_scan(spark, paths, schema, mode="FAILFAST")
     elif ext == ".json":
-        reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
-        df = (reader.schema(schema) if schema else reader).json(paths)
+        df = json_scan(spark, paths, schema, mode="FAILFAST")
     elif ext == ".txt":
-        df = spark.read.text(paths)
+        df = text_scan(spark, paths)
     elif ext == ".db":
         if schema is None:
             sqlite_table, schema = sqlite_columns(_local(paths[0]))

@@ -323,8 +323,8 @@ LEFT JOIN (SELECT t.post_id, SUM(l.polarity) AS score FROM tokens t JOIN sentime
 """
 
 _SOCIAL = {"social_posts": CLEAN_SOCIAL_POSTS_SQL}
-_CURRENT = {**_SOCIAL, "current_posts": CURRENT_POSTS_SQL}
-_SCORED = {**_CURRENT, "tokens": TOKENS_SQL, "scored": SCORES_SQL}
+CURRENT_POSTS_CTES = {**_SOCIAL, "current_posts": CURRENT_POSTS_SQL}
+_SCORED = {**CURRENT_POSTS_CTES, "tokens": TOKENS_SQL, "scored": SCORES_SQL}
 
 PUBLISH_SOCIAL_POSTS_SQL = with_ctes("SELECT * FROM social_posts", **_SOCIAL)
 
@@ -333,7 +333,7 @@ SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS r
 FROM (SELECT word, CAST(COUNT(*) AS BIGINT) AS occurrences FROM tokens
       WHERE length(word) > 1 AND word NOT IN (SELECT word FROM stop_words) GROUP BY 1) c
 ORDER BY rank LIMIT 50
-""", **_CURRENT, tokens=TOKENS_SQL)
+""", **CURRENT_POSTS_CTES, tokens=TOKENS_SQL)
 
 POST_SENTIMENT_SCORES_SQL = with_ctes("SELECT post_id, car_make, score, label FROM scored", **_SCORED)
 
@@ -357,7 +357,7 @@ SELECT car_make, CAST(COUNT(*) AS BIGINT) AS posts, CAST(COALESCE(SUM(likes), 0)
        CAST(COALESCE(SUM(comments), 0) AS BIGINT) AS comments, CAST(COALESCE(SUM(shares), 0) AS BIGINT) AS shares,
        AVG(likes) AS avg_likes
 FROM current_posts GROUP BY 1
-""", **_CURRENT)
+""", **CURRENT_POSTS_CTES)
 
 ACTION_MIX_DAILY_SQL = with_ctes("""
 SELECT CAST(timestamp AS DATE) AS day, action, CAST(COUNT(*) AS BIGINT) AS actions
@@ -368,7 +368,7 @@ DEMOGRAPHIC_ENGAGEMENT_SQL = with_ctes("""
 SELECT age_group, gender, CAST(COUNT(*) AS BIGINT) AS posts, AVG(likes) AS avg_likes, AVG(comments) AS avg_comments,
        AVG(shares) AS avg_shares
 FROM current_posts GROUP BY 1, 2
-""", **_CURRENT)
+""", **CURRENT_POSTS_CTES)
 
 TOP_POSTS_PER_BRAND_SQL = with_ctes("""
 SELECT car_make, rank, post_id, engagement FROM (
@@ -377,13 +377,13 @@ SELECT car_make, rank, post_id, engagement FROM (
   FROM (SELECT car_make, post_id, CAST(COALESCE(likes, 0) + COALESCE(comments, 0) + COALESCE(shares, 0) AS BIGINT) AS engagement
         FROM current_posts) e
 ) r WHERE rank <= 3
-""", **_CURRENT)
+""", **CURRENT_POSTS_CTES)
 
 HASHTAG_COUNTS_SQL = with_ctes(r"""
 SELECT tag, CAST(COUNT(DISTINCT post_id) AS BIGINT) AS posts, CAST(COUNT(*) AS BIGINT) AS uses
 FROM (SELECT post_id, lower(unnest(regexp_extract_all(post_content, '#([\p{L}\p{Nd}]+)', 1))) AS tag FROM current_posts) t
 GROUP BY 1
-""", **_CURRENT)
+""", **CURRENT_POSTS_CTES)
 
 CAPPED_ENGAGEMENT_REPORT_SQL = """
 SELECT counter, cap, missing, over_cap, negative, max_raw FROM (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakecraft.functions.numeric import cents, exact_money_sum, null_outside_range, safe_ratio, truncate_to_int
 from lakecraft.functions.timestamps import parse_sales_date
 from lakecraft.lake.tables import publish_and_read
-from lakecraft.operators.cleaning import fill_defaults, normalize_text
+from lakecraft.operators.cleaning import enforce_types, fill_defaults, normalize_text
 from lakecraft.operators.dedup import dedup_by_key
 from lakecraft.operators.median import grouped_upper_median
 from lakecraft.operators.quality import KeyRule, quality_report
@@ -39,7 +39,8 @@ def validate_sales_fields(raw: DataFrame, max_year: int = LAST_MODEL_YEAR) -> Da
     filled = fill_defaults(raw, {c: v for c, v in SALES_DEFAULTS.items() if c in raw.columns})
     cols = {}
     if "amount" in raw.columns:
-        cols["amount"] = null_outside_range(F.col("amount").cast("float"), *AMOUNT_RANGE)
+        filled = enforce_types(filled, {"amount": "float"})
+        cols["amount"] = null_outside_range("amount", *AMOUNT_RANGE)
     if "car_model_year" in raw.columns:
         cols["car_model_year"] = null_outside_range(truncate_to_int("car_model_year"), FIRST_MODEL_YEAR, max_year)
     return filled.withColumns(cols) if cols else filled

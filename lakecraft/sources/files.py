@@ -21,26 +21,26 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\u0000", "multiLin
 from lakecraft.sources.schemas import RAW_SCHEMAS
 
 
-def csv_scan(spark: SparkSession, uri: str, schema: Schema | None = None, null_value: str | None = None) -> DataFrame:
-    """Read CSV with a header row; types from ``schema`` or, without one, inferred."""
-    reader = spark.read.options(**CSV_OPTIONS)
+def csv_scan(spark: SparkSession, uri: str | list[str], schema: Schema | None = None, null_value: str | None = None, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read CSV with a header row; types from ``schema`` or, without one, inferred. Mode FAILFAST raises on malformed rows."""
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", mode)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(uri)
 
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
+def text_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line, in column ``value``."""
     return spark.read.text(path)
 
 
-def json_scan(spark: SparkSession, path: str, schema: Schema | None = None, multiline: bool = True) -> DataFrame:
+def json_scan(spark: SparkSession, path: str | list[str], schema: Schema | None = None, multiline: bool = True, mode: str = "PERMISSIVE") -> DataFrame:
     """Read a JSON document or array (``multiline``) or JSON Lines, with an optional schema.
 
     A multi-line document cannot be split, so each file is one task; JSON Lines splits freely.
     """
-    reader = spark.read.option("multiLine", multiline)
+    reader = spark.read.option("multiLine", multiline).option("mode", mode)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
