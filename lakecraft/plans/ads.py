@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakecraft.functions.numeric import coerce_numeric, exact_money_sum, safe_ratio
 from lakecraft.functions.text import trim_spaces
 from lakecraft.functions.timestamps import parse_mixed_timestamps, utc_date
-from lakecraft.lake.tables import publish_and_read
+from lakecraft.lake.tables import publish_and_read, sql_query
 from lakecraft.operators.quality import KeyRule, quality_report
 from lakecraft.sources.schemas import RAW_AD_EVENTS
 from lakecraft.operators.cleaning import drop_incomplete, indicator_columns, normalize_text
@@ -175,7 +175,7 @@ def collapsed_ad_events_job(spark: SparkSession, tables: str) -> DataFrame:
 def ad_car_countries_job(spark: SparkSession, tables: str) -> DataFrame:
     """Ad hoc SQL over the published lake table: the car and country of every cleaned ad event."""
     publish_ad_events_job(spark, tables)
-    return spark.sql("SELECT car_name, country FROM lake.ad_events")
+    return sql_query(spark, "SELECT car_name, country FROM lake.ad_events")
 
 
 # Device types the ad server may report.
