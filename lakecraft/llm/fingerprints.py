@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 #: Bits of a fingerprint, held as two longs.
 BITS = 128
-#: Votes are counted in four 16-bit lanes of a long, for so many terms at a time that the long stays positive.
-LANES, LANE_BITS, TERMS_AT_ONCE = 4, 16, 32_767
-LANE_ONES = sum(1 << lane * LANE_BITS for lane in range(LANES))
+#: Votes are counted in the bytes of eight longs for so many terms that each long stays positive, ...
+FEW_TERMS, BYTE_ONES = 127, 0x0101010101010101
+#: ... and these counts are added up in the 16-bit lanes of sixteen longs, for so many terms at a time.
+TERMS_AT_ONCE, EVEN_BYTES = 258 * FEW_TERMS, 0x00FF00FF00FF00FF
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,37 +29,48 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _term_hashes(text: Column, seed: int) -> Column:
+def _term_hashes(text: Column) -> Column:
     """A hash of each pair of adjacent words; of a single word if there is only one."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
     pairs = lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(1))), F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(1))),
-                                 lambda a, b: F.xxhash64(F.lit(seed), a, b))
+                                 lambda a, b: F.xxhash64(a, b))
     return let(words, pairs)
 
 
+def _zeros(names: list[str]) -> Column:
+    return F.struct(*(F.lit(0).cast("long").alias(n) for n in names))
+
+
 def _majority(hashes: Column) -> Column:
     """A long whose bits are those set in over half of the hashes."""
-    names = [f"c{i}" for i in range(LANE_BITS)]
-    none = F.struct(*(F.lit(0).cast("long").alias(n) for n in names))
+    small, wide = [f"b{i}" for i in range(8)], [f"c{i}" for i in range(16)]
+
+    def add_term(votes: Column, h: Column) -> Column:
+        return F.struct(*((votes[n] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(BYTE_ONES))).alias(n) for i, n in enumerate(small)))
+
+    def add_few(votes: Column, few: Column) -> Column:
+        spread = [(few[n], 0) for n in small] + [(few[n], 8) for n in small]
+        return F.struct(*((votes[n] + F.shiftrightunsigned(part, by).bitwiseAND(F.lit(EVEN_BYTES))).alias(n) for n, (part, by) in zip(wide, spread)))
 
-    def add(votes: Column, h: Column) -> Column:
-        return F.struct(*((votes[n] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(LANE_ONES))).alias(n) for i, n in enumerate(names)))
+    def count(h: Column, n_terms: Column, start: Column) -> Column:
+        parts = F.sequence(start, F.greatest(start, F.least(start + TERMS_AT_ONCE - 1, n_terms)), F.lit(FEW_TERMS))
+        return F.aggregate(F.transform(parts, lambda at: F.aggregate(F.slice(h, at, F.lit(FEW_TERMS)), _zeros(small), add_term)), _zeros(wide), add_few)
 
     def decide(counted: Column, n_terms: Column) -> Column:
         bits = []
-        for lane in range(LANES):
-            for i, n in enumerate(names):
-                votes = F.aggregate(counted, F.lit(0).cast("long"), lambda total, part: total + F.shiftrightunsigned(part[n], lane * LANE_BITS).bitwiseAND(F.lit(0xFFFF)))
-                bits.append(F.when(votes * 2 > n_terms, F.shiftleft(F.lit(1).cast("long"), lane * LANE_BITS + i)).otherwise(F.lit(0).cast("long")))
+        for lane in range(4):
+            for i, n in enumerate(wide):
+                votes = F.aggregate(counted, F.lit(0).cast("long"), lambda total, part: total + F.shiftrightunsigned(part[n], lane * 16).bitwiseAND(F.lit(0xFFFF)))
+                bits.append(F.when(votes * 2 > n_terms, F.shiftleft(F.lit(1).cast("long"), lane * 16 + i)).otherwise(F.lit(0).cast("long")))
         while len(bits) > 1:  # in pairs, so that the expression stays flat
             bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])]
         return bits[0]
 
-    def count(h: Column) -> Column:
+    def vote(h: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(h), F.lit(1)), F.lit(TERMS_AT_ONCE))
-        return let(F.transform(starts, lambda start: F.aggregate(F.slice(h, start, F.lit(TERMS_AT_ONCE)), none, add)), lambda counted: decide(counted, F.size(h)))
+        return let(F.transform(starts, lambda start: count(h, F.size(h), start)), lambda counted: decide(counted, F.size(h)))
 
-    return let(hashes, count)
+    return let(hashes, vote)
 
 
 def simhash(text: Column) -> Column:
@@ -66,7 +78,9 @@ def simhash(text: Column) -> Column:
 
     Letter case and the kind of white space do not count. Texts without words, and null, have no votes and all bits zero.
     """
-    return F.struct(*(_majority(_term_hashes(text, seed)).alias(name) for seed, name in enumerate(("high", "low"))))
+    # The second half of a term's hash is the hash of its first half, so texts are split only once.
+    halves = lambda h: F.struct(_majority(h).alias("high"), _majority(F.transform(h, lambda x: F.xxhash64(x))).alias("low"))
+    return let(_term_hashes(text), halves)
 
 
 def as_text(fingerprint: Column) -> Column:

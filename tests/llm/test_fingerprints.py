@@ -10,7 +10,7 @@ def plain_bits(spark, texts):
     """Votes counted one by one from Spark's hashes of the terms."""
     terms = {t: [tuple(w[i:i + 2]) for i in range(max(1, len(w) - 1))] if (w := t.lower().split()) else [] for t in texts}
     pairs = spark.createDataFrame(sorted({(*p, None)[:2] for t in terms.values() for p in t}, key=repr), "a string, b string")
-    hashes = {(r.a, r.b): (r.h, r.l) for r in pairs.select("a", "b", F.xxhash64(F.lit(0), "a", "b").alias("h"), F.xxhash64(F.lit(1), "a", "b").alias("l")).collect()}
+    hashes = {(r.a, r.b): (r.h, r.l) for r in pairs.select("a", "b", F.xxhash64("a", "b").alias("h"), F.xxhash64(F.xxhash64("a", "b")).alias("l")).collect()}
     out = {}
     for text, found in terms.items():
         halves = []
@@ -22,7 +22,8 @@ def plain_bits(spark, texts):
 
 
 def test_votes_match_counting_one_by_one(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "TERMS_AT_ONCE", 50)  # so that counts are added up from parts
+    monkeypatch.setattr(fingerprints, "FEW_TERMS", 20)
+    monkeypatch.setattr(fingerprints, "TERMS_AT_ONCE", 60)  # so that counts are added up from parts
     rng = random.Random(0)
     texts = ["", " \n", "one", "One  two", "a b c a b"] + [" ".join(rng.choice("abcdefgh") * rng.randrange(1, 4) for _ in range(rng.randrange(1, 230))) for _ in range(20)]
     rows = spark.createDataFrame([(t, 1) for t in texts], "text string, high int").select("text", as_text(simhash(F.col("text"))).alias("f")).collect()
