@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from .tokenizing import WordCache
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Pairs of pieces whose fit is remembered by a task.
-KNOWN_PAIRS = 1_000_000
+#: Pairs of pieces whose fit is remembered by a task, and rows handled at once.
+KNOWN_PAIRS, ROWS_AT_ONCE = 300_000, 500
 
 
 def marked_words(text: str) -> list[str]:
@@ -50,7 +51,8 @@ class PieceVocabulary:
         self.ids = {model.id_to_piece(i): i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.ids))
+        # Whether an ending of a piece is itself a piece; what is missing here ends no piece.
+        self.endings = {piece[k:]: piece[k:] in self.ids for piece in self.ids for k in range(len(piece))}
         self.fits: dict[tuple[str, str], bool] = {}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("a piece spans several words")
@@ -78,6 +80,7 @@ class PieceVocabulary:
 
     def encode_words(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of each of the sorted ``words``."""
+        endings, fits = self.endings, self.fits
         last = [""]  # the piece in which each prefix of the current word ends
         previous = ""
         for word in words:
@@ -86,11 +89,15 @@ class PieceVocabulary:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                start = end - 1
+                piece = word[start:end]
+                known = endings.get(piece)
+                # A single character always stands for itself, as bytes if it is no piece; longer endings must be pieces.
+                while not ((known or start == end - 1) and (fits.get((last[start], piece)) or self._fit(last[start], piece))):
+                    start -= 1
                     piece = word[start:end]
-                    if (piece in self.ids or start == end - 1) and self._fit(last[start], piece):
-                        last.append(piece)
-                        break
+                    known = endings.get(piece)
+                last.append(piece)
             ids: list[int] = []
             end = len(word)
             while end:
@@ -105,6 +112,18 @@ class PieceVocabulary:
         return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
+@cache
+def worker_vocabulary(model_path: str) -> PieceVocabulary:
+    """The vocabulary, loaded once per Python worker. What it remembers serves the worker's later tasks too."""
+    return PieceVocabulary(model_path)
+
+
+@cache
+def worker_encoder(model_path: str) -> WordCache:
+    """An encoder whose known words serve a Python worker's later tasks too."""
+    return WordCache(marked_words, worker_vocabulary(model_path).encode_words, known_words=250_000)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id and ``pieces``, the ids of its whole text. A null text has none.
 
@@ -112,8 +131,8 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCache(marked_words, PieceVocabulary(model_path).encode_words)
-        for batch in batches:
+        encoder = worker_encoder(model_path)
+        for batch in (whole.slice(k, ROWS_AT_ONCE) for whole in batches for k in range(0, len(whole), ROWS_AT_ONCE)):
             encoded = list(encoder.encode(batch.column(1).to_pylist()))
             offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
             values = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)
@@ -129,9 +148,11 @@ def decode_pieces(encoded: DataFrame, model_path: str, pieces_col: str = "pieces
     kept = encoded.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = PieceVocabulary(model_path)
+        vocabulary = worker_vocabulary(model_path)
         for batch in batches:
-            texts = [vocabulary.decode(ids or []) for ids in batch.column(at).to_pylist()]
+            # In parts, because ids take many times their space as Python numbers.
+            parts = (batch.column(at).slice(k, ROWS_AT_ONCE).to_pylist() for k in range(0, len(batch), ROWS_AT_ONCE))
+            texts = [vocabulary.decode(ids or []) for part in parts for ids in part]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     at = kept.columns.index(pieces_col)

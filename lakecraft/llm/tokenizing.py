@@ -14,7 +14,7 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 #: Words kept by a task, and characters of text handled at once.
-KNOWN_WORDS, BLOCK_CHARS = 600_000, 1 << 20
+KNOWN_WORDS, BLOCK_CHARS = 300_000, 1 << 20
 #: White space next to a space: there the space does not simply open the next word.
 RUN_OF_SPACE = re.compile(r" \s|\s ")
 WORD_BREAK = re.compile(r"(?<=\S)(?= \S)")
@@ -34,11 +34,14 @@ class WordCache:
     """Encodes texts word by word, each distinct word once while it is remembered.
 
     ``split`` cuts a text into words, and ``encode_words`` gives the ids of new words, in the order asked for.
+    The last ``known_words`` words, or up to twice as many, are remembered.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode_words: Callable[[list[str]], Iterable[Iterable[int]]]):
-        self.split, self.encode_words = split, encode_words
+    def __init__(self, split: Callable[[str], list[str]], encode_words: Callable[[list[str]], Iterable[Iterable[int]]],
+                 known_words: int = KNOWN_WORDS):
+        self.split, self.encode_words, self.known_words = split, encode_words, known_words
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -53,9 +56,11 @@ class WordCache:
         yield from self._encode_block(block)
 
     def _encode_block(self, block: list[list[str]]) -> Iterator[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = sorted(set().union(*block).difference(self.known))
+        if len(self.known) > self.known_words:
+            self.known, self.older = {}, self.known  # words that are still in use move over again
+        missing = set().union(*block).difference(self.known)
+        self.known.update((word, self.older[word]) for word in missing.intersection(self.older))
+        new = sorted(missing.difference(self.older))
         for word, encoded in zip(new, self.encode_words(new)):
             ids = array("I", encoded)
             if sys.byteorder == "big":
