@@ -121,7 +121,7 @@ def worker_vocabulary(model_path: str) -> PieceVocabulary:
 @cache
 def worker_encoder(model_path: str) -> WordCache:
     """An encoder whose known words serve a Python worker's later tasks too."""
-    return WordCache(marked_words, worker_vocabulary(model_path).encode_words, known_words=250_000)
+    return WordCache(marked_words, worker_vocabulary(model_path).encode_words, known_words=450_000)
 
 
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
