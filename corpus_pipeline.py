@@ -43,7 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
+    """The token ids of every piece of every document, with their place in sequences of 2048 tokens."""
     return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .storage import cut_lineage
+from .storage import cut_lineage, keep_compressed
 from .tokenizing import WordEncoder
 
 #: Rows packed together in one task, about.
@@ -172,15 +172,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids instead of the ids."""
-    pieces = token_pieces(docs, tokenizer_path, capacity=capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=capacity)
+    """The pieces of ``token_pieces``, each with its ids and its place: ``sequence_id`` and ``offset``."""
+    rows = token_pieces(docs, tokenizer_path, capacity=capacity).withColumn("row", F.monotonically_increasing_id())
+    # The ids are far larger than the rest, so they are kept compressed and join their places last.
+    pieces = keep_compressed(rows)
+    places = pack(pieces.select("row", "length"), capacity=capacity).drop("length")
+    return pieces.join(places.hint("shuffle_hash"), "row").drop("row")
 
 
 def documents_packed(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
-    """The whole ``documents`` table packed into sequences of 2048 tokens.
+    """Where the ``documents`` table goes in sequences of 2048 tokens, with a checksum of each piece's ids.
 
     ``tokenizers`` is the folder of vocabulary files; by default the one that TOKENIZER_DIR names.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), f"{folder}/byte_bpe_50k.tiktoken")
+    packed = pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), f"{folder}/byte_bpe_50k.tiktoken")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

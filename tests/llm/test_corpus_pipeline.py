@@ -3,6 +3,7 @@ import random
 
 import corpus_pipeline
 from lakecraft.llm.personal_data import strict_spans
+from lakecraft.llm.tokenizing import WordEncoder
 
 
 def test_stages_keep_clean_documents_and_act_on_the_others(spark):
@@ -37,3 +38,6 @@ def test_run_on_rows_with_nulls_and_ties(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in out} == {1, 3, 5}
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for i, kept in ((1, text), (3, ""), (5, "write to [EMAIL]")):
+        assert [bytes(r.ids) for r in out if r.doc_id == i] == [next(iter(encoder.encode([kept]))) + bytes(4)]

@@ -38,7 +38,7 @@ def test_search_empties_a_bin_that_best_fit_leaves():
     assert len(after) == 3 and all(sum(lengths[i] for i in b) <= 10 for b in after)
 
 
-def check(rows, texts):
+def check(rows, texts, column="ids"):
     """Whole documents, exact ids, gapless sequences."""
     by_doc, by_sequence = {}, {}
     for r in rows:
@@ -51,7 +51,8 @@ def check(rows, texts):
         assert [r.piece for r in pieces] == list(range(len(pieces))) and sum(r.length for r in pieces) == len(ids)
         assert all(r.length == 2048 for r in pieces[1:])
         for r in pieces:
-            assert r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes())
+            expected = ids[r.start:r.start + r.length].tobytes()
+            assert r[column] == (zlib.crc32(expected) if column == "ids_crc32" else expected)
     for parts in by_sequence.values():
         at = 0
         for r in sorted(parts, key=lambda r: (r.offset, r.length)):
@@ -90,4 +91,4 @@ def test_no_rows_and_odd_lengths(spark):
 def test_small_tables(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()
-    check(documents_packed(spark, tables).collect(), [tuple(r) for r in docs])
+    check(documents_packed(spark, tables).collect(), [tuple(r) for r in docs], "ids_crc32")
