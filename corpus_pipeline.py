@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before kept and returns a DataFrame, which is written
 and read again before the next stage begins. All but the last return the columns of ``documents``.
+Each row is judged by itself, also if its ``doc_id`` is null or repeated.
 """
 
 from __future__ import annotations
@@ -15,28 +16,37 @@ from pyspark.sql import functions as F
 from lakecraft.llm.packing import pack_documents
 from lakecraft.llm.personal_data import find_personal_data, fit_span_model
 from lakecraft.llm.simhash_join import near_duplicates
-from lakecraft.llm.storage import checkpoint_dir
+from lakecraft.llm.storage import checkpoint_dir, keep_compressed
 from lakecraft.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs``, kept with a ``row_key`` that is unique and never null."""
+    return keep_compressed(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    scores = score_toxicity(docs, fit_toxicity(docs, labels))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    scores = score_toxicity(rows, fit_toxicity(docs, labels), "row_key")
+    return rows.join(scores.where("predicted = 1").select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document, that with the smallest id, of each group of near-duplicates; null ids come last."""
+    rows = with_row_key(docs)
+    ranked = rows.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("rank"))
+    kept = near_duplicates(ranked, "rank").where("rank.row_key = component_id.row_key").select("rank.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with their personal data replaced by its kind; ``n_chars`` follows the new text."""
-    found = find_personal_data(docs, fit_span_model(docs)).where(F.size("spans") > 0).select("doc_id", "redacted")
+    rows = with_row_key(docs)
+    found = find_personal_data(rows, fit_span_model(docs), "row_key").where(F.size("spans") > 0).select("row_key", "redacted")
     changed = F.col("redacted").isNotNull()
-    return (docs.join(found, "doc_id", "left")
+    return (rows.join(found, "row_key", "left")
             .withColumn("text", F.when(changed, F.col("redacted")).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(changed, F.char_length("redacted").cast("long")).otherwise(F.col("n_chars")))
             .select(docs.columns))

@@ -41,3 +41,25 @@ def test_run_on_rows_with_nulls_and_ties(spark, tmp_path):
     encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     for i, kept in ((1, text), (3, ""), (5, "write to [EMAIL]")):
         assert [bytes(r.ids) for r in out if r.doc_id == i] == [next(iter(encoder.encode([kept]))) + bytes(4)]
+
+
+def test_stages_judge_rows_with_null_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(2)
+    words = lambda: " ".join(f"{rng.choice('bdfgklm')}{rng.choice('aeiou')}{rng.choice('nrst')}{rng.choice('aeiou')}" for _ in range(60))  # made-up words
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    frame = lambda rows: spark.createDataFrame([(i, t, None, "s", len(t)) for i, t in rows], schema)
+    left = lambda stage, rows: sorted(((r.doc_id, r.text) for r in stage(spark, frame(rows), str(tmp_path)).collect()), key=repr)
+
+    marked = [(i, words() + (" grubzak" * 5 if i % 2 else "")) for i in range(200)]
+    spark.createDataFrame([(i, 1, i % 2) for i, _ in marked], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    toxic, clean = words() + " grubzak" * 5, words()
+    rows = left(corpus_pipeline.drop_toxic, [*marked, (None, toxic), (None, clean), (900, toxic), (900, clean)])
+    assert [r for r in rows if r[0] in (None, 900)] == [(900, clean), (None, clean)]
+
+    a, b, c, d = (words() for _ in range(4))
+    assert left(corpus_pipeline.drop_near_duplicates, [(None, a), (None, b), (3, b), (4, c), (4, c), (4, d), (None, d)]) == sorted(
+        [(None, a), (3, b), (4, c), (4, d)], key=repr)
+
+    # The address is made up.
+    assert left(corpus_pipeline.redact_personal_data, [(None, "to a@b.cd"), (7, "or a@b.cd"), (7, "a@b.cd"), (7, "none")]) == sorted(
+        [(None, "to [EMAIL]"), (7, "or [EMAIL]"), (7, "[EMAIL]"), (7, "none")], key=repr)
