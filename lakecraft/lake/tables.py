@@ -23,7 +23,7 @@ from lakecraft.session import warehouse_dir
 DEFAULT_NAMESPACE = "lake"
 # Folder beside a table's versions that records each complete one.
 COMMITS = "commits"
-COMMIT_SCHEMA = "version string, rows bigint, format string, partition_by array<string>, columns string"
+COMMIT_SCHEMA = "version string, rows bigint, format string, partition_by array<string>, columns string, note string"
 
 
 def split_name(name: str, namespace: str = DEFAULT_NAMESPACE) -> tuple[str, str]:
@@ -50,8 +50,9 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
                    partition_by: Sequence[str] = (), schema: StructType | None = None) -> None:
     """Point catalog entry ``name`` at existing files without copying them.
 
-    An entry with the same columns is moved to the new files in one catalog change, so the name
-    can be read at any time. Only where the columns differ is the old entry dropped first; it is an external
+    An entry with the same columns is moved to the new files in one catalog change, so the name can be read
+    at any time. New columns are added to the entry first, where they read as NULL until it is moved. Only where
+    columns are gone or have other types is the old entry dropped; it is an external
     table, so dropping never deletes files. With ``schema`` the columns are declared
     (partition columns keep their types); without it they are read from the files.
     """
@@ -65,8 +66,12 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
         kind = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").filter(F.col("col_name") == "Type").collect()
         if kind and kind[0]["data_type"].upper() == "MANAGED":
             raise RuntimeError(f"{ns}.{table} is a managed table; refusing to drop it, as that deletes its files")
-        columns = [(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(f"{ns}.{table}")]
-        if fields is not None and columns == [(f.name, f.dataType.simpleString(), f.name in partition_by) for f in fields]:
+        columns = {(c.name, c.dataType, c.isPartition) for c in spark.catalog.listColumns(f"{ns}.{table}")}
+        wanted = {(f.name, f.dataType.simpleString(), f.name in partition_by): f for f in fields or ()}
+        if fields is not None and columns <= set(wanted) and all(partition in columns for partition in wanted if partition[2]):
+            added = [f"{_quote_ident(f.name)} {f.dataType.simpleString()}" for key, f in wanted.items() if key not in columns]
+            if added:
+                spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({', '.join(added)})")
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{loc}'")
             spark.catalog.refreshTable(f"{ns}.{table}")
             return
@@ -83,10 +88,11 @@ def register_table(spark: SparkSession, name: str, location: str, fmt: str = "pa
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
-                  root: str | None = None) -> int:
+                  root: str | None = None, note: str | None = None) -> int:
     """Write ``df`` as the new version of table ``name`` and return the rows written.
 
-    An empty result is not published: the previous version stays current and 0 is returned.
+    An empty result is not published: the previous version stays current and 0 is returned. ``note`` is recorded
+    with the version, in the same step that makes it count.
     """
     spark = df.sparkSession
     path = new_version_path(spark, name, root)
@@ -101,7 +107,7 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fm
     writer.save(path)
     rows = written_rows(spark, obs, "rows", path, df.schema, fmt)
     if rows > 0:
-        commit = [(path.rsplit("/", 1)[-1], rows, fmt, list(partition_by), df.schema.json())]
+        commit = [(path.rsplit("/", 1)[-1], rows, fmt, list(partition_by), df.schema.json(), note)]
         spark.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{table_root(spark, name, root)}/{COMMITS}")
         register_table(spark, name, path, fmt, partition_by, df.schema)
     return rows
@@ -196,6 +202,28 @@ def latest_commit(spark: SparkSession, table_dir: str) -> Row | None:
     return spark.read.schema(COMMIT_SCHEMA).json(f"{table_dir}/{COMMITS}").orderBy(F.desc("version")).first()
 
 
+def committed_notes(spark: SparkSession, name: str) -> DataFrame:
+    """The notes of all committed versions of a table, in column ``note``."""
+    folder = table_root(spark, name)
+    if latest_commit(spark, folder) is None:
+        return spark.createDataFrame([], "note string")
+    return spark.read.schema(COMMIT_SCHEMA).json(f"{folder}/{COMMITS}").select("note").dropna()
+
+
+def committed_table(spark: SparkSession, name: str) -> tuple[Row | None, DataFrame | None]:
+    """The newest committed version of a table with its record, both None if there is none.
+
+    The catalog entry is moved to it as well, in case its writer stopped just before that.
+    """
+    folder = table_root(spark, name)
+    commit = latest_commit(spark, folder)
+    if commit is None:
+        return None, None
+    location, schema = f"{folder}/{commit.version}", StructType.fromJson(json.loads(commit["columns"]))
+    register_table(spark, name, location, commit.format, commit.partition_by, schema)
+    return commit, spark.read.schema(schema).format(commit.format).load(location)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Paths of the entries directly below ``path`` on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

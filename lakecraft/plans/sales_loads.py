@@ -2,11 +2,13 @@
 
 The table is an append-only history: each load appends the extract's validated rows (one per
 ``transaction_id``, NULL ids rejected) under its own ``load_id`` partition, and only then records
-itself in a small loads log. Extracts pending together are applied in one Spark job. Reading takes, per ``transaction_id``, the row of the latest
-committed load, so the latest extract wins, rows are never deleted, and a load that crashed
-before its log entry is simply not visible and is applied again on restart. Reading "as of" a
-time uses only the loads that arrived by then, so older states stay reproducible whatever came
-later. Every read is one partial aggregation over the committed partitions.
+itself in a small loads log. Extracts pending together are applied in one Spark job. A load that crashed
+before its log entry is not visible and is applied again on restart.
+
+After every so many loads the merged table is written down as a snapshot. Reading takes the newest
+snapshot that the asked time allows, and opens only the loads after it; per ``transaction_id`` the latest
+load wins. Reading "as of" a time uses only the loads that arrived by then, so older states stay
+reproducible whatever came later.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.functions.timestamps import to_utc_timestamp_strict
-from lakecraft.lake.tables import table_root
+from lakecraft.lake.tables import list_dir, table_root
 from lakecraft.operators.dedup import dedup_by_key
 from lakecraft.plans.social import file_first_arrivals
 from lakecraft.plans.sqlref import with_ctes
@@ -26,17 +28,20 @@ from lakecraft.sources.files import raw_table, source_id
 from lakecraft.streaming.versioned import path_exists
 
 LOADS_SCHEMA = "load_seq bigint, load_id string, file_name string, arrived_at timestamp"
+# Loads between two snapshots of the merged table.
+SNAPSHOT_LOADS = 32
 # Default audit time (UTC wall clock).
 DEFAULT_AS_OF = "2024-04-01 00:00:00"
 
 
 class SalesHistory:
-    """The versioned transactions table at ``root`` (``history/`` and ``loads/`` below it)."""
+    """The versioned transactions table at ``root`` (``history/``, ``loads/`` and ``snapshots/`` below it)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.history = f"{root.rstrip('/')}/history"
         self.loads = f"{root.rstrip('/')}/loads"
+        self.snapshots = f"{root.rstrip('/')}/snapshots"
 
     def committed(self) -> DataFrame:
         if not path_exists(self.spark, self.loads):
@@ -71,19 +76,45 @@ class SalesHistory:
             ids = [load_id for _, load_id, _, _ in loads]
             return self.spark.read.parquet(self.history).filter(F.col("load_id").isin(ids)).count()
 
+    def last_load(self) -> int:
+        return self.committed().agg(F.max("load_seq")).first()[0] or 0
+
+    def load_rows(self, after: int = 0, loads: DataFrame | None = None) -> DataFrame:
+        """The validated rows of each committed load numbered above ``after``, with ``load_seq`` and ``arrived_at``.
+
+        ``loads`` restricts them to some entries of the loads log. If an extract was committed twice (a replay), the first commit counts.
+        """
+        if not path_exists(self.spark, self.history):
+            return self.spark.createDataFrame([], f"{SALES_SCHEMA}, load_seq bigint, arrived_at timestamp")
+        chosen = dedup_by_key(self.committed() if loads is None else loads, ["file_name"], ["load_seq", "load_id"]).select("load_id", "arrived_at")
+        # Load ids begin with the padded load number, so older partitions are not even listed.
+        later = self.spark.read.parquet(self.history).where(F.col("load_id") >= f"{after + 1:08d}")
+        return later.join(chosen, "load_id").select(*SALES_COLUMNS, "load_seq", "arrived_at")
+
+    def _merged(self, loads: DataFrame, last: int) -> DataFrame:
+        """One row per transaction after the entries ``loads`` of the log, which hold all loads up to number ``last``."""
+        whole = [p for p in list_dir(self.spark, self.snapshots) if path_exists(self.spark, f"{p}/_SUCCESS")]
+        usable = [p for p in whole if int(p.rsplit("/", 1)[-1].split("-")[0]) <= last]
+        newest = max(usable, default=None)
+        rows = self.load_rows(int(newest.rsplit("/", 1)[-1].split("-")[0]) if newest else 0, loads).drop("arrived_at")
+        if newest:
+            rows = rows.unionByName(self.spark.read.schema(f"{SALES_SCHEMA}, load_seq bigint").parquet(newest))
+        return dedup_by_key(rows, ["transaction_id"], ["load_seq", "source_row"], latest=True)
+
+    def write_snapshots(self, every: int = SNAPSHOT_LOADS) -> None:
+        """Write down the merged table after each ``every`` loads that have no snapshot yet. An unfinished one never counts."""
+        done = [int(p.rsplit("/", 1)[-1].split("-")[0]) for p in list_dir(self.spark, self.snapshots) if path_exists(self.spark, f"{p}/_SUCCESS")]
+        for upto in range(max(done, default=0) + every, self.last_load() + 1, every):
+            self._merged(self.committed().where(F.col("load_seq") <= upto), upto).write.parquet(f"{self.snapshots}/{upto:08d}-{uuid.uuid4().hex[:12]}")
+
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table after every committed load (arrived at or before ``as_of``, UTC text, when given)."""
-        loads = self.committed()
+        loads, last = self.committed(), self.last_load()
         if as_of is not None:
-            loads = loads.filter(F.col("arrived_at") <= to_utc_timestamp_strict(F.lit(as_of), "yyyy-MM-dd HH:mm:ss"))
-        # One load per extract: if a load was committed twice (a replay), the first commit counts.
-        chosen = dedup_by_key(loads, ["file_name"], ["load_seq", "load_id"])
-        ids = [r["load_id"] for r in chosen.select("load_id").collect()]
-        if not ids or not path_exists(self.spark, self.history):
-            return self.spark.createDataFrame([], SALES_SCHEMA)
-        hist = self.spark.read.parquet(self.history).filter(F.col("load_id").isin(ids))
-        latest = dedup_by_key(hist.drop("load_id"), ["transaction_id"], ["load_seq", "source_row"], latest=True)
-        return latest.select(*SALES_COLUMNS)
+            in_time = F.col("arrived_at") <= to_utc_timestamp_strict(F.lit(as_of), "yyyy-MM-dd HH:mm:ss")
+            first_late = loads.where(~in_time).agg(F.min("load_seq")).first()[0]
+            loads, last = loads.where(in_time), last if first_late is None else first_late - 1
+        return self._merged(loads, last).select(*SALES_COLUMNS)
 
 
 SALES_SCHEMA = ("transaction_id bigint, first_name string, last_name string, car_name string, car_model string, "
@@ -103,18 +134,20 @@ def sales_extracts(landing: DataFrame, pattern: str = r"^sales-.*\.db$") -> list
 def upsert_extracts(history: SalesHistory, raw: DataFrame, extracts: list[tuple[str, object]]) -> int:
     """Apply every extract not yet committed, numbered in the given order; returns the rows appended."""
     done = history.applied_files()
-    seq = history.committed().agg(F.max("load_seq").alias("m")).collect()[0]["m"] or 0
+    seq = history.last_load()
     pending = []
     for file_name, arrived_at in extracts:
         if file_name not in done:
             seq += 1
             pending.append((file_name, arrived_at, seq))
             done.add(file_name)
-    return history.apply(raw, pending)
+    rows = history.apply(raw, pending)
+    history.write_snapshots()
+    return rows
 
 
-def _history_for(spark: SparkSession, tables: str) -> SalesHistory:
-    # One merged table per landing source: extracts are identified by file name within a source.
+def merged_history(spark: SparkSession, tables: str) -> SalesHistory:
+    """The history of a landing source after every extract so far; files are told apart by name within a source."""
     history = SalesHistory(spark, table_root(spark, f"lake.transactions_merged_{source_id(tables)}"))
     upsert_extracts(history, raw_table(spark, tables, "car_transactions"),
                     sales_extracts(raw_table(spark, tables, "landing_files")))
@@ -123,12 +156,12 @@ def _history_for(spark: SparkSession, tables: str) -> SalesHistory:
 
 def upsert_transactions_job(spark: SparkSession, tables: str) -> DataFrame:
     """Merge every sales extract in arrival order; the merged table, one row per transaction."""
-    return _history_for(spark, tables).read()
+    return merged_history(spark, tables).read()
 
 
 def transactions_as_of_load_job(spark: SparkSession, tables: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The merged table as it stood after the loads that arrived by ``as_of`` (UTC)."""
-    return _history_for(spark, tables).read(as_of=as_of)
+    return merged_history(spark, tables).read(as_of=as_of)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

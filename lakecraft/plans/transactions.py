@@ -210,8 +210,8 @@ def transaction_quality_report(raw: DataFrame) -> DataFrame:
 SALES_REASONS = ("missing_id", "missing_amount", "amount_out_of_range", "year_out_of_range", "bad_date", "missing_country")
 
 
-def quarantine_transactions(raw: DataFrame) -> DataFrame:
-    """Raw sales whose values validation replaced or blanked, with every reason that applies."""
+def sale_reasons() -> F.Column:
+    """Why validation would replace or blank values of a raw sale: the names of all reasons, none for a good one."""
     amount = F.col("amount")
     as_float = amount.cast("float")
     year = truncate_to_int("car_model_year")
@@ -223,8 +223,12 @@ def quarantine_transactions(raw: DataFrame) -> DataFrame:
         "bad_date": ~_real_sales_date(),
         "missing_country": F.col("country").isNull(),
     }
-    reasons = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in SALES_REASONS]), lambda x: x.isNotNull())
-    return (raw.select("source_file", "source_row", "transaction_id", reasons.alias("reasons"))
+    return F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in SALES_REASONS]), lambda x: x.isNotNull())
+
+
+def quarantine_transactions(raw: DataFrame) -> DataFrame:
+    """Raw sales whose values validation replaced or blanked, with every reason that applies."""
+    return (raw.select("source_file", "source_row", "transaction_id", sale_reasons().alias("reasons"))
             .filter(F.size("reasons") > 0))
 
 
@@ -289,8 +293,8 @@ def quarantine_transactions_job(spark, tables):
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def clean_transactions_sql(source: str = "car_transactions", order: str = "source_file DESC, source_row DESC",
-                           carry: str = "") -> str:
-    """Validated sales in SQL: one row per id, the first by ``order``; ``carry`` keeps extra columns."""
+                           carry: str = "", key: str = "transaction_id") -> str:
+    """Validated sales in SQL: one row per ``key``, the first by ``order``; ``carry`` keeps extra columns."""
     return rf"""
 SELECT transaction_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
        trim(car_name, ' ') AS car_name, trim(car_model, ' ') AS car_model, trim(country, ' ') AS country,
@@ -299,7 +303,7 @@ SELECT transaction_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ')
             THEN CAST(try_strptime(transaction_date, '%m/%d/%Y') AS DATE) END AS transaction_date,
        source_file, source_row{carry}
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {order}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn
   FROM (
     SELECT transaction_id, first_name, last_name, car_name, car_model,
            COALESCE(country, 'Unknown') AS country, COALESCE(zip_code, '00000') AS zip_code,

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from lakecraft.lake.tables import table_root
+from lakecraft.lake.tables import list_dir, table_root
 from lakecraft.plans import sales_loads
 from lakecraft.plans.sales_loads import SalesHistory, sales_extracts, upsert_extracts
 from lakecraft.sources.files import raw_table
@@ -32,3 +32,18 @@ def test_resume_after_partial_loads(spark, sf001):
     full = SalesHistory(spark, root).read()
     assert_same_rows(full, sales_loads.UPSERT_TRANSACTIONS_SQL, sf001)
     assert after_first <= full.count()
+
+
+def test_snapshots_change_no_result(spark, sf01):
+    root = table_root(spark, "lake.transactions_snapshot_check")
+    history = SalesHistory(spark, root)
+    raw, extracts = raw_table(spark, sf01, "car_transactions"), sales_extracts(raw_table(spark, sf01, "landing_files"))
+    upsert_extracts(history, raw, extracts)
+    times = [None, "2023-01-01 00:00:00", *(f"{arrived:%Y-%m-%d %H:%M:%S}" for _, arrived in extracts[::8])]
+    before = [history.read(time).collect() for time in times]
+    history.write_snapshots(every=5)
+    assert len(list_dir(spark, history.snapshots)) == len(extracts) // 5
+    for time, rows in zip(times, before):
+        assert sorted(map(repr, history.read(time).collect())) == sorted(map(repr, rows))
+    plan = history.read()._jdf.queryExecution().executedPlan().toString()
+    assert f">= {len(extracts) // 5 * 5 + 1:08d})" in plan.split("PartitionFilters: [")[1].split("]")[0]  # only later loads are opened
