@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecraft.functions.text import trim_spaces, url_path
 from lakecraft.functions.timestamps import utc_date
 from lakecraft.functions.tokens import hashtags
-from lakecraft.lake.tables import json_records, sql_query, table_scan
+from lakecraft.lake.tables import new_version_path, sql_query, table_scan, write_json_lines
 from lakecraft.operators.cleaning import drop_malformed
 from lakecraft.plans import ads, social, transactions, weblogs
 from lakecraft.plans.sqlref import with_ctes
@@ -85,12 +87,17 @@ def post_reach_by_hashtag(posts: DataFrame) -> DataFrame:
 
 
 def serve_tables(spark: SparkSession, names) -> DataFrame:
-    """The rows of any lake tables as JSON objects, beside their table's name. An unknown name raises."""
-    parts = [json_records(table_scan(spark, name)).select(F.lit(name).alias("table_name"), "record") for name in names]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Write lake tables as JSON lines to a new folder each, and return the records beside their table's name.
+
+    Every name is looked up before anything is written; an unknown one raises.
+    """
+    found = {name: table_scan(spark, name) for name in names}
+    parts = []
+    for name, table in found.items():
+        folder = new_version_path(spark, f"served.{name}")
+        write_json_lines(table, folder)
+        parts.append(spark.read.schema("record string").text(folder).select(F.lit(name).alias("table_name"), "record"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------- jobs on the raw feed folder

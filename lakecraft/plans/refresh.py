@@ -58,13 +58,13 @@ def refresh_lake(spark: SparkSession, tables: str, namespace: str = "lake") -> D
         try:
             out = guarded_write(clean(raw_table(spark, tables, feed)), f"{namespace}.{name}")
         except Exception as exc:
-            out = {"status": "failed", "rows": None, "error": f"{type(exc).__name__}: {exc}"[:2000]}
+            out = {"status": "failed", "rows": None, "error": f"{type(exc).__name__}: {exc}"}
         report.append(("dataset", name, out["status"], out["rows"], out["error"]))
     for name, build in dashboards(spark, tables, namespace).items():
         try:
             out = guarded_write(build(), f"{namespace}.dashboard_{name}")
         except Exception as exc:
-            out = {"status": "failed", "rows": None, "error": f"{type(exc).__name__}: {exc}"[:2000]}
+            out = {"status": "failed", "rows": None, "error": f"{type(exc).__name__}: {exc}"}
         report.append(("dashboard", f"dashboard_{name}", out["status"], out["rows"], out["error"]))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

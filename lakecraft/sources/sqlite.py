@@ -1,19 +1,30 @@
 """Partitioned reads of SQLite tables through a Python data source.
 
-Rows are split into ``rowid`` ranges, several per file, and each task opens its file itself; no
-rows pass through the driver. One read can cover many files (one table each), planned once.
+Files are dealt to tasks by their size, small ones together. Only files larger than a task's share are opened for planning, to
+cut them into ``rowid`` ranges at ids that exist; so the number of ranges follows a file's size, however far apart its ids lie.
+Each task opens its files itself and returns Arrow batches; no rows pass through the driver.
 Every file must be readable at the same path from every executor. Tables without a ``rowid``
 (views, ``WITHOUT ROWID`` tables) are read whole in one partition per file.
 """
 
 from __future__ import annotations
 
+import os
 import sqlite3
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Bytes of files for one task, and rows of one Arrow batch.
+TASK_BYTES, BATCH_ROWS = 128 << 20, 10_000
+#: Bits of the whole-number types.
+INTEGER_BITS = {"long": 64, "integer": 32, "short": 16, "byte": 8}
+
 
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -23,25 +34,20 @@ def _connect(path: str) -> sqlite3.Connection:
     return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
 
 
-class _RowidRange:
-    """Rows ``lo..hi`` of one file's table; ``lo`` None means the whole table."""
-
-    def __init__(self, path: str, lo: int | None, hi: int | None):
-        self.path = path
-        self.lo = lo
-        self.hi = hi
+@dataclass
+class RowidRange:
+    """The rows of one file's table from id ``first`` on, before ``stop``; None is no limit."""
 
-    @property
-    def size(self) -> int:
-        return 1 if self.lo is None else self.hi - self.lo + 1
+    path: str
+    first: int | None = None
+    stop: int | None = None
 
 
-class _Ranges(InputPartition):
-    """One task's work: rowid ranges of one or more files."""
+@dataclass
+class Ranges(InputPartition):
+    """One task's work."""
 
-    def __init__(self, ranges: list[_RowidRange]):
-        super().__init__([(r.path, r.lo, r.hi) for r in ranges])
-        self.ranges = ranges
+    ranges: list[RowidRange]
 
 
 class SqliteTableReader(DataSourceReader):
@@ -50,76 +56,84 @@ class SqliteTableReader(DataSourceReader):
         self.paths = [p for p in listed.split("\n") if p]
         self.table = options["table"]
         self.per_file = int(options["partitions"]) if options.get("partitions") else None
-        self.rows_per_partition = int(options.get("rows_per_partition", "1000000"))
+        self.task_bytes = int(options.get("task_bytes", str(TASK_BYTES)))
         self.file_column = options.get("file_column")
         self.schema = schema
 
-    def _ranges(self, path: str) -> list[_RowidRange]:
+    def _ranges(self, path: str, wanted: int) -> list[RowidRange]:
+        """At most ``wanted`` ranges that hold all rows of a file, cut at existing ids near even distances."""
         con = _connect(path)
         try:
-            try:
-                lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
-            except sqlite3.OperationalError:
-                return [_RowidRange(path, None, None)]
+            table = _quote(self.table)
+            first, last = con.execute(f"SELECT min(rowid), max(rowid) FROM {table}").fetchone()
+            if first is None:
+                return [RowidRange(path)]
+            limits = {first + (last - first + 1) * k // wanted for k in range(1, wanted)}
+            starts = {con.execute(f"SELECT min(rowid) FROM {table} WHERE rowid >= ?", (limit,)).fetchone()[0] for limit in limits}
+        except sqlite3.OperationalError:
+            return [RowidRange(path)]
         finally:
             con.close()
-        if lo is None:
-            return []
-        if self.per_file:
-            step = max(1, (hi - lo + self.per_file) // self.per_file)
-        else:
-            step = max(1, self.rows_per_partition)
-        return [_RowidRange(path, start, min(hi, start + step - 1)) for start in range(lo, hi + 1, step)]
-
-    def partitions(self):
-        ranges = [r for p in self.paths for r in self._ranges(p)]
-        if not ranges:
-            return [_Ranges([_RowidRange(self.paths[0], 0, -1)])]
-        if self.per_file:
-            return [_Ranges([r]) for r in ranges]
-        # Pack consecutive ranges (small files) into tasks of about ``rows_per_partition`` rowids.
-        tasks, current, size = [], [], 0
-        for r in ranges:
-            if current and size + r.size > self.rows_per_partition:
-                tasks.append(_Ranges(current))
-                current, size = [], 0
-            current.append(r)
-            size += r.size
-        tasks.append(_Ranges(current))
+        cuts = [None, *sorted(starts - {first}), None]
+        return [RowidRange(path, a, b) for a, b in zip(cuts, cuts[1:])]
+
+    def partitions(self) -> list[Ranges]:
+        tasks: list[Ranges] = []
+        room = 0
+        for path in self.paths:
+            size = os.path.getsize(path)
+            wanted = self.per_file or -(-size // self.task_bytes)
+            if wanted > 1:
+                tasks += [Ranges([part]) for part in self._ranges(path, wanted)]
+                room = 0
+            elif size <= room and not self.per_file:
+                tasks[-1].ranges.append(RowidRange(path))
+                room -= size
+            else:
+                tasks.append(Ranges([RowidRange(path)]))
+                room = self.task_bytes - size
         return tasks
 
-    def read(self, partition):
+    def read(self, partition: Ranges) -> Iterator[pa.RecordBatch]:
         fields = [f for f in self.schema.fields if f.name != self.file_column]
-        cols = ", ".join(_quote(f.name) for f in fields)
-        kinds = [f.dataType.typeName() for f in fields]
-        for r in partition.ranges:
-            extra = (r.path,) if self.file_column else ()
-            con = _connect(r.path)
+        kinds, target = [f.dataType.typeName() for f in fields], to_arrow_schema(self.schema)
+        columns = ", ".join(_quote(f.name) for f in fields) or "1"
+        for part in partition.ranges:
+            limits = [(sign, value) for sign, value in ((">=", part.first), ("<", part.stop)) if value is not None]
+            where = " AND ".join(f"rowid {sign} ?" for sign, _ in limits) or "1"
+            con = _connect(part.path)
             try:
-                if r.lo is None:
-                    cur = con.execute(f"SELECT {cols} FROM {_quote(self.table)}")
-                else:
-                    cur = con.execute(f"SELECT {cols} FROM {_quote(self.table)} WHERE rowid BETWEEN ? AND ?", (r.lo, r.hi))
-                for row in cur:
-                    yield tuple(_coerce(v, k) for v, k in zip(row, kinds)) + extra
+                rows = con.execute(f"SELECT {columns} FROM {_quote(self.table)} WHERE {where}", [value for _, value in limits])
+                while some := rows.fetchmany(BATCH_ROWS):
+                    found = {f.name: _column(values, kind) for f, kind, values in zip(fields, kinds, zip(*some))}
+                    if self.file_column:
+                        found[self.file_column] = [part.path] * len(some)
+                    yield pa.RecordBatch.from_pydict(found, schema=target)
             finally:
                 con.close()
 
 
+def _column(values: tuple, kind: str) -> list | tuple:
+    """Values as a column's type wants them; SQLite does not hold to declared types."""
+    python = {"string": str, "double": float, "float": float}.get(kind, int if kind in INTEGER_BITS else None)
+    if kind in ("string", "double") and set(map(type, values)) <= {python, type(None)}:
+        return values
+    return [_coerce(value, kind) for value in values]
+
+
 def _coerce(value, kind: str):
-    """SQLite values need not match the declared column type; convert or blank them."""
+    """A single value converted to a column's type, or None where that cannot be done."""
     if value is None:
         return None
     try:
-        if kind in ("long", "integer", "short", "byte"):
-            if isinstance(value, float):
-                return int(value) if value == value and abs(value) < 2**63 else None
-            return int(value)
+        if kind in INTEGER_BITS:
+            whole = int(value)
+            return whole if -(1 << INTEGER_BITS[kind] - 1) <= whole < 1 << INTEGER_BITS[kind] - 1 else None
         if kind in ("double", "float"):
             return float(value)
         if kind == "string":
             return value if isinstance(value, str) else str(value)
-    except (TypeError, ValueError):
+    except (TypeError, ValueError, OverflowError):
         return None
     return value
 
@@ -149,9 +163,8 @@ def _spark_type(declared: str) -> str:
 class SqliteDataSource(DataSource):
     """``spark.read.format("sqlite").schema(...).option("path", p).option("table", t).load()``.
 
-    Options: ``path`` or ``paths`` (newline-separated), ``table``, ``rows_per_partition`` (rowids
-    per task, default 1,000,000; small files share a task), or ``partitions`` (a fixed number of
-    rowid ranges per file), and ``file_column`` (a string column of the schema that receives
+    Options: ``path`` or ``paths`` (newline-separated), ``table``, ``task_bytes`` (bytes of files
+    per task; small files share one), or ``partitions`` (at most so many rowid ranges per file), and ``file_column`` (a string column of the schema that receives
     each row's file path).
     """
 
@@ -168,16 +181,16 @@ class SqliteDataSource(DataSource):
 
 def sqlite_scan(spark: SparkSession, path: str | list[str], table: str, schema: StructType | str,
                 partitions: int | None = None, file_column: str | None = None,
-                rows_per_partition: int = 1_000_000) -> DataFrame:
+                task_bytes: int = TASK_BYTES) -> DataFrame:
     """Read every row of one SQLite table from one or many files.
 
-    Tasks hold about ``rows_per_partition`` rowids (small files are packed together), or, with
-    ``partitions``, each file is split into that many rowid ranges.
+    Tasks hold about ``task_bytes`` of files (small ones are read together), or, with
+    ``partitions``, each file is split into at most that many rowid ranges.
     """
     spark.dataSource.register(SqliteDataSource)
     paths = [path] if isinstance(path, str) else list(path)
     reader = (spark.read.format("sqlite").schema(schema).option("paths", "\n".join(paths)).option("table", table)
-              .option("rows_per_partition", str(rows_per_partition)))
+              .option("task_bytes", str(task_bytes)))
     if partitions:
         reader = reader.option("partitions", str(partitions))
     if file_column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.functions.timestamps import floor_to_minutes
+from lakecraft.lake.tables import register_table
 from lakecraft.plans.weblogs import WEB_COLUMNS, parse_log_lines
 from lakecraft.streaming.versioned import NEVER, append_version, read_latest
 
@@ -34,6 +35,7 @@ class WebStreamPaths:
     requests: str         # parsed requests (file sink output)
     windows: str          # versioned five-minute windows
     checkpoint: str       # parent of both queries' checkpoints
+    table: str | None = None  # catalog name of the requests table, if it should have one
 
 
 class WebLogStream:
@@ -55,6 +57,9 @@ class WebLogStream:
                  .option("checkpointLocation", f"{self.paths.checkpoint}/requests")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
+        if self.paths.table:
+            schema = self.spark.createDataFrame([], WEB_SCHEMA).schema
+            register_table(self.spark, self.paths.table, self.paths.requests, partition_by=("date",), schema=schema)
 
     def run_windows(self) -> None:
         """Bring the five-minute windows up to date with the committed requests."""

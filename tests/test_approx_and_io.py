@@ -131,3 +131,21 @@ def test_registration_never_drops_a_managed_table(spark):
 def test_failed_publish_is_reported(spark):
     out = guarded_write(spark.createDataFrame([(1,)], "x int"), "lake.bad`name")
     assert out["status"] == "failed" and out["rows"] is None and out["error"]
+
+
+def test_sqlite_files_are_planned_by_size_not_by_row_ids(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("sparse.db", "dense.db", "empty.db")]
+    ids = [[1, 2, 7, 10**15], list(range(1, 3001)), []]
+    for path, some in zip(paths, ids):
+        con = sqlite3.connect(path)
+        con.execute("CREATE TABLE t (id INTEGER PRIMARY KEY, label TEXT, size INTEGER)")
+        con.executemany("INSERT INTO t VALUES (?, ?, ?)", [(i, i if i == 7 else f"row {i}", "big" if i == 7 else 2**40) for i in some])
+        con.commit()
+        con.close()
+    for limits in ({}, {"task_bytes": 4096}, {"partitions": 5}):
+        df = sqlite_scan(spark, paths, "t", "label string, id long, size int, file string", file_column="file", **limits)
+        assert df.rdd.getNumPartitions() <= 40
+        rows = df.collect()
+        assert sorted((r.file, r.id) for r in rows) == sorted((p, i) for p, some in zip(paths, ids) for i in some)
+        assert {r.label for r in rows if r.id == 7} == {"7"}
+        assert all(r["size"] is None for r in rows)  # text and numbers that are too large
