@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakecraft.functions.numeric import safe_ratio
 from lakecraft.functions.text import trim_spaces, url_path
 from lakecraft.functions.timestamps import utc_date
 from lakecraft.functions.tokens import hashtags
@@ -16,21 +18,34 @@ from lakecraft.plans import ads, social, transactions, weblogs
 from lakecraft.plans.sqlref import with_ctes
 
 HOUR_MICROS = 3_600_000_000
+#: Paths of the car pages, the cart and the checkout.
+FUNNEL_STEPS = (r"^/cars(?:/|\z)", r"^/cart\z", r"^/checkout\z")
+
+
+def in_sessions(web: DataFrame, requests: DataFrame) -> DataFrame:
+    """``requests``, some of the requests ``web`` with ``ip`` and ``timestamp``, each with its ``session_start`` and ``hour``.
+
+    They find their session by address and hour, so an address with very many requests is spread over its hours.
+    """
+    hour = lambda column: F.floor(F.unix_micros(column) / HOUR_MICROS)
+    spans = weblogs.sessions(web).select("ip", "session_start", "session_end", F.explode(F.sequence(hour("session_start"), hour("session_end"))).alias("hour"))
+    return (requests.withColumn("hour", hour("timestamp")).join(spans, ["ip", "hour"])
+            .filter(F.col("timestamp").between(F.col("session_start"), F.col("session_end"))).drop("session_end"))
 
 
 def session_paths(web: DataFrame) -> DataFrame:
     """Every run of three successive paths in web sessions, with how often sessions open with it and hold it.
 
-    Requests find their session by address and hour, so an address with very many requests is spread over
-    its hours; only the requests of one session meet in one place.
+    Runs are found hour by hour, so a session that never ends is spread as well: requests of a session are at most half an hour
+    apart, so the two after any request lie in its hour or the next one, whose requests are read along.
     """
     timed = drop_malformed(web, ["timestamp"]).select("ip", "timestamp", url_path("endpoint").alias("path"))
-    hour = lambda column: F.floor(F.unix_micros(column) / HOUR_MICROS)
-    spans = weblogs.sessions(web).select("ip", "session_start", "session_end", F.explode(F.sequence(hour("session_start"), hour("session_end"))).alias("hour"))
-    placed = (timed.withColumn("hour", hour("timestamp")).join(spans, ["ip", "hour"])
-              .filter(F.col("timestamp").between(F.col("session_start"), F.col("session_end"))))
-    order = Window.partitionBy("ip", "session_start").orderBy("timestamp", "path")
-    runs = placed.select("path", *(F.lead("path", k).over(order).alias(f"next{k}") for k in (1, 2)), F.row_number().over(order).alias("place"))
+    placed = in_sessions(web, timed)
+    first_hour = F.floor(F.unix_micros("session_start") / HOUR_MICROS)
+    read_in = placed.withColumn("part", F.explode(F.when(F.col("hour") > first_hour, F.array("hour", F.col("hour") - 1)).otherwise(F.array("hour"))))
+    order = Window.partitionBy("ip", "session_start", "part").orderBy("timestamp", "path")
+    runs = (read_in.select("path", *(F.lead("path", k).over(order).alias(f"next{k}") for k in (1, 2)), "hour", "part",
+                           F.when(F.col("part") == first_hour, F.row_number().over(order)).alias("place")).where("hour = part"))
     whole = F.col("next2").isNotNull() | (F.col("place") == 1)
     per = (runs.filter(whole).groupBy(F.col("path").alias("first_path"), F.col("next1").alias("second_path"), F.col("next2").alias("third_path"))
            .agg(F.count_if(F.col("place") == 1).alias("openings"), F.count(F.lit(1)).alias("occurrences")))
@@ -41,6 +56,33 @@ def session_paths(web: DataFrame) -> DataFrame:
     return per.join(ranks, "openings").select("first_path", "second_path", "third_path", "openings", "occurrences", "rank")
 
 
+def checkout_funnel(web: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, limit_minutes: int = 60) -> DataFrame:
+    """How many sessions of each day get through ``steps``, patterns of paths, one strictly after the other.
+
+    A session reaches a step if some choice of its requests does so, with the last at most ``limit_minutes`` after the
+    first. The latest possible start is carried from step to step. Only requests for a step are looked at, in parts as long as the limit,
+    each read together with the part before, so long sessions are spread.
+    """
+    path = url_path("endpoint")
+    step = F.coalesce(*(F.when(path.rlike(pattern), F.lit(k)) for k, pattern in enumerate(steps, 1)))
+    wanted = web.where("timestamp IS NOT NULL").select("ip", "timestamp", step.alias("step")).where("step IS NOT NULL").distinct()
+    t, limit = F.unix_micros("timestamp"), limit_minutes * 60_000_000
+    own = F.floor(t / limit)
+    placed = (in_sessions(web, wanted).withColumns({"t": t, "own": own}).withColumn("part", F.explode(F.array("own", F.col("own") + 1)))
+              .withColumn("start", F.when(F.col("step") == 1, F.col("t"))))
+    earlier = Window.partitionBy("ip", "session_start", "part").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    for k in range(2, len(steps) + 1):
+        latest = F.max(F.when(F.col("step") == k - 1, F.col("start"))).over(earlier)
+        placed = placed.withColumn("start", F.when(F.col("step") == k, latest).otherwise(F.col("start")))
+    reached = (placed.where((F.col("own") == F.col("part")) & (F.col("t") - F.col("start") <= limit))
+               .groupBy("ip", "session_start").agg(F.max("step").alias("reached")))
+    every = weblogs.sessions(web).select("ip", "session_start")
+    counts = [F.count(F.lit(1)), *(F.count_if(F.col("reached") >= k) for k in range(1, len(steps) + 1))]
+    daily = every.join(reached, ["ip", "session_start"], "left").groupBy(utc_date("session_start").alias("day")).agg(F.array(*counts).alias("n"))
+    return (daily.select("day", "n", F.explode(F.sequence(F.lit(1), F.lit(len(steps)))).alias("step"))
+            .select("day", "step", F.get("n", F.col("step")).alias("sessions"), safe_ratio(F.get("n", F.col("step")), F.get("n", F.col("step") - 1)).alias("rate")))
+
+
 def visitor_retention_weekly(web: DataFrame) -> DataFrame:
     """Per week of first visit and weeks since: how many of its visitors came that week."""
     visits = drop_malformed(web, ["timestamp"]).select("ip", F.trunc(utc_date("timestamp"), "week").alias("week")).distinct()
@@ -106,6 +148,10 @@ def session_paths_job(spark, tables):
     return session_paths(weblogs.web_logs_from(spark, tables))
 
 
+def checkout_funnel_job(spark, tables):
+    return checkout_funnel(weblogs.web_logs_from(spark, tables))
+
+
 def visitor_retention_weekly_job(spark, tables):
     return visitor_retention_weekly(weblogs.web_logs_from(spark, tables))
 
@@ -145,6 +191,24 @@ SELECT ip, timestamp, split_part(endpoint, '?', 1) AS path,
 FROM web_logs WHERE timestamp IS NOT NULL
 """, timed="SELECT *, SUM(opens) OVER (PARTITION BY ip ORDER BY timestamp RANGE UNBOUNDED PRECEDING) AS sid FROM gaps")
 
+CHECKOUT_FUNNEL_SQL = with_ctes("""
+SELECT d.day, k.step, CAST(COUNT(*) FILTER (WHERE reached >= k.step) AS BIGINT) AS sessions,
+       COUNT(*) FILTER (WHERE reached >= k.step) / NULLIF(COUNT(*) FILTER (WHERE reached >= k.step - 1), 0) AS rate
+FROM (SELECT ip, sid, CAST(MIN(timestamp) AS DATE) AS day FROM timed GROUP BY 1, 2) d
+JOIN (SELECT s.ip, s.sid, CASE WHEN bool_or(c.timestamp IS NOT NULL) THEN 3 WHEN bool_or(b.timestamp IS NOT NULL) THEN 2 WHEN bool_or(a.timestamp IS NOT NULL) THEN 1 ELSE 0 END AS reached
+      FROM (SELECT DISTINCT ip, sid FROM timed) s
+      LEFT JOIN steps a ON a.ip = s.ip AND a.sid = s.sid AND a.step = 1
+      LEFT JOIN steps b ON b.ip = s.ip AND b.sid = s.sid AND b.step = 2 AND b.timestamp > a.timestamp AND b.timestamp <= a.timestamp + INTERVAL 60 MINUTE
+      LEFT JOIN steps c ON c.ip = s.ip AND c.sid = s.sid AND c.step = 3 AND c.timestamp > b.timestamp AND c.timestamp <= a.timestamp + INTERVAL 60 MINUTE
+      GROUP BY 1, 2) r ON r.ip = d.ip AND r.sid = d.sid
+CROSS JOIN (VALUES (1), (2), (3)) k(step) GROUP BY 1, 2
+""", web_logs=weblogs.CLEAN_WEB_LOGS_SQL, gaps="""
+SELECT ip, timestamp, split_part(endpoint, '?', 1) AS path,
+       CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY ip ORDER BY timestamp) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+FROM web_logs WHERE timestamp IS NOT NULL
+""", timed="SELECT *, SUM(opens) OVER (PARTITION BY ip ORDER BY timestamp RANGE UNBOUNDED PRECEDING) AS sid FROM gaps", steps="""
+SELECT DISTINCT ip, sid, timestamp, CASE WHEN path = '/cars' OR starts_with(path, '/cars/') THEN 1 WHEN path = '/cart' THEN 2 WHEN path = '/checkout' THEN 3 END AS step FROM timed""")
+
 VISITOR_RETENTION_WEEKLY_SQL = with_ctes("""
 SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, CAST(COUNT(*) AS BIGINT) AS visitors,
        CAST(any_value(cohort_size) AS BIGINT) AS cohort_size, COUNT(*) / any_value(cohort_size) AS retention
