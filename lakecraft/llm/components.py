@@ -16,7 +16,7 @@ def _state(links: DataFrame) -> tuple:
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
     """``links`` with the least ``low`` of each ``high`` beside it."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = cut_lineage(links.groupBy("high").agg(F.min("low").alias("least")))
     return links.join(least, "high")
 
 
@@ -30,8 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round hangs a node's larger neighbours onto its least neighbour, then a node's smaller
     neighbours likewise, until every component is a star around its smallest node. The number of
     rounds grows with the logarithm of the longest path. Only per-node minima are gathered, by
-    partial aggregation, and the joins are plain inner joins whose hot keys adaptive execution
-    can split, so a node with very many links does not need its own task.
+    partial aggregation, and written down before they are joined: adaptive execution splits the hot keys of a join
+    only if both sides come straight from a shuffle, so a node with very many links does not need its own task.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns[:2])
     links = cut_lineage(links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())

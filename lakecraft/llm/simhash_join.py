@@ -162,8 +162,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
     grouped = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                .withColumn("root", F.coalesce("root", "fingerprint")))
-    least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    groups = grouped.join(least, "root").select("fingerprint", "component_id")
+    # Written down, so that the next join is one of two plain shuffles, whose large groups can be split.
+    grouped = cut_lineage(grouped)
+    least = cut_lineage(grouped.groupBy("root").agg(F.min("least_id").alias("component_id")))
+    groups = cut_lineage(grouped.join(least, "root").select("fingerprint", "component_id"))
     return rows.join(groups, "fingerprint").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 

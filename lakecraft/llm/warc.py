@@ -21,7 +21,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     StringStartsWith, WriterCommitMessage)
 from pyspark.sql.types import StructType
 
-from .storage import checkpoint_dir
+from .storage import checkpoint_dir, cut_lineage
 from .warc_format import SAME_PAYLOAD, build, gzipped, records
 
 #: Columns that hold a header as it is; conditions on them are pushed down.
@@ -214,14 +214,14 @@ def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     payloads are always written. Null pages are empty ones. A page without an id is a response
     if no page with an id has its payload. Record ids are ``<urn:page:ID>``. Other columns are ignored.
 
-    Only digests are grouped, and the first page of each repeated payload is joined to the pages
-    by equality, in a join whose hot digests adaptive execution can split.
+    Only digests are grouped. The first page of each repeated payload is written down and then joined to the pages
+    by equality; both sides come straight from a shuffle, so adaptive execution can split hot digests.
     """
     page_uri = lambda page: F.format_string("<urn:page:%s>", page.cast("string"))
     rows = (pages.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{url_col}`").alias("target_uri"),
                          F.coalesce(F.col(f"`{html_col}`").cast("string"), F.lit("")).cast("binary").alias("payload"))
             .withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "digest": base32_sha1(F.col("payload"))}))
-    firsts = (rows.where(F.col("payload_bytes") >= revisit_bytes).groupBy("digest")
+    firsts = cut_lineage(rows.where(F.col("payload_bytes") >= revisit_bytes).groupBy("digest")
               .agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").select("digest", "first"))
     again = (F.col("payload_bytes") >= revisit_bytes) & F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     records_ = rows.join(firsts, "digest", "left").select(
