@@ -97,41 +97,42 @@ def pack(rows: DataFrame, length_col: str = "length", capacity: int = 2048) -> D
 
     Rows are dealt to groups of about ``GROUP_ROWS`` by their position, whatever their values. A
     level of packing leaves a few loose sequences per group to the next one, which so has
-    thousands of times fewer rows, until one group holds the rest or packing again no longer helps.
+    thousands of times fewer rows, until one group holds the rest or packing again saves no sequence.
     """
     kept = rows.drop("sequence_id", "offset")
     names = [f"c{i}" for i in range(len(kept.columns))]
     left = cut_lineage(kept.toDF(*names))
     length = names[kept.columns.index(length_col)]
-    schema = T.StructType([*left.schema.fields, *(T.StructField(n, T.LongType()) for n in ("sequence_id", "offset")), T.StructField("loose", T.BooleanType())])
+    schema = T.StructType([*left.schema.fields, *(T.StructField(n, T.LongType()) for n in ("sequence_id", "offset")), *(T.StructField(n, T.BooleanType()) for n in ("first", "loose"))])
 
     def packed(level: int):
         def run(key: tuple, table: pa.Table) -> pa.Table:
             table = table.drop_columns(["group"])
             lengths = [x or 0 for x in table.column(length).to_pylist()]
             bins = improve(best_fit(lengths, capacity), lengths, capacity)
-            sequence, offset, loose = (np.zeros(len(lengths), t) for t in (np.int64, np.int64, bool))
+            sequence, offset, first, loose = (np.zeros(len(lengths), t) for t in (np.int64, np.int64, bool, bool))
             for number, items in enumerate(bins):
                 at = np.cumsum([0, *(lengths[i] for i in items)])
                 offset[items], sequence[items] = at[:-1], number
+                first[items[0]] = True
                 loose[items] = at[-1] < capacity * (1 - LOOSE_SHARE)
             sequence += (level << 56) + (key[0].as_py() << 16)
-            for name, values in (("sequence_id", sequence), ("offset", offset), ("loose", loose)):
+            for name, values in (("sequence_id", sequence), ("offset", offset), ("first", first), ("loose", loose)):
                 table = table.append_column(name, pa.array(values))
             return table
         return run
 
-    finished, count, level = [], left.count(), 0
+    finished, count, level, sequences = [], left.count(), 0, float("inf")
     while True:
         groups = -(-count // GROUP_ROWS)
         dealt = left.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(max(1, groups))))
         placed = cut_lineage(dealt.groupBy("group").applyInArrow(packed(level), schema))
-        again = placed.where("loose").count() if groups > 1 else 0
-        if not again or again > count // 2:
+        packed_now, again, loose_now = placed.agg(F.count_if("first"), F.count_if("loose"), F.count_if(F.col("first") & F.col("loose"))).first()
+        if groups <= 1 or not again or packed_now >= sequences:
             finished.append(placed)
             break
         finished.append(placed.where("NOT loose"))
-        left, count, level = placed.where("loose").select(*names), again, level + 1
+        left, count, level, sequences = placed.where("loose").select(*names), again, level + 1, loose_now
     out = finished[0]
     for part in finished[1:]:
         out = out.unionByName(part)

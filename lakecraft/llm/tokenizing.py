@@ -17,6 +17,8 @@ END_OF_TEXT = "<|endoftext|>"
 KNOWN_WORDS, BLOCK_CHARS = 300_000, 1 << 20
 #: White space next to a space: there the space does not simply open the next word.
 RUN_OF_SPACE = re.compile(r" \s|\s ")
+#: White space that the split pattern would search back and forth for too long.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 WORD_BREAK = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -83,4 +85,13 @@ class WordEncoder(WordCache):
         super().__init__(words, lambda new: map(self._encode_word, new))
 
     def _encode_word(self, word: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(word):
+            # A run is merged by itself, but for its last character, which belongs to what follows.
+            stop = run.end() - (run.end() < len(word))
+            ids += self._encode_text(word[at:run.start()]) + self.encoding._encode_single_piece(word[run.start():stop])
+            at = stop
+        return ids + self._encode_text(word[at:])
+
+    def _encode_text(self, word: str) -> list[int]:
         return self.encoding.encode(word, allowed_special="all") if END_OF_TEXT in word else self.encoding.encode_ordinary(word)

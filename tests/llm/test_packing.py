@@ -5,8 +5,10 @@ import zlib
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lakecraft.llm import packing
 from lakecraft.llm.packing import best_fit, documents_packed, improve, pack, pack_documents
 from lakecraft.llm.tokenizing import WordEncoder
 
@@ -73,8 +75,6 @@ def test_documents_are_packed_whole(spark):
 
 
 def test_many_groups_waste_little(spark):
-    from pyspark.sql import functions as F
-
     rows = spark.range(30_000).select((F.pmod(F.xxhash64("id"), F.lit(1500)) + 1).alias("length"), F.lit("kept").alias("offset"), F.col("id").alias("group"))
     got = pack(rows).groupBy("sequence_id").agg(F.sum("length").alias("fill"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
     total = sum(r.fill for r in got)
@@ -92,3 +92,15 @@ def test_small_tables(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()
     check(documents_packed(spark, tables).collect(), [tuple(r) for r in docs], "ids_crc32")
+
+
+def test_long_white_space_is_encoded_like_any_other_text():
+    runs = [" " * 2_000_000, "\n" * 2_000_000, "x" + " " * 5000 + "y", "x" + " " * 5000, "\u3000" * 3000 + "\n" * 3000 + "'s", "\x1c" * 3000 + "\t" * 1000 + " a" + " \n" * 2000 + "\nb"]
+    assert [np.frombuffer(b, "<u4").tolist() for b in BY_WORD.encode(runs)] == [WHOLE.encode(t, add_special_tokens=False).ids for t in runs]
+
+
+def test_levels_go_on_while_they_save_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_ROWS", 100)
+    rows = spark.range(800).select(F.when(F.col("id") % 8 == 0, 900).otherwise(1100).alias("length"))
+    found = pack(rows).groupBy("sequence_id").agg(F.sum("length").alias("fill")).agg(F.count("*"), F.max("fill")).first()
+    assert tuple(found) == (700, 2000)  # each short row shares a long one's sequence, all other long ones are alone
