@@ -29,9 +29,9 @@ from .storage import cut_lineage
 WORD = re.compile(r"[^\W\d_]+")
 PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 #: At most so many texts are fitted on: confirmed toxic ones, and ones whose label is not looked at.
-MAX_TOXIC, MAX_UNLABELLED = 5_000, 10_000
+MAX_TOXIC, MAX_UNLABELLED = 6_000, 12_000
 #: A feature is used if it is in this many toxic texts, and this typical of them (count times log of lift).
-MIN_COUNT, MIN_EVIDENCE, MAX_FEATURES = 3, 10.0, 2_000
+MIN_COUNT, MIN_EVIDENCE = 3, 10.0
 STEPS, STEP_SIZE, SHRINK = 300, 0.05, 1e-5
 #: Entries after which a counter or cache is emptied, to bound a task's memory.
 CACHE_ENTRIES = 300_000
@@ -102,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Train on texts that ``labels`` marks with 1, and on texts whose mark is hidden.
 
     At most ``max_toxic`` and ``max_unlabelled`` texts are used, chosen by a hash of their id; only
-    their chosen features reach the driver. ``class_prior`` is the share of toxic texts; by default
+    their chosen features reach the driver. Of texts with the same id only the smallest is used. ``class_prior`` is the share of toxic texts; by default
     it is taken from all marks. Null ids and marks are ignored; of repeated ids the highest mark
     counts. Without any confirmed text the model gives every text the score zero.
     """
@@ -115,7 +115,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     hidden = marks.orderBy(*by_hash).limit(max_unlabelled).select("id", F.lit(False).alias("confirmed"))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     # The chosen ids are bounded by the two limits, so they may be broadcast.
-    sample = cut_lineage(texts.join(F.broadcast(toxic.unionByName(hidden)), "id").select("confirmed", "text"))
+    found = texts.join(F.broadcast(toxic.unionByName(hidden)), "id").groupBy("confirmed", "id").agg(F.min("text").alias("text"))
+    sample = cut_lineage(found.select("confirmed", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = Counter(), Counter()
@@ -143,9 +144,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     chosen = (sample.mapInArrow(count, "feature string, in_toxic long, in_hidden long")
               .groupBy("feature").agg(F.sum("in_toxic").alias("t"), F.sum("in_hidden").alias("u"))
               .withColumn("evidence", F.col("t") * F.log(lift))
-              .where((F.col("t") >= MIN_COUNT) & (F.col("evidence") >= MIN_EVIDENCE))
-              .orderBy(F.desc("evidence"), "feature").limit(MAX_FEATURES))
-    features = {row.feature: i for i, row in enumerate(chosen.collect())}
+              .where((F.col("t") >= MIN_COUNT) & (F.col("evidence") >= MIN_EVIDENCE)))
+    # All that pass are used; the sample bounds their number.
+    features = {row.feature: i for i, row in enumerate(chosen.orderBy("feature").collect())}
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,8 +1,11 @@
+import math
 import os
 import random
 
+import numpy as np
 import pytest
 
+from lakecraft.llm import toxicity
 from lakecraft.llm.toxicity import documents_toxicity, fit_toxicity, score_toxicity
 
 
@@ -46,3 +49,31 @@ def test_accuracy_on_held_out_documents(spark):
     assert wins / len(toxic) / len(clean) > 0.97
     assert sum(r.predicted for r in toxic) > 0.8 * len(toxic)
     assert sum(r.predicted for r in clean) < 0.01 * len(clean)
+
+
+def test_limits_hold_for_repeated_ids(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 2, f"grawl {i}") for i in range(500)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "_risk_descent", lambda toxic, hidden, n, prior: seen.append((len(toxic), len(hidden))) or (np.zeros(n), 0.0))
+    fit_toxicity(docs, labels, max_toxic=1, max_unlabelled=1)
+    assert seen == [(1, 1)]
+
+
+def test_descent_reaches_the_least_risk():
+    """The risk as it is defined, text by text; no step from the found weights lowers it by much."""
+    rng, prior = np.random.default_rng(1), 0.3
+    sample = lambda n, rates: [np.flatnonzero(rng.random(3) < rates).astype(np.int32) for _ in range(n)]
+    toxic = sample(300, [0.7, 0.4, 0.3])
+    hidden = sample(200, [0.7, 0.4, 0.3]) + sample(500, [0.2, 0.4, 0.5])
+
+    def risk(w):
+        loss = lambda rows, sign: sum(math.log1p(math.exp(-sign * (w[3] + sum(w[f] for f in row)))) for row in rows) / len(rows)
+        return prior * loss(toxic, 1) + max(0.0, loss(hidden, -1) - prior * loss(toxic, -1))
+
+    weights, bias = toxicity._risk_descent(toxic, hidden, 3, prior)
+    found = np.append(weights, bias)
+    assert risk(found) < risk(np.zeros(4)) - 0.05
+    for direction in np.concatenate([np.eye(4), rng.standard_normal((20, 4))]):
+        for size in (-0.3, -0.05, 0.05, 0.3):
+            assert risk(found + size * direction) > risk(found) - 1e-3
