@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import cut_lineage
+
 
 def host(url: Column) -> Column:
     """The host of a URL in lower case, without user, port and closing dot; empty if there is none."""
@@ -22,16 +24,19 @@ def path(url: Column) -> Column:
     return F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^?#]*)", 1)
 
 
-def _beginnings(parts: Column, joiner: str) -> Column:
-    """All runs of ``parts`` from the first on, joined; none for no parts."""
-    return F.when(F.size(parts) > 0, F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1))), lambda n: F.array_join(F.slice(parts, F.lit(1), n), joiner))).otherwise(F.array())
+def _beginnings(parts: Column, joiner: str, most: int) -> Column:
+    """All runs of up to ``most`` of ``parts`` from the first on, joined; none for no parts."""
+    return F.when(F.size(parts) > 0, F.transform(F.sequence(F.lit(1), F.greatest(F.least(F.size(parts), F.lit(most)), F.lit(1))), lambda n: F.array_join(F.slice(parts, F.lit(1), n), joiner))).otherwise(F.array())
+
 
+def patterns_for(url: Column, most_labels: int, most_folders: int) -> Column:
+    """Every entry that may cover a URL: its host and parent domains, alone and with each whole beginning of the path.
 
-def patterns_for(url: Column) -> Column:
-    """Every entry that covers a URL: its host and parent domains, alone and with each whole beginning of the path."""
+    Entries with more than ``most_labels`` parts of a domain, or ``most_folders`` of a path, are left out.
+    """
     labels = F.reverse(F.split(host(url), r"\."))
-    domains = F.transform(_beginnings(labels, "."), lambda d: F.array_join(F.reverse(F.split(d, r"\.")), "."))
-    folders = F.concat(F.array(F.lit("")), F.transform(_beginnings(F.filter(F.split(path(url), "/"), lambda p: p != ""), "/"), lambda p: F.concat(F.lit("/"), p)))
+    domains = F.transform(_beginnings(labels, ".", most_labels), lambda d: F.array_join(F.reverse(F.split(d, r"\.")), "."))
+    folders = F.concat(F.array(F.lit("")), F.transform(_beginnings(F.filter(F.split(path(url), "/"), lambda p: p != ""), "/", max(most_folders, 1)), lambda p: F.concat(F.lit("/"), p)))
     return F.array_distinct(F.flatten(F.transform(domains, lambda d: F.transform(folders, lambda p: F.concat(d, p)))))
 
 
@@ -63,13 +68,15 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
     Captures of the same URL at the same time are judged once. The joins are by equality of a pattern or a URL and time,
     so adaptive execution can split those of very frequent hosts.
     """
-    kept = captures.drop("lists")
-    url, time = F.col(f"`{url_col}`"), F.col(f"`{time_col}`")
+    kept = captures.drop("lists").alias("capture")
+    url, time = F.col(f"capture.`{url_col}`"), F.col(f"capture.`{time_col}`")
     asked = kept.select(url.alias("judged_url"), time.alias("judged_at")).dropna().distinct()
-    spans = active_intervals(changes)
+    spans = cut_lineage(active_intervals(changes))
+    # No URL needs patterns longer than the longest entry.
+    labels, folders = spans.agg(*(F.coalesce(F.max(F.size(F.split(F.substring_index("pattern", "/", n), sep))), F.lit(1)) for n, sep in ((1, r"\."), (10**6, "/")))).first()
     active = (F.col("judged_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("judged_at") < F.col("until")))
-    on_lists = (asked.withColumn("pattern", F.explode(patterns_for(F.col("judged_url")))).join(spans, "pattern").where(active)
+    on_lists = (asked.withColumn("pattern", F.explode(patterns_for(F.col("judged_url"), labels, folders - 1))).join(spans, "pattern").where(active)
                 .groupBy("judged_url", "judged_at").agg(F.array_sort(F.collect_set("list_name")).alias("lists")))
-    columns = [kept[f"`{c}`"] for c in kept.columns]
-    joined = kept.join(on_lists, (url == F.col("judged_url")) & (time == F.col("judged_at")), "left")
-    return joined.select(*columns, F.coalesce("lists", F.array().cast("array<string>")).alias("lists"))
+    columns = [F.col(f"capture.`{c}`") for c in kept.columns]
+    joined = kept.join(on_lists.alias("judged"), (url == F.col("judged.judged_url")) & (time == F.col("judged.judged_at")), "left")
+    return joined.select(*columns, F.coalesce("judged.lists", F.array().cast("array<string>")).alias("lists"))

@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import time
 
 from lakecraft.llm.url_lists import judge_captures
 
@@ -38,3 +39,15 @@ def test_odd_rows(spark):
     assert sorted((r.id, r.lists) for r in judge_captures(df, changes).collect()) == [(1, []), (2, []), (3, []), (4, ["L"]), (4, ["L"]), (5, [])]
     assert judge_captures(df.limit(0), changes).count() == 0
     assert {len(r.lists) for r in judge_captures(df, changes.limit(0)).collect()} == {0}
+
+
+def test_any_column_names_and_very_long_urls(spark):
+    names = ["url", "fetched_at", "judged_url", "judged_at", "pattern", "lists", "judged", "capture", "a.b"]
+    deep = "http://" + "s." * 30_000 + "a.com/" + "p/" * 50_000
+    df = spark.createDataFrame([(deep, DAY(1), *range(7)), ("http://b.org", DAY(1), *range(7))], ", ".join(f"`{n}` {t}" for n, t in zip(names, ["string", "timestamp"] + ["int"] * 7)))
+    changes = spark.createDataFrame([("L", "a.com/p/p", DAY(0), True), ("M", "x.a.com", DAY(0), True)], CHANGES)
+    started = time.monotonic()
+    got = judge_captures(df, changes)
+    assert got.columns == [n for n in names if n != "lists"] + ["lists"]
+    assert [r.lists for r in got.orderBy("url").collect()] == [[], ["L"]]
+    assert time.monotonic() - started < 20
