@@ -114,7 +114,8 @@ def text_blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
 
 def packed_run(phrases: pa.Array, counts: np.ndarray) -> tuple[int, bytes]:
     """Size and compressed bytes of a run."""
-    data = counts.astype("<i8").tobytes() + b"\n".join(phrases.to_pylist())
+    joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(phrases)], phrases), b"\n")
+    data = counts.astype("<i8").tobytes() + joined[0].as_py()
     return len(data), pa.compress(data, "zstd", asbytes=True)
 
 
