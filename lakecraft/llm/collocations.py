@@ -29,6 +29,8 @@ FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + PIECE_ENDS, b"abcdefg
 BLOCK_BYTES, HELD_WORDS, HELD_PHRASES, MERGED_PHRASES = 1 << 20, 250_000, 1_000_000, 500_000
 #: Prefix partitions for each shuffle partition, and phrases drawn for each limit between them.
 RANGES_PER_PARTITION, DRAWN_PER_RANGE = 3, 16
+#: Parts of a language whose candidates are ranked apart before the whole.
+RANKED_PARTS = 64
 #: Wide enough for squares of counts below 10**15 times a million.
 EXACT = "decimal(15,0)"
 
@@ -235,8 +237,10 @@ def collocations(docs: DataFrame, min_count: int = 10, inside_percent: int = 50,
               .groupBy("lang", "phrase").agg(F.max("a").alias("longest")))
     apart = lowest.join(longer, ["lang", "phrase"], "left").where(f"longest IS NULL OR 100 * longest < {inside_percent} * a")
 
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = apart.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    # The best of each of many parts of a language first, so that no task ranks all its candidates.
+    order, part = (F.desc("score"), F.desc("a"), F.col("phrase")), F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))
+    best = apart.withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("place") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
