@@ -85,6 +85,8 @@ class WordEncoder(WordCache):
         super().__init__(words, lambda new: map(self._encode_word, new))
 
     def _encode_word(self, word: str) -> list[int]:
+        if len(word) < 1000:
+            return self._encode_text(word)
         ids, at = [], 0
         for run in LONG_SPACE.finditer(word):
             # A run is merged by itself, but for its last character, which belongs to what follows.
