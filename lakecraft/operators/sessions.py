@@ -19,31 +19,42 @@ from pyspark.sql import functions as F
 MICROS_PER_MINUTE = 60 * 1_000_000
 
 
-def sessionize(df: DataFrame, key: str = "ip", ts: str = "timestamp", gap_minutes: int = 30,
-               first_of: Column | None = None, bucket_minutes: int = 60) -> DataFrame:
-    """One row per session: ``key``, ``session_start``, ``session_end``, ``duration_seconds``, ``requests``.
+def time_bucket(ts: Column | str, bucket_minutes: int = 60) -> Column:
+    """The number of the bucket that a time lies in, counted from 1970."""
+    return F.floor(F.unix_micros(ts) / (bucket_minutes * MICROS_PER_MINUTE))
 
-    Rows with a NULL ``ts`` are ignored. Events exactly ``gap_minutes`` apart stay in one session.
-    With ``first_of``, a ``first_value`` column holds that expression at the session's first
-    event (the smallest value among events sharing the first time).
+
+def session_fragments(df: DataFrame, key: str, ts: str, gap_minutes: int = 30, bucket_minutes: int = 60, **held: Column) -> DataFrame:
+    """Sessions in parts that lie within one time bucket each: ``key``, ``_bucket``, ``_start``, ``_end``, ``_n`` events.
+
+    ``_sid`` numbers the sessions of a key. ``held`` names further aggregates over the events of a part. Rows with a NULL ``ts`` are ignored.
     """
     gap_us = gap_minutes * MICROS_PER_MINUTE
     # session_window closes a window at event + gap exclusive; one more microsecond keeps
     # events exactly one gap apart together.
     window_gap = f"{gap_us + 1} microseconds"
     t = F.col(ts)
-    timed = df.filter(t.isNotNull())
-    bucket = F.floor(F.unix_micros(t) / (bucket_minutes * MICROS_PER_MINUTE)).alias("_bucket")
-    aggs = [F.min(t).alias("_start"), F.max(t).alias("_end"), F.count(F.lit(1)).alias("_n")]
-    if first_of is not None:
-        aggs.append(F.min(F.struct(t.alias("t"), first_of.alias("v"))).alias("_first"))
-    fragments = timed.groupBy(F.col(key), bucket, F.session_window(t, window_gap)).agg(*aggs)
+    aggs = [F.min(t).alias("_start"), F.max(t).alias("_end"), F.count(F.lit(1)).alias("_n"), *(column.alias(name) for name, column in held.items())]
+    fragments = (df.filter(t.isNotNull())
+                 .groupBy(F.col(key), time_bucket(t, bucket_minutes).alias("_bucket"), F.session_window(t, window_gap)).agg(*aggs))
 
     w = Window.partitionBy(key).orderBy("_start")
     prev_end = F.lag("_end").over(w)
     opens = F.when(prev_end.isNull() | ((F.unix_micros("_start") - F.unix_micros(prev_end)) > gap_us), 1).otherwise(0)
-    numbered = (fragments.withColumn("_opens", opens)
-                .withColumn("_sid", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return (fragments.withColumn("_opens", opens)
+            .withColumn("_sid", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+
+def sessionize(df: DataFrame, key: str = "ip", ts: str = "timestamp", gap_minutes: int = 30,
+               first_of: Column | None = None, bucket_minutes: int = 60) -> DataFrame:
+    """One row per session: ``key``, ``session_start``, ``session_end``, ``duration_seconds``, ``requests``.
+
+    Rows with a NULL ``ts`` are ignored. Events exactly ``gap_minutes`` apart stay in one session.
+    With ``first_of``, a ``first_value`` column holds that expression at the session's first
+    event (the smallest value among events sharing the first time).
+    """
+    held = {} if first_of is None else {"_first": F.min(F.struct(F.col(ts).alias("t"), first_of.alias("v")))}
+    numbered = session_fragments(df, key, ts, gap_minutes, bucket_minutes, **held)
     merged = [F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
               F.sum("_n").cast("bigint").alias("requests")]
     if first_of is not None:
