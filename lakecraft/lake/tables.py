@@ -23,7 +23,8 @@ from lakecraft.session import warehouse_dir
 DEFAULT_NAMESPACE = "lake"
 # Folder beside a table's versions that records each complete one.
 COMMITS = "commits"
-COMMIT_SCHEMA = "version string, rows bigint, format string, partition_by array<string>, columns string, note string"
+#: ``folder`` names the folder of an earlier version whose files a restored version reads; it is NULL where a version has its own.
+COMMIT_SCHEMA = "version string, rows bigint, format string, partition_by array<string>, columns string, note string, folder string"
 
 
 def split_name(name: str, namespace: str = DEFAULT_NAMESPACE) -> tuple[str, str]:
@@ -107,8 +108,7 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fm
     writer.save(path)
     rows = written_rows(spark, obs, "rows", path, df.schema, fmt)
     if rows > 0:
-        commit = [(path.rsplit("/", 1)[-1], rows, fmt, list(partition_by), df.schema.json(), note)]
-        spark.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{table_root(spark, name, root)}/{COMMITS}")
+        record_commit(spark, table_root(spark, name, root), (path.rsplit("/", 1)[-1], rows, fmt, list(partition_by), df.schema.json(), note, None))
         register_table(spark, name, path, fmt, partition_by, df.schema)
     return rows
 
@@ -202,6 +202,16 @@ def latest_commit(spark: SparkSession, table_dir: str) -> Row | None:
     return spark.read.schema(COMMIT_SCHEMA).json(f"{table_dir}/{COMMITS}").orderBy(F.desc("version")).first()
 
 
+def record_commit(spark: SparkSession, table_dir: str, commit: tuple) -> None:
+    """Make a complete version count, in one step."""
+    spark.createDataFrame([commit], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{table_dir}/{COMMITS}")
+
+
+def commit_location(table_dir: str, commit: Row) -> str:
+    """The folder that holds the files of a committed version."""
+    return f"{table_dir}/{commit.folder or commit.version}"
+
+
 def committed_notes(spark: SparkSession, name: str) -> DataFrame:
     """The notes of all committed versions of a table, in column ``note``."""
     folder = table_root(spark, name)
@@ -219,7 +229,7 @@ def committed_table(spark: SparkSession, name: str) -> tuple[Row | None, DataFra
     commit = latest_commit(spark, folder)
     if commit is None:
         return None, None
-    location, schema = f"{folder}/{commit.version}", StructType.fromJson(json.loads(commit["columns"]))
+    location, schema = commit_location(folder, commit), StructType.fromJson(json.loads(commit["columns"]))
     register_table(spark, name, location, commit.format, commit.partition_by, schema)
     return commit, spark.read.schema(schema).format(commit.format).load(location)
 
@@ -249,7 +259,7 @@ def attach_warehouse(spark: SparkSession, location: str, namespace: str = DEFAUL
         commit = latest_commit(spark, table_dir)
         if commit is None:
             continue
-        register_table(spark, f"{namespace}.{name}", f"{table_dir}/{commit.version}", commit.format, commit.partition_by,
+        register_table(spark, f"{namespace}.{name}", commit_location(table_dir, commit), commit.format, commit.partition_by,
                        StructType.fromJson(json.loads(commit["columns"])))
         done.append(name)
     return done
