@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,10 @@ CONFIDENCE = 5.0
 PLANES = 4
 #: Rows of a bucket that are compared with as many others in one step, and pairs held at once.
 BLOCK_ROWS, PAIRS_AT_ONCE = 2048, 1 << 18
+#: Numbers of each side that are multiplied in one step when cosines are computed exactly.
+NUMBERS_AT_ONCE = 1 << 22
+#: Rows up to which buckets are compared many at a time; most buckets hold only a few.
+SMALL_ROWS = 256
 #: Most entries of a table of crowded buckets that is sent to every executor; a longer one is joined by shuffling.
 BROADCAST_ROWS = 100_000
 
@@ -84,20 +89,36 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _links_in_tile(table: int, codes: Codes, units: np.ndarray, rows: np.ndarray, others: np.ndarray, cosine: float) -> Iterator[np.ndarray]:
-    """Pairs of a row and another that reach ``cosine`` and agree in no earlier slice, where they were already found."""
+def _linked(tables: int | np.ndarray, codes: Codes, units: np.ndarray, a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs ``a[i], b[i]`` that reach ``cosine`` and agree in no slice before ``tables``, where they were already found."""
+    near = codes.may_reach(np.minimum(a, b), np.maximum(a, b), cosine)
     slices = codes.slices()
+    near[near] = np.argmax(slices[a[near]] == slices[b[near]], axis=1) == (tables if np.isscalar(tables) else tables[a[near]])
+    a, b = a[near], b[near]
+    step = max(1, NUMBERS_AT_ONCE // units.shape[1])
+    exact = [np.einsum("ij,ij->i", units[a[k:k + step]], units[b[k:k + step]]) >= cosine for k in range(0, len(a), step)]
+    exact = np.concatenate([np.zeros(0, bool), *exact])
+    return a[exact], b[exact]
+
+
+def _links_in_tile(table: int, codes: Codes, units: np.ndarray, rows: np.ndarray, others: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Linked pairs of a row and another."""
     per_step = max(1, PAIRS_AT_ONCE // max(1, len(others)))
     for begin in range(0, len(rows), per_step):
         part = rows[begin:begin + per_step]
         a, b = np.repeat(part, len(others)), np.tile(others, len(part))
-        a, b = a[a != b], b[a != b]
-        near = codes.may_reach(np.minimum(a, b), np.maximum(a, b), cosine)
-        a, b = a[near], b[near]
-        first = np.argmax(slices[a] == slices[b], axis=1) == table
-        a, b = a[first], b[first]
-        exact = np.einsum("ij,ij->i", units[a], units[b]) >= cosine
-        yield np.stack([a[exact], b[exact]], axis=1)
+        yield _linked(table, codes, units, a[a != b], b[a != b], cosine)
+
+
+def _links_in_tiles(tables: np.ndarray, tiles: np.ndarray, codes: Codes, units: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Linked pairs of two rows of the same tile, each pair once; rows are sorted by tile."""
+    row = np.arange(len(tiles))
+    ends = np.append(np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, len(tiles))
+    partners = ends[np.searchsorted(ends, row, side="right")] - row - 1  # rows of the tile that come later
+    before = np.cumsum(partners) - partners
+    for part in np.split(row, np.flatnonzero(np.diff(before // PAIRS_AT_ONCE)) + 1):
+        a = np.repeat(part, partners[part])
+        yield _linked(tables, codes, units, a, a + 1 + np.arange(len(a)) - np.repeat(before[part] - before[part[0]], partners[part]), cosine)
 
 
 def find_links(vectors: DataFrame, cosine: float) -> DataFrame:
@@ -133,23 +154,42 @@ def find_links(vectors: DataFrame, cosine: float) -> DataFrame:
              .withColumn("tile", F.xxhash64("bucket", F.least("mine", "their"), F.greatest("mine", "their"))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def report(node: np.ndarray, copies: np.ndarray, found: Iterator[tuple[np.ndarray, np.ndarray]], both_ways: bool) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(node), np.int64)
+            for a, b in found:
+                np.add.at(sums, a, copies[b])
+                if both_ways:
+                    np.add.at(sums, b, copies[a])
+                links = spanning_links(node[a], node[b])
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0].copy()), pa.array(links[:, 1].copy()), pa.nulls(len(links), pa.int64())], ["node", "other", "links"])
+            some = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.nulls(len(some), pa.int64()), pa.array(sums[some])], ["node", "other", "links"])
+
         def one(tile: pa.Table) -> Iterator[pa.RecordBatch]:
-            node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
             mine, their = tile["mine"].to_numpy(), tile["their"].to_numpy()
             if mine.min() == mine.max() != their.min():
                 return  # the other block of this tile is empty
             units = _units(_vectors(tile["vector"].combine_chunks()))
             left, right = np.flatnonzero(mine == mine.min()), np.flatnonzero(mine == mine.max())
-            sums = np.zeros(len(node), np.int64)
-            for pairs in _links_in_tile(tile["slice"][0].as_py(), Codes(units), units, left, right, cosine):
-                a, b = pairs.T
-                np.add.at(sums, a, copies[b])
-                if len(left) != len(right) or (left != right).any():
-                    np.add.at(sums, b, copies[a])
-                links = spanning_links(node[a], node[b])
-                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0].copy()), pa.array(links[:, 1].copy()), pa.nulls(len(links), pa.int64())], ["node", "other", "links"])
-            found = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(node[found]), pa.nulls(len(found), pa.int64()), pa.array(sums[found])], ["node", "other", "links"])
+            found = _links_in_tile(tile["slice"][0].as_py(), Codes(units), units, left, right, cosine)
+            yield from report(tile["node"].to_numpy(), tile["copies"].to_numpy(), found, len(left) != len(right) or bool((left != right).any()))
+
+        def several(tiles: pa.Table) -> Iterator[pa.RecordBatch]:
+            lengths = pc.list_value_length(tiles["vector"]).to_numpy()
+            for length in np.unique(lengths):
+                part = tiles.filter(pa.array(lengths == length))
+                units = _units(_vectors(part["vector"].combine_chunks()))
+                found = _links_in_tiles(part["slice"].to_numpy(), part["tile"].to_numpy(), Codes(units), units, cosine)
+                yield from report(part["node"].to_numpy(), part["copies"].to_numpy(), found, True)
+
+        def whole(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            """Compare tiles that are complete; ``starts`` ends with the number of rows."""
+            sizes = np.diff(starts)
+            across = np.logical_or.reduceat(table["mine"].to_numpy() != table["their"].to_numpy(), starts[:-1])
+            small = (sizes <= SMALL_ROWS) & ~across
+            yield from several(table.filter(pa.array(np.repeat(small & (sizes > 1), sizes))))
+            for k in np.flatnonzero(~small & (sizes > 1)):
+                yield from one(table.slice(starts[k], sizes[k]))
 
         held = None
         for batch in filter(len, batches):
@@ -157,12 +197,11 @@ def find_links(vectors: DataFrame, cosine: float) -> DataFrame:
             table = pa.concat_tables([held, table]) if held is not None else table
             tile = table["tile"].to_numpy()
             starts = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
-            for a, b in zip(starts, starts[1:]):
-                if b - a > 1:
-                    yield from one(table.slice(a, b - a))
+            if len(starts) > 1:
+                yield from whole(table.slice(0, starts[-1]), starts)
             held = table.slice(starts[-1])
-        if held is not None and len(held) > 1:
-            yield from one(held)
+        if held is not None:
+            yield from whole(held, np.array([0, len(held)]))
 
     columns = ["tile", "slice", "node", "copies", "mine", "their", "vector"]
     return tiles.select(columns).repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "node long, other long, links long")
