@@ -5,7 +5,8 @@ The table is an append-only history: each load appends the extract's validated r
 itself in a small loads log. Extracts pending together are applied in one Spark job. A load that crashed
 before its log entry is not visible and is applied again on restart.
 
-After every so many loads the merged table is written down as a snapshot. Reading takes the newest
+Now and then the merged table is written down as a snapshot, ever more rarely as it grows, so that all snapshots together
+stay in proportion to the table. Reading takes the newest
 snapshot that the asked time allows, and opens only the loads after it; per ``transaction_id`` the latest
 load wins. Reading "as of" a time uses only the loads that arrived by then, so older states stay
 reproducible whatever came later.
@@ -28,8 +29,8 @@ from lakecraft.sources.files import raw_table, source_id
 from lakecraft.streaming.versioned import path_exists
 
 LOADS_SCHEMA = "load_seq bigint, load_id string, file_name string, arrived_at timestamp"
-# Loads between two snapshots of the merged table.
-SNAPSHOT_LOADS = 32
+# Loads between two snapshots of the merged table, at least, and the part of all loads (a fourth) that they must be.
+SNAPSHOT_LOADS, SNAPSHOT_SHARE = 32, 4
 # Default audit time (UTC wall clock).
 DEFAULT_AS_OF = "2024-04-01 00:00:00"
 
@@ -65,7 +66,8 @@ class SalesHistory:
         # One row per pending extract joins the extract's rows to its load number and id.
         extracts = raw.filter(F.col("transaction_id").isNotNull()).join(
             log.select(F.col("file_name").alias("source_file"), "load_seq", "load_id"), "source_file")
-        rows = clean_transactions(extracts, per=("load_seq", "load_id"))
+        # The rows of a load meet before the write, so that it gets one file and not one from every task.
+        rows = clean_transactions(extracts, per=("load_seq", "load_id")).hint("rebalance", "load_id")
         obs = Observation(f"loads_{loads[0][1]}")
         rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("load_id").parquet(self.history)
         log.write.mode("append").parquet(self.loads)
@@ -142,7 +144,7 @@ def upsert_extracts(history: SalesHistory, raw: DataFrame, extracts: list[tuple[
             pending.append((file_name, arrived_at, seq))
             done.add(file_name)
     rows = history.apply(raw, pending)
-    history.write_snapshots()
+    history.write_snapshots(max(SNAPSHOT_LOADS, history.last_load() // SNAPSHOT_SHARE))
     return rows
 
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from lakecraft.lake.tables import list_dir, table_root
@@ -47,3 +49,19 @@ def test_snapshots_change_no_result(spark, sf01):
         assert sorted(map(repr, history.read(time).collect())) == sorted(map(repr, rows))
     plan = history.read()._jdf.queryExecution().executedPlan().toString()
     assert f">= {len(extracts) // 5 * 5 + 1:08d})" in plan.split("PartitionFilters: [")[1].split("]")[0]  # only later loads are opened
+
+
+def test_files_and_snapshots_stay_in_proportion_to_the_loads(spark):
+    loads, arrived = 200, dt.datetime(2024, 1, 1)
+    raw = spark.range(loads * 8).selectExpr(
+        "id transaction_id", "'a' first_name", "'b' last_name", "'c' car_name", "'d' car_model", "'e' country", "'1' zip_code", "'f' payment_method",
+        "'g' transaction_status", "1D amount", "2000D car_model_year", "'1/1/2024' transaction_date", f"concat('sales-', id % {loads}, '.db') source_file", "id source_row")
+    history = SalesHistory(spark, table_root(spark, "lake.transactions_many_loads"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        upsert_extracts(history, raw, [(f"sales-{i}.db", arrived + dt.timedelta(hours=i)) for i in range(loads)])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(history.history).inputFiles()) == loads
+    assert len(list_dir(spark, history.snapshots)) == 4
+    assert history.read().count() == loads * 8
