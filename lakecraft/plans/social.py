@@ -96,15 +96,14 @@ def sentiment_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per post: ``score`` (positive minus negative lexicon words, each occurrence) and ``label``.
 
     Each post is exploded into its tokens, which are looked up in the lexicon and summed up again per
-    post, in one pass over the posts. Posts without a hit score 0. The columns of ``posts`` are kept except
+    post, in one pass over the posts. The other columns are part of the key, so the tokens need no sort. Posts without a hit score 0. The columns of ``posts`` are kept except
     ``post_content``; ``post_id`` must be unique.
     """
     lex = lexicon.select("word", F.col("polarity").cast("int").alias("polarity"))
     kept = [c for c in posts.columns if c not in ("post_id", "post_content")]
-    tokens = posts.select("post_id", F.struct(*kept).alias("_post"), F.explode_outer(word_tokens("post_content")).alias("word"))
-    scored = (tokens.join(lex, "word", "left").groupBy("post_id")
-              .agg(F.first("_post").alias("_post"), F.coalesce(F.sum("polarity"), F.lit(0)).cast("int").alias("score"))
-              .select("post_id", "_post.*", "score"))
+    tokens = posts.select("post_id", *kept, F.explode_outer(word_tokens("post_content")).alias("_word"))
+    scored = (tokens.join(lex, F.col("_word") == F.col("word"), "left").groupBy("post_id", *kept)
+              .agg(F.coalesce(F.sum("polarity"), F.lit(0)).cast("int").alias("score")))
     label = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
     return scored.withColumn("label", label)
 

@@ -21,3 +21,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_social_job_matches_reference(spark, sf001, job, sql):
     assert assert_same_rows(job(spark, sf001), sql, sf001) > 0
+
+
+def test_scoring_sorts_no_tokens(spark, sf001):
+    posts = spark.read.parquet(f"{sf001}/social_feed.parquet").select("post_id", "car_make", "post_content")
+    scored = so.sentiment_scores(posts, spark.read.parquet(f"{sf001}/sentiment_lexicon.parquet"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
