@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .boosting import BoostedTrees, fit_boosted_trees
+from .boosting import BoostedTrees, fit_boosted_trees_to_table
+from .storage import keep_compressed
 
 KINDS = ("email", "ip", "card", "phone")
 NUMBERS = ("card", "phone")
@@ -51,8 +52,8 @@ LOOSE_HOST = re.compile(r"[A-Za-z0-9-]+(?:(?:\.| ?[(\[{] ?dot ?[)\]}] ?| dot )[A
 CUES = {"email": ("mail", "contact", "write"), "ip": ("ip", "host", "server", "address"),
         "card": ("card", "visa", "credit", "pay"), "phone": ("phone", "tel", "call", "fax", "mobile")}
 CONTEXT = 40
-#: Texts and examples that the trees are fitted on, at most, and the precision that a threshold must keep.
-MAX_TEXTS, MAX_EXAMPLES, MIN_PRECISION = 20_000, 40_000, 0.98
+#: The precision that a threshold must keep, and the steps between 0 and 1 that it is chosen from.
+MIN_PRECISION, STEPS = 0.98, 8192
 
 
 def luhn(digits: str) -> bool:
@@ -242,45 +243,52 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
 
 
-def fit_span_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_texts: int = MAX_TEXTS,
-                   max_examples: int = MAX_EXAMPLES, min_precision: float = MIN_PRECISION) -> SpanModel:
-    """Learn to judge loosely written personal data from a corpus.
+def labelled_examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The distinct examples of all texts: ``x`` (features), ``y`` (label), ``held`` and how often each occurs, ``n``.
 
-    ``max_texts`` texts, chosen by a hash of their id, give at most ``max_examples`` examples, of
-    which only features reach the driver. Those of a fifth of the texts, chosen by a hash of the text, are held back; a kind's threshold is the lowest
-    probability from which the held-back examples reach ``min_precision``. A kind that never does,
-    or has no positive example, is left to the strict patterns.
+    Those of a fifth of the texts, chosen by a hash of the text, are ``held`` back from the trees.
     """
-    texts = _texts(docs, id_col, text_col)
-    chosen = texts.select("id").dropna().orderBy(F.xxhash64("id"), "id").limit(max_texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labelled = ((zlib.crc32(text.encode("utf-8", "replace")) % 5 == 0, *example) for text in batch.column(1).to_pylist() for example in examples(text))
+            labelled = ((zlib.crc32(text.encode("utf-8", "replace")) % 5 == 0, *example) for text in batch.column(0).to_pylist() for example in examples(text))
             for found in batched(labelled, 4096):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([held for held, _, _ in found]), pa.array([y for _, y, _ in found], pa.int32()),
                      pa.array([[float(v) for v in x] for _, _, x in found], pa.list_(pa.float64()))], ["held", "y", "x"])
 
-    # The chosen ids are bounded by max_texts, so they may be broadcast.
-    rows = (texts.join(F.broadcast(chosen), "id", "left_semi").mapInArrow(run, "held boolean, y int, x array<double>")
-            .orderBy(F.xxhash64("x"), "x", "y", "held").limit(max_examples).collect())
-    y, x = np.array([r.y for r in rows], float), np.array([r.x for r in rows], float)
-    if not y.any():
-        return SpanModel()
-    held = np.array([r.held for r in rows])
-    if held.all() or not y[~held].any():
+    texts = docs.select(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
+    return texts.mapInArrow(run, "held boolean, y int, x array<double>").groupBy("held", "y", "x").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fit_span_model(docs: DataFrame, text_col: str = "text", min_precision: float = MIN_PRECISION) -> SpanModel:
+    """Learn to judge loosely written personal data from all texts of a corpus.
+
+    The trees are fitted to the examples that are not held back. A kind's threshold is the lowest
+    probability from which the held-back examples reach ``min_precision``. A kind that never does,
+    or has no positive example, is left to the strict patterns.
+    """
+    rows = keep_compressed(labelled_examples(docs, text_col))
+    trees = fit_boosted_trees_to_table(rows.where("NOT held"))
+    if trees is None:
         return SpanModel()
-    trees = fit_boosted_trees(x[~held], y[~held])
-    likely, thresholds = trees.probability(x), {}
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+                yield pa.RecordBatch.from_arrays([pa.array(x[:, 0].astype(np.int32)), pa.array((trees.probability(x) * STEPS).astype(np.int32)), *batch.columns[1:]],
+                                                 ["kind", "step", "y", "n"])
+
+    # At most one row for each kind and step.
+    judged = (rows.where("held").select("x", "y", "n").mapInArrow(judge, "kind int, step int, y int, n long")
+              .groupBy("kind", "step").agg(F.sum("n").alias("n"), F.sum(F.col("y") * F.col("n")).alias("hits")).orderBy(F.desc("step")).collect())
+    thresholds = {}
     for k, kind in enumerate(KINDS):
-        rows_of = held & (x[:, 0] == k)
-        order = np.argsort(-likely[rows_of], kind="stable")
-        p, hits = likely[rows_of][order], np.cumsum(y[rows_of][order])
-        last_of_tie = np.append(p[1:] < p[:-1], True)[:len(p)]
-        good = np.flatnonzero((hits >= min_precision * np.arange(1, len(p) + 1)) & last_of_tie)
+        steps, n, hits = (np.array([r[c] for r in judged if r.kind == k], float) for c in ("step", "n", "hits"))
+        good = np.flatnonzero(np.cumsum(hits) >= min_precision * np.cumsum(n))
         if len(good):
-            thresholds[kind] = max(0.5, float(p[good[-1]]))
+            thresholds[kind] = max(0.5, float(steps[good[-1]]) / STEPS)
     return SpanModel(trees, thresholds)
 
 

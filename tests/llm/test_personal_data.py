@@ -7,8 +7,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakecraft.llm.boosting import fit_boosted_trees
-from lakecraft.llm.personal_data import documents_personal_data, find_personal_data, fit_span_model, loose_spans, luhn, redacted, strict_spans
+from lakecraft.llm.boosting import fit_boosted_trees, fit_boosted_trees_to_table
+from lakecraft.llm.personal_data import documents_personal_data, examples, find_personal_data, fit_span_model, labelled_examples, loose_spans, luhn, redacted, strict_spans
 
 # All addresses and numbers below are made up for the tests.
 PLAIN = {
@@ -89,6 +89,25 @@ def test_numbers_beside_others_are_found(spark):
         assert redacted(text, strict + model.added(text, strict)) == expected
 
 
+def test_every_text_is_learned_from(spark):
+    rng = random.Random(4)
+    texts = [f"call +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(10**4):04} or {rng.randrange(10**8)}" for _ in range(300)]
+    docs = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    model = fit_span_model(docs)
+    assert redacted("call (642) 555-0137", model.added("call (642) 555-0137", [])) == "call [PHONE]"
+    assert labelled_examples(docs).selectExpr("sum(n)").first()[0] == sum(len(list(examples(text))) for text in texts)
+
+
+def test_a_table_gives_the_trees_of_its_rows(spark):
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 9, (3000, 2)).astype(float)
+    y = ((x[:, 0] > 4) ^ (x[:, 1] > 2)).astype(int)
+    table = spark.createDataFrame([(row, label, 1) for row, label in zip(x.tolist(), y.tolist())], "x array<double>, y int, n long")
+    expected = fit_boosted_trees(x, y.astype(float), trees=2).probability(x)
+    for few_rows in (0, 1000):
+        assert np.array_equal(fit_boosted_trees_to_table(table, trees=2, few_rows=few_rows).probability(x), expected)
+
+
 def test_proposals_grow_with_the_text_only():
     few, many = (sum(1 for _ in loose_spans("1 22 " * n)) for n in (1_000, 10_000))
     assert 0 < many < 11 * few
