@@ -161,8 +161,11 @@ def json_records(df: DataFrame) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write the records of :func:`json_records` as JSON lines text to the new folder ``path``."""
-    json_records(df).write.mode("errorifexists").text(path)
+    """Write the records of :func:`json_records` as gzipped JSON lines text to the new folder ``path``.
+
+    Every record repeats all column names, so plain text would take many times the size of the table.
+    """
+    json_records(df).write.mode("errorifexists").option("compression", "gzip").text(path)
 
 
 def csv_export(df: DataFrame, path: str) -> None:

@@ -2,6 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from lakecraft.lake.tables import json_records, new_version_path, write_json_lines
 from lakecraft.plans import ads, lakeops, transactions, weblogs
 from tests.helpers import assert_same_rows
 
@@ -45,3 +46,13 @@ def test_attach_warehouse_catalog_twice(spark, sf001):
     counts = {r["table_name"]: r["row_count"] for r in first}
     assert counts["transactions"] == transactions.transactions_from(spark, sf001).count()
     assert set(counts) == set(lakeops.PUBLISHED_TABLES)
+
+
+def test_json_lines_take_less_room_than_their_text(spark, sf001):
+    table = transactions.transactions_from(spark, sf001)
+    path = new_version_path(spark, "exports.json_lines_check")
+    write_json_lines(table, path)
+    records = spark.read.text(path)
+    assert records.exceptAll(json_records(table)).count() == 0 and records.count() == table.count()
+    stored = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    assert stored < records.agg(F.sum(F.length("value"))).first()[0] / 3
