@@ -41,23 +41,24 @@ def parse_ad_fields(raw: DataFrame) -> DataFrame:
     return raw.withColumns(cols)
 
 
-def finish_ad_rows(df: DataFrame) -> DataFrame:
-    """Upper-case device and event types (not trimmed) and add the 0/1 event flags."""
+def finish_ad_rows(df: DataFrame, keep=()) -> DataFrame:
+    """Upper-case device and event types (not trimmed) and add the 0/1 event flags; ``keep`` names extra columns kept at the end."""
     out = normalize_text(df, upper=[c for c in ("device_type", "event_type") if c in df.columns])
-    return indicator_columns(out, "event_type", AD_FLAGS).select(*[c for c in AD_COLUMNS if c in out.columns or c in AD_FLAGS])
+    return indicator_columns(out, "event_type", AD_FLAGS).select(*[c for c in AD_COLUMNS if c in out.columns or c in AD_FLAGS], *keep)
 
 
-def clean_ad_events(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_ad_events(raw: DataFrame, columns: Sequence[str] | None = None, per: Sequence[str] = ()) -> DataFrame:
     """One flagged row per ad and instant from raw ad-server rows.
 
     ``columns`` names the optional columns a caller needs (``cost``, ``device_type``,
     ``car_name``, ``country``); the others are dropped before the deduplication shuffle. Key,
-    ordering and required columns are always kept, so the surviving row is the same.
+    ordering and required columns are always kept, so the surviving row is the same. ``per`` names
+    extra key columns, within which events are deduplicated; they are kept at the end.
     """
     if columns is not None:
-        raw = raw.select(*keep_columns(raw, (*AD_REQUIRED, *AD_ORDER, *columns)))
+        raw = raw.select(*keep_columns(raw, (*AD_REQUIRED, *AD_ORDER, *columns, *per)))
     parsed = parse_ad_fields(drop_incomplete(raw, AD_REQUIRED))
-    return finish_ad_rows(dedup_by_key(parsed, AD_KEY, AD_ORDER))
+    return finish_ad_rows(dedup_by_key(parsed, [*per, *AD_KEY], AD_ORDER), keep=per)
 
 
 def keep_columns(df: DataFrame, wanted) -> list[str]:

@@ -32,15 +32,15 @@ SOCIAL_COLUMNS = ("post_id", "timestamp", "action", "age_group", "gender", "loca
                   "post_content", "source_file", "source_row", "likes", "comments", "shares")
 
 
-def clean_social_posts(raw: DataFrame, columns=None) -> DataFrame:
+def clean_social_posts(raw: DataFrame, columns=None, keep=()) -> DataFrame:
     """Flattened, validated posts, one per input row; no shuffle.
 
     ``columns`` names the output fields a caller needs (``post_id``, ``source_file`` and
     ``source_row`` are always kept); the others are never read, which keeps long post texts out
-    of later shuffles when a report does not use them.
+    of later shuffles when a report does not use them. ``keep`` names extra columns kept at the end.
     """
     if columns is not None:
-        wanted = {"post_id", "source_file", "source_row", *columns}
+        wanted = {"post_id", "source_file", "source_row", *columns, *keep}
         if wanted & set(COUNTERS):
             wanted.add("engagement_metrics")
         raw = raw.select(*[c for c in raw.columns if c in wanted])
@@ -58,7 +58,7 @@ def clean_social_posts(raw: DataFrame, columns=None) -> DataFrame:
     if "action" in present:
         cols["action"] = restrict_vocabulary("action", ALLOWED_ACTIONS, "unknown")
     out = trimmed.withColumns(cols) if cols else trimmed
-    return out.select(*[c for c in SOCIAL_COLUMNS if c in present])
+    return out.select(*[c for c in SOCIAL_COLUMNS if c in present], *keep)
 
 
 def current_posts(posts: DataFrame) -> DataFrame:

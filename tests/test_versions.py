@@ -5,7 +5,7 @@ import pytest
 from lakecraft.lake.tables import replace_table, table_scan
 from lakecraft.lake.versions import read_version, restore_version, version_changes
 from lakecraft.plans import ads, social, transactions, weblogs
-from lakecraft.plans.monthly_versions import lake_table_versions_job
+from lakecraft.plans.monthly_versions import lake_table_versions_job, while_best
 from tests.helpers import _norm, duckdb_rows, spark_rows
 
 
@@ -50,3 +50,12 @@ def test_monthly_versions(spark, request, folder):
     assert last.count() == expected["transactions", months[0]][0]
     restore_version(spark, "lake.transactions", months[0])
     assert spark_rows(table_scan(spark, "lake.transactions").groupBy().count())[1] == [(expected["transactions", months[0]][0],)]
+
+
+def test_rows_last_until_a_better_one_arrives(spark):
+    """Made-up rows of two keys, one of them NULL; places count by file and row, whatever the month."""
+    rows = spark.createDataFrame([("a", 1, "m", 2), ("a", 2, "n", 1), ("a", 3, "m", 1), (None, 2, "n", 1), (None, 3, "z", 1)],
+                                 "k string, since int, source_file string, source_row int")
+    found = lambda latest: {(r.k, r.since, r.until) for r in while_best(rows, ["k"], latest).collect()}
+    assert found(False) == {("a", 1, 3), ("a", 3, None), (None, 2, None)}
+    assert found(True) == {("a", 1, 2), ("a", 2, None), (None, 2, 3), (None, 3, None)}
