@@ -127,9 +127,7 @@ class AdEventStream:
         rows = (spark.read.schema(EVENTS_SCHEMA).parquet(self.paths.events).filter(F.col("timestamp").isNotNull())
                 .filter(F.col("event_date").isin([d for d in days if d is not None]))
                 .withColumn("window_start", utc_hour_start("timestamp")))
-        scoped = rows.join(touched, ["campaignID", "window_start"], "left_semi")
-        hourly = scoped.groupBy("campaignID", "window_start").agg(*kpi_aggregates())
-        append_version(hourly.select(*HOURLY_COLUMNS), self.paths.hourly, batch_id)
+        append_version(hourly_counters(rows, touched).select(*HOURLY_COLUMNS), self.paths.hourly, batch_id)
 
     def _late_rows(self, spark: SparkSession, first: DataFrame, batch_id: int) -> int:
         """Rows older than the newest row of all files that arrived before theirs, in this batch or an earlier one."""
@@ -151,6 +149,11 @@ class AdEventStream:
         append_version(out, self.paths.progress, batch_id)
 
 
+def hourly_counters(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """Counters of the ``touched`` campaigns and hours; events are added up first, so that the join sorts hours, not events."""
+    return rows.groupBy("campaignID", "window_start").agg(*kpi_aggregates()).join(touched, ["campaignID", "window_start"], "left_semi")
+
+
 def read_events(spark: SparkSession, paths: AdStreamPaths) -> DataFrame:
     """The appended events, columns as the batch pipeline publishes them."""
     if not path_exists(spark, paths.events):

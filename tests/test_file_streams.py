@@ -5,7 +5,7 @@ import time
 
 import pytest
 
-from lakecraft.streaming.ad_stream import AdEventStream, AdStreamPaths, read_events, read_hourly, read_progress
+from lakecraft.streaming.ad_stream import AdEventStream, AdStreamPaths, hourly_counters, read_events, read_hourly, read_progress
 from lakecraft.streaming.weblog_stream import WebLogStream, WebStreamPaths, read_requests, read_windows
 
 DAY = 86_400
@@ -64,3 +64,27 @@ def test_log_files_are_neither_lost_nor_doubled(spark, tmp_path):
     WebLogStream(spark, paths).run_available()
     assert read_requests(spark, paths).count() == 3
     assert [r.requests for r in read_windows(spark, paths).collect()] == [3]
+
+
+def test_events_are_added_up_before_they_are_matched_with_hours(spark):
+    """Made-up events of two campaigns in one hour: a task must send a campaign's hour once, not every event."""
+    rows = spark.range(0, 10_000, 1, 4).selectExpr("concat('C', id % 2) campaignID", "timestamp'2024-01-01 05:00:00' window_start",
+                                                   "1 impression", "0 click", "0 conversion", "'impression' event_type", "0.5D cost")
+    touched = spark.createDataFrame([("C1",)], "campaignID string").selectExpr("campaignID", "timestamp'2024-01-01 05:00:00' window_start")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = hourly_counters(rows, touched)
+        assert [(r.campaignID, r.impressions, r.spend) for r in found.collect()] == [("C1", 5_000, 2_500.0)]
+        nodes, sent = [found._jdf.queryExecution().executedPlan()], []
+        while nodes:
+            node = nodes.pop()
+            if node.nodeName() == "Exchange":
+                sent.append(node.metrics().apply("shuffleRecordsWritten").value())
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        assert sent and max(sent) <= 8
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
