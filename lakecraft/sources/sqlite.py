@@ -20,8 +20,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: Bytes of files for one task, and rows of one Arrow batch.
-TASK_BYTES, BATCH_ROWS = 128 << 20, 10_000
+#: Bytes of files for one task, and rows of one Arrow batch. Rows take several times their file's bytes where a task sorts them.
+TASK_BYTES, BATCH_ROWS = 32 << 20, 10_000
 #: Bits of the whole-number types.
 INTEGER_BITS = {"long": 64, "integer": 32, "short": 16, "byte": 8}
 

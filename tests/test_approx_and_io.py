@@ -6,12 +6,13 @@ import sqlite3
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakecraft.lake.tables import guarded_write, table_scan
 from lakecraft.plans import ads, transactions, weblogs
 from lakecraft.plans.ingest import ingest_folder
 from lakecraft.sources.schemas import RAW_TRANSACTIONS
-from lakecraft.sources.sqlite import sqlite_scan
+from lakecraft.sources.sqlite import SqliteTableReader, sqlite_scan
 
 
 def test_approx_distinct_ads_within_bounds(spark, sf001):
@@ -149,3 +150,13 @@ def test_sqlite_files_are_planned_by_size_not_by_row_ids(spark, tmp_path):
         assert sorted((r.file, r.id) for r in rows) == sorted((p, i) for p, some in zip(paths, ids) for i in some)
         assert {r.label for r in rows if r.id == 7} == {"7"}
         assert all(r["size"] is None for r in rows)  # text and numbers that are too large
+
+
+def test_large_sqlite_files_are_shared_by_several_tasks(tmp_path):
+    con = sqlite3.connect(tmp_path / "large.db")
+    con.execute("CREATE TABLE t (body BLOB)")
+    con.executemany("INSERT INTO t VALUES (zeroblob(?))", [(1 << 20,)] * 40)
+    con.commit()
+    con.close()
+    tasks = SqliteTableReader({"path": str(tmp_path / "large.db"), "table": "t"}, StructType()).partitions()
+    assert [(r.first, r.stop) for task in tasks for r in task.ranges] == [(None, 21), (21, None)] and len(tasks) == 2
