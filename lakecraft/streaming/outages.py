@@ -61,6 +61,20 @@ def outages_of(hours: DataFrame, least_errors: int = LEAST_ERRORS) -> DataFrame:
             .select("path", F.get("times", F.lit(0)).alias("started_at"), F.get("times", F.lit(least_errors - 1)).alias("alerted_at"), "recovered_at", "errors", "last_error_at"))
 
 
+def without_alert(outages: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Outages in whose time no alert was raised; so one keeps its alert when late lines move its start or end.
+
+    Outages of a path never overlap, so an alert can only belong to the last one that started before it. Both are
+    sorted by time once, instead of comparing every outage of a path with all its alerts.
+    """
+    starts = outages.select("path", F.col("started_at").alias("at"), F.lit(False).alias("raised"), F.struct("started_at", "alerted_at", "last_error_at").alias("outage"))
+    marks = starts.unionByName(alerts.select("path", F.col("alerted_at").alias("at"), F.lit(True).alias("raised")), allowMissingColumns=True)
+    latest = F.last("outage", ignorenulls=True).over(Window.partitionBy("path").orderBy("at", "raised"))
+    known = F.bool_or(F.col("raised") & (F.col("at") <= F.col("outage.last_error_at")))
+    return (marks.withColumn("outage", latest).where("outage IS NOT NULL").groupBy("path", "outage").agg(known.alias("known"))
+            .where("NOT known").select("path", "outage.started_at", "outage.alerted_at"))
+
+
 class OutageStream:
     """Follows the requests that a :class:`WebLogStream` commits, and keeps runs and alerts in ``folder``."""
 
@@ -89,11 +103,8 @@ class OutageStream:
                         .join(touched, ["path", "hour"], "left_semi"))
             append_version(hourly_runs(requests.drop("path", "hour"), self.least_errors), f"{self.folder}/hours", batch_id)
             hours = self._hours(spark).join(touched, "path", "left_semi")
-            # An outage keeps its alert when late lines move its start or end.
-            raised = self.alerts(spark).select("path", F.col("alerted_at").alias("raised_for"))
-            new = outages_of(hours, self.least_errors).join(raised, ["path"], "left").groupBy("path", "started_at", "alerted_at").agg(
-                F.coalesce(F.bool_or(F.col("raised_for").between(F.col("started_at"), F.col("last_error_at"))), F.lit(False)).alias("known"))
-            append_version(new.where("NOT known").drop("known"), f"{self.folder}/alerts", batch_id)
+            raised = self.alerts(spark).join(touched, "path", "left_semi")
+            append_version(without_alert(outages_of(hours, self.least_errors), raised), f"{self.folder}/alerts", batch_id)
         finally:
             touched.unpersist()
 

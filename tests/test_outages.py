@@ -4,7 +4,7 @@ import random
 import pytest
 
 from lakecraft.plans import weblogs
-from lakecraft.streaming.outages import OutageStream, hourly_runs, outages_of, outages_sql
+from lakecraft.streaming.outages import OutageStream, hourly_runs, outages_of, outages_sql, without_alert
 from lakecraft.streaming.weblog_stream import WebLogStream, WebStreamPaths
 from tests.helpers import assert_same_rows
 from tests.test_file_streams import NOW, put
@@ -70,3 +70,25 @@ def test_one_alert_per_outage_and_late_lines(spark, log):
     assert log(spark, 4, ("11:00:00", 200), ("09:40:00", 500)) == ([("09:40", "09:58", "11:00", 4), ("12:05", "12:15", "12:20", 3)], ["10:05", "12:15"])
     # Another late success withdraws the second outage.
     assert log(spark, 5, ("12:07:00", 200)) == ([("09:40", "09:58", "11:00", 4)], ["10:05", "12:15"])
+
+
+def test_many_outages_of_one_path_are_matched_with_its_alerts_in_one_pass(spark):
+    """Made-up outages of two minutes in every ten; all but two have had an alert, in their first or last second or between."""
+    at = lambda seconds: f"timestamp_seconds(id * 600 + {seconds})"
+    outages = spark.range(2_000).selectExpr("'/a' path", f"{at(0)} started_at", f"{at(60)} alerted_at", f"{at(120)} last_error_at")
+    alerts = spark.range(2_000).selectExpr("'/a' path", f"{at('CASE id WHEN 7 THEN 121 WHEN 9 THEN -1 ELSE id % 3 * 60 END')} alerted_at")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = without_alert(outages, alerts)
+        assert [r.started_at.minute + 60 * r.started_at.hour for r in found.orderBy("started_at").collect()] == [70, 90]
+        found.collect()
+        nodes, rows = [found._jdf.queryExecution().executedPlan()], []
+        while nodes:
+            node = nodes.pop()
+            if node.metrics().contains("numOutputRows"):
+                rows.append(node.metrics().apply("numOutputRows").value())
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        assert rows and max(rows) <= 4_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
