@@ -23,6 +23,8 @@ from lakecraft.plans.weblogs import WEB_COLUMNS, parse_log_lines
 from lakecraft.streaming.versioned import NEVER, append_version, read_latest
 
 WINDOW_MINUTES = 5
+#: Bytes of log files that one micro-batch parses, so that a long backlog takes more batches, not larger tasks.
+BATCH_BYTES = 1 << 30
 WEB_SCHEMA = ("timestamp timestamp, ip string, action string, endpoint string, status int, user_agent string, "
               "platform string, os_device string, browser_engine string, browser string, date string, hour string, "
               "status_category string")
@@ -39,17 +41,22 @@ class WebStreamPaths:
 
 
 class WebLogStream:
-    def __init__(self, spark: SparkSession, paths: WebStreamPaths, file_glob: str = "weblog-*.txt", files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, paths: WebStreamPaths, file_glob: str = "weblog-*.txt", files_per_batch: int | None = None,
+                 bytes_per_batch: int = BATCH_BYTES):
         self.spark = spark
         self.paths = paths
         self.file_glob = file_glob
         self.files_per_batch = files_per_batch
+        self.bytes_per_batch = bytes_per_batch
 
     def run_requests(self) -> None:
         """Parse every newly landed log file once and append its requests."""
         reader = self.spark.readStream.format("text").option("pathGlobFilter", self.file_glob).option("maxFileAge", NEVER)
+        # Spark takes only one of the two limits.
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         lines = reader.load(self.paths.landing)
         # Rows are grouped by request date so each batch writes few files per date partition.
         parsed = parse_log_lines(lines).repartition("date")

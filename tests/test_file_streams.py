@@ -66,6 +66,19 @@ def test_log_files_are_neither_lost_nor_doubled(spark, tmp_path):
     assert [r.requests for r in read_windows(spark, paths).collect()] == [3]
 
 
+def test_a_long_backlog_of_logs_takes_several_batches(spark, tmp_path):
+    """Made-up log lines, all of one date: their files are read in batches of limited size."""
+    paths = WebStreamPaths(*(f"{tmp_path}/{part}" for part in ("landing", "requests", "windows", "checkpoint")))
+    line = '2024-01-01 10:{:02}:{:02} - IP: 10.0.0.1 - Action: GET - Endpoint: /{} - Status: 200 - User-Agent: "x"\n'
+    text = lambda n: "".join(line.format(i // 60 % 60, i % 60, i * n * 7919) for i in range(3_000))
+    for n in range(1, 7):
+        put(paths.landing, f"weblog-{n}.txt", text(n), NOW + n)
+    WebLogStream(spark, paths, bytes_per_batch=3 * len(text(6))).run_available()
+    batches = [name for name in os.listdir(f"{paths.checkpoint}/requests/commits") if name.isdigit()]
+    assert len(batches) == 2
+    assert read_requests(spark, paths).count() == sum(r.requests for r in read_windows(spark, paths).collect()) == 18_000
+
+
 def test_events_are_added_up_before_they_are_matched_with_hours(spark):
     """Made-up events of two campaigns in one hour: a task must send a campaign's hour once, not every event."""
     rows = spark.range(0, 10_000, 1, 4).selectExpr("concat('C', id % 2) campaignID", "timestamp'2024-01-01 05:00:00' window_start",
