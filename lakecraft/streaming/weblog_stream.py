@@ -58,8 +58,8 @@ class WebLogStream:
         else:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         lines = reader.load(self.paths.landing)
-        # Rows are grouped by request date so each batch writes few files per date partition.
-        parsed = parse_log_lines(lines).repartition("date")
+        # Rows are grouped by request date so each batch writes few files per date partition; a busy date's rows are split.
+        parsed = parse_log_lines(lines).hint("rebalance", "date")
         query = (parsed.writeStream.format("parquet").option("path", self.paths.requests).partitionBy("date")
                  .option("checkpointLocation", f"{self.paths.checkpoint}/requests")
                  .trigger(availableNow=True).start())

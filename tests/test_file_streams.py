@@ -67,15 +67,21 @@ def test_log_files_are_neither_lost_nor_doubled(spark, tmp_path):
 
 
 def test_a_long_backlog_of_logs_takes_several_batches(spark, tmp_path):
-    """Made-up log lines, all of one date: their files are read in batches of limited size."""
+    """Made-up log lines, all of one date: their files are read in batches of limited size, and a busy date is written by several tasks."""
     paths = WebStreamPaths(*(f"{tmp_path}/{part}" for part in ("landing", "requests", "windows", "checkpoint")))
     line = '2024-01-01 10:{:02}:{:02} - IP: 10.0.0.1 - Action: GET - Endpoint: /{} - Status: 200 - User-Agent: "x"\n'
     text = lambda n: "".join(line.format(i // 60 % 60, i % 60, i * n * 7919) for i in range(3_000))
     for n in range(1, 7):
         put(paths.landing, f"weblog-{n}.txt", text(n), NOW + n)
-    WebLogStream(spark, paths, bytes_per_batch=3 * len(text(6))).run_available()
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20000")
+    try:
+        WebLogStream(spark, paths, bytes_per_batch=3 * len(text(6))).run_available()
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     batches = [name for name in os.listdir(f"{paths.checkpoint}/requests/commits") if name.isdigit()]
-    assert len(batches) == 2
+    files = [name for name in os.listdir(f"{paths.requests}/date=2024-01-01") if name.endswith(".parquet")]
+    assert len(batches) == 2 and len(files) > 2
     assert read_requests(spark, paths).count() == sum(r.requests for r in read_windows(spark, paths).collect()) == 18_000
 
 
